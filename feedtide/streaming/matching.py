@@ -1,0 +1,72 @@
+"""Streams that remember single posts: dropping redeliveries and matching replies with their parents.
+
+Both forget a post once it is ``horizon`` older than the newest one, and drop posts that arrive later still.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedtide.functions.json_objects import encode_object
+from feedtide.functions.times import SECOND
+from feedtide.streaming.windows import with_event_time
+
+# Posts can be days late, so the default memory is generous.
+HORIZON = "7 days"
+
+
+def first_deliveries(messages: DataFrame, horizon: str = HORIZON) -> DataFrame:
+    """Each post once, as soon as it arrives. Messages with equal user, time, language and content are one.
+
+    State holds a SHA-256 digest per post, not its content.
+    """
+    post = ["username", "created_at", "lang", "content"]
+    digest = F.unhex(F.sha2(encode_object("username", "lang", "content"), 256))
+    timed = with_event_time(messages.select(*post, digest.alias("digest")), horizon)
+    return _without_copies(timed, ["digest", "event_time"]).select(post)
+
+
+def quick_replies(
+    posts: DataFrame, within_seconds: int = 3600, horizon: str = HORIZON, spread: int = 8
+) -> DataFrame:
+    """Each reply written at most ``within_seconds`` after its parent, whichever of them arrives first.
+
+    Spark does not split a skewed join of two streams, so the replies to each post are dealt out to ``spread``
+    keys and the post is kept under each. The value must stay the same for the life of a checkpoint.
+    """
+    narrow = posts.where(F.col("created_at").isNotNull()).select(
+        "post_id", "in_reply_to_id", "username", "created_at"
+    )
+    timed = with_event_time(narrow, horizon)
+    identity = ["post_id", "event_time"]
+    parents = _without_copies(timed, identity).select(
+        F.col("post_id").alias("parent_id"),
+        F.col("username").alias("parent_user"),
+        F.col("event_time").alias("parent_time"),
+        F.explode(F.lit(list(range(spread)))).alias("salt"),
+    )
+    replies = _without_copies(timed.where(F.col("in_reply_to_id") != F.col("post_id")), identity).select(
+        F.col("post_id").alias("reply_id"),
+        F.col("in_reply_to_id").alias("parent_id"),
+        F.col("username").alias("reply_user"),
+        F.col("event_time").alias("reply_time"),
+        F.pmod(F.hash("post_id"), F.lit(spread)).alias("salt"),
+    )
+    deadline = F.col("parent_time") + F.expr(f"INTERVAL {within_seconds} SECONDS")
+    delay = (F.unix_micros("reply_time") - F.unix_micros("parent_time")) / SECOND
+    return (
+        replies.join(parents, ["parent_id", "salt"])
+        .where((F.col("reply_time") >= F.col("parent_time")) & (F.col("reply_time") <= deadline))
+        .select("reply_id", "parent_id", "reply_user", "parent_user", delay.alias("delay_seconds"))
+    )
+
+
+def _without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop copies within each input partition first, then among the few that are left.
+
+    A stream's ``dropDuplicates`` does not combine before its shuffle, so a storm of redeliveries of one
+    post would otherwise reach a single task.
+    """
+    by_origin = rows.withColumn("origin", F.spark_partition_id())
+    return by_origin.dropDuplicates([*keys, "origin"]).drop("origin").dropDuplicates(list(keys))

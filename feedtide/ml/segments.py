@@ -25,7 +25,8 @@ def segment_users(posts: DataFrame, segments: int = 5, restarts: int = 3, seed:
         **{f"{habit}_mean": F.avg(habit) for habit in _HABITS},
         **{f"{habit}_spread": F.stddev_pop(habit) for habit in _HABITS},
     )
-    if not users.count:
+    # MLlib's k-means fails unless at least two points differ.
+    if not any(users.figures[f"{habit}_spread"] for habit in _HABITS):
         return users.rows.select("username", "posts", F.lit(0).alias("segment"))
 
     points = _standardised(users)

@@ -35,7 +35,11 @@ class MessageLog(Protocol):
 
 @dataclass(frozen=True)
 class FolderLog:
-    """A log of Parquet files whose ``message_id`` rises with arrival. Each load is published once."""
+    """A log of Parquet files whose ``message_id`` rises with arrival. Each load is published once.
+
+    Spark only notices that a file has expired while a batch is reading it. One that goes earlier is skipped
+    even without ``skip_expired``.
+    """
 
     folder: Folder
     from_newest: bool = False
@@ -75,15 +79,18 @@ class KafkaLog:
     topic: str
     from_newest: bool = False
     skip_expired: bool = False
+    messages_per_batch: int | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def source_options(self) -> dict[str, str]:
         """What the Kafka source is told; the caller's own ``options`` win."""
+        pace = {"maxOffsetsPerTrigger": str(self.messages_per_batch)} if self.messages_per_batch else {}
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": "latest" if self.from_newest else "earliest",
             "failOnDataLoss": "false" if self.skip_expired else "true",
+            **pace,
             **self.options,
         }
 

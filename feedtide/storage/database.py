@@ -24,6 +24,7 @@ from feedtide.storage.folders import Folder
 from feedtide.storage.scratch import cached
 
 SETTINGS_PREFIX = "spark.feedtide.jdbc."
+URL_SETTING = f"{SETTINGS_PREFIX}url"
 
 _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 # Spark's default column type for text cannot be compared in every database, and keys have to be.
@@ -67,19 +68,18 @@ class Database:
             connection.commit()
 
 
-def configured_database(spark: SparkSession) -> Database | None:
-    """The database at the session's setting ``spark.feedtide.jdbc.url``; None if that is unset.
+def database_at(spark: SparkSession, url: str) -> Database:
+    """The database at ``url``, with the session's settings ``spark.feedtide.jdbc.*`` as its properties.
 
-    Every other setting with that prefix, such as ``user`` and ``password``, is a connection property.
+    That keeps ``user`` and ``password`` out of code and command lines.
     """
     properties = {
         key.removeprefix(SETTINGS_PREFIX): value
         for key, value in spark.conf.getAll.items()
-        if key.startswith(SETTINGS_PREFIX)
+        if key.startswith(SETTINGS_PREFIX) and key != URL_SETTING
     }
-    url = properties.pop("url", None)
     connections = int(properties.pop("connections", Database.connections))
-    return Database(spark, url, properties, connections) if url else None
+    return Database(spark, url, properties, connections)
 
 
 def embedded_database(folder: Folder) -> Database:
@@ -89,7 +89,7 @@ def embedded_database(folder: Folder) -> Database:
     """
     spark = folder.spark
     if spark.sparkContext.master.partition("[")[0] != "local":
-        raise ValueError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
+        raise ValueError(f"set {URL_SETTING} to a database that every executor can reach")
     folder.create()
     path = urlparse(folder.path).path
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{path}/derby.log")

@@ -4,8 +4,10 @@ import json
 import math
 import os
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from feedtide import schemas
 from feedtide.sources.dataset import TABLE_SCHEMAS, table_path
 from feedtide.sources.literals import literal_rows
+from feedtide.sources.message_log import FolderLog
+from feedtide.storage.warehouse import Warehouse
 
 NOON = datetime(2025, 3, 5, 12)
 
@@ -38,6 +42,46 @@ def log_entries(spark: SparkSession, bodies: Iterable[bytes | None], first_id: i
     return literal_rows(spark, rows, schemas.LOG_ENTRY)
 
 
+def deliver(log: FolderLog, *bodies: bytes | None) -> None:
+    """Append messages to a log. Delivery n, counting from 0, has the ids from 1000 * n + 1."""
+    number = len(log.folder.names())
+    log.append(log_entries(log.folder.spark, bodies, first_id=1000 * number + 1), str(number))
+
+
+@dataclass(frozen=True)
+class FailingWarehouse:
+    """A warehouse in which appending one batch to one table raises, before or after the rows are stored."""
+
+    warehouse: Warehouse
+    name: str
+    batch: int
+    after_writing: bool = False
+
+    def table(self, name: str):
+        return SimpleNamespace(append=self._append) if name == self.name else self.warehouse.table(name)
+
+    def _append(self, rows: DataFrame, load_id: str) -> bool:
+        table = self.warehouse.table(self.name)
+        if not load_id.endswith(f"-{self.batch}"):
+            return table.append(rows, load_id)
+        if self.after_writing:
+            table.append(rows, load_id)
+        raise OSError("the table is down")
+
+
+def status(created_at: datetime | str = NOON, **fields) -> str:
+    """The payload of a status by `ann` in English, unless `fields` say otherwise."""
+    time = f"{created_at.isoformat()}Z" if isinstance(created_at, datetime) else created_at
+    payload = {"account": {"username": "ann"}, "content": "hi", "language": "en", "tags": []}
+    return json.dumps(payload | {"created_at": time} | fields)
+
+
+def status_events(spark: SparkSession, events: Iterable[tuple], first_id: int = 1) -> DataFrame:
+    """Events from their kind, status id and payload."""
+    rows = [(event_id, NOON, *event) for event_id, event in enumerate(events, start=first_id)]
+    return literal_rows(spark, rows, schemas.STATUS_EVENT)
+
+
 def post(post_id: int, **fields) -> dict:
     defaults = {"received_at": NOON, "created_at": NOON, "username": "ann", "content": "hi", "lang": "en"}
     return {"post_id": post_id} | defaults | fields

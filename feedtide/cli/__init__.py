@@ -1,13 +1,19 @@
 """The command line: one subcommand per job."""
 
+import logging
 from collections.abc import Sequence
 
 from feedtide.cli.arguments import build_parser
 from feedtide.cli.context import Context
 from feedtide.session import build_session
+from feedtide.streaming.progress import ProgressLog
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name. A job that fails raises, so the process ends with an error."""
     args = build_parser().parse_args(argv)
-    args.run(Context(build_session(f"feedtide {args.command}", dict(args.conf)), args))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("feedtide").setLevel(logging.INFO)
+    with build_session(f"feedtide {args.command}", dict(args.conf)) as spark:
+        spark.streams.addListener(ProgressLog())
+        args.run(Context(spark, args))

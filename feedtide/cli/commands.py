@@ -77,8 +77,8 @@ def keep_views(context: Context) -> None:
 
 def match_replies(context: Context) -> None:
     """Match replies with the posts they answer within an hour, as both stream in."""
-    posts = stream_parquet(context.spark, context.args.posts, schemas.POST)
-    context.runner().run(live_views.quick_replies(posts).flow(context.warehouse()))
+    posts, runner = stream_parquet(context.spark, context.args.posts, schemas.POST), context.runner()
+    runner.run(live_views.quick_replies(posts, runner.checkpoints).flow(context.warehouse()))
 
 
 def report(context: Context) -> None:

@@ -1,5 +1,7 @@
 """Expressions that are not tied to one kind of data."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,28 @@ def evaluated_once(expensive: Column) -> Column:
     return F.explode(F.array(expensive))
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def value_counts(values: Column | str) -> Column:
+    """``(value, count)`` for each distinct entry of a list without nulls, from the runs of the sorted list."""
+
+    def runs(ordered: Column) -> Column:
+        starts = F.transform(ordered, lambda value, at: F.when(~value.eqNullSafe(F.get(ordered, at - 1)), at))
+        return with_value(F.array_compact(starts), lambda starts: lengths(ordered, starts))
+
+    def lengths(ordered: Column, starts: Column) -> Column:
+        def run(start: Column, index: Column) -> Column:
+            end = F.coalesce(F.get(starts, index + 1), F.size(ordered))
+            return F.struct(F.get(ordered, start).alias("value"), (end - start).cast("long").alias("count"))
+
+        return F.transform(starts, run)
+
+    return with_value(F.sort_array(values), runs)
+
+
 def or_unknown(text: Column | str) -> Column:
     """The text, or ``unknown`` in place of null."""
     return F.coalesce(as_column(text), F.lit(UNKNOWN))

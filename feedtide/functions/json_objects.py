@@ -5,13 +5,15 @@ broken text. Here the text is parsed as the first of exactly two items of a list
 object passes.
 """
 
-from collections.abc import Callable
+import operator
+import re
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
-from feedtide.functions.columns import as_column
+from feedtide.functions.columns import as_column, with_value
 from feedtide.schemas import TEXT, record
 
 _STANDARD_JSON = {
@@ -19,6 +21,7 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
+_LANGUAGE_CODE = re.compile(r"[A-Za-z]{2,3}(-[A-Za-z]+)*")
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "s"
 _TYPE_BY_FIRST_CHARACTER = {
@@ -45,6 +48,19 @@ def decode_object(text: Column, schema: StructType) -> Column:
     return _single_value(text, loose).try_cast(schema)
 
 
+def may_hold_string(body: Column | str, value: str) -> Column:
+    """A test far cheaper than parsing, passed by every JSON text that has ``value`` as a string.
+
+    Such a text spells the value out in quotes or escapes one of its characters. The shortcut is only taken
+    for values like language codes, which have no other spelling.
+    """
+    if not _LANGUAGE_CODE.fullmatch(value):
+        return F.lit(True)
+    escapes = sorted({f"\\u00{ord(character) // 16}" for character in value})
+    text = as_column(body).cast("string")
+    return reduce(operator.or_, map(text.contains, [f'"{value}"', *escapes]))
+
+
 def encode_object(*fields: Column | str) -> Column:
     """One line of JSON with every field present, null ones included."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
@@ -57,7 +73,7 @@ def member_types(text: Column) -> Column:
     no other JSON value starts with. Of a repeated key the last value counts.
     """
     marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1')
-    return _with_value(_single_value(marked, MapType(TEXT, TEXT)), _describe_members)
+    return with_value(_single_value(marked, MapType(TEXT, TEXT)), _describe_members)
 
 
 def _single_value(text: Column, data_type: DataType) -> Column:
@@ -66,17 +82,12 @@ def _single_value(text: Column, data_type: DataType) -> Column:
         record(items=ArrayType(data_type), broken=TEXT),
         _STANDARD_JSON,
     )
-    return _with_value(
+    return with_value(
         envelope,
         lambda parsed: F.when(parsed["broken"].isNull() & (F.size(parsed["items"]) == 2), parsed["items"][0]),
     )
 
 
-def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, computing the value once however often ``use`` names it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _describe_members(members: Column) -> Column:
     keys, entries = F.map_keys(members), F.map_entries(members)
     last_of_each_key = F.filter(

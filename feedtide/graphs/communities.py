@@ -41,7 +41,7 @@ def tag_communities(posts: DataFrame, min_gain: float = 0.01) -> DataFrame:
     members = _search(uses, start, min_gain) if start.count else start.rows
 
     names = members.groupBy("community").agg(F.min("tag").alias("name"), F.count("*").alias("tags"))
-    named = join_group_figures(members, names, "community", size="tags", spread_by="tag")
+    named = join_group_figures(members, names, "community", size="tags", spread_by="tag", largest=start.count)
     return named.select("tag", "strength", F.col("name").alias("community"))
 
 
@@ -50,7 +50,7 @@ def _search(uses: DataFrame, start: Saved, min_gain: float) -> DataFrame:
     members, tried, modularities = start.rows, [], []
     for unit, weight in cycle(_SCHEDULE):
         moves = save(
-            _moves(_pulls(uses, members, unit, weight), total, merging=unit == "community"),
+            _moves(_pulls(uses, _with_volumes(members, start.count), unit, weight), total, merging=unit == "community"),
             "moves",
             inside=F.sum("inside"),
             squared_volumes=F.sum(F.col("weight").cast("decimal(19)") * F.col("volume")),
@@ -72,16 +72,18 @@ def _has_levelled_off(modularities: list[float], min_gain: float) -> bool:
     return bool(earlier) and max(latest) - max(earlier) <= min_gain * abs(max(earlier))
 
 
-def _pulls(uses: DataFrame, members: DataFrame, unit: str, weight: str) -> DataFrame:
-    """Each unit's edge weight to its own community, and to those that lead in its tag sets."""
+def _with_volumes(members: DataFrame, tags: int) -> DataFrame:
     volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"), F.count("*").alias("tags"))
-    sized = join_group_figures(members, volumes, "community", size="tags", spread_by="tag")
+    return join_group_figures(members, volumes, "community", size="tags", spread_by="tag", largest=tags)
+
 
+def _pulls(uses: DataFrame, members: DataFrame, unit: str, weight: str) -> DataFrame:
+    """Each unit's edge weight to its own community, and to those that lead in its tag sets."""
     in_set = Window.partitionBy("set_id")
     present = F.count("*").over(in_set.orderBy("community").rangeBetween(0, 0))
     own = F.struct("present", "volume", _lot("community").alias("lot"), "community")
     placed = (
-        uses.join(sized, "tag")
+        uses.join(members, "tag")
         .withColumn("present", present)
         .withColumn("own", own)
         .withColumn("first", F.max("own").over(in_set))

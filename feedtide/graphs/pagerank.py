@@ -1,46 +1,94 @@
-"""Weighted PageRank with a bound on the error of every single score."""
+"""Weighted PageRank with a bound on the error of every single score.
 
-from pyspark.sql import DataFrame
+Scores are kept on a scale on which each step gives every node 1 for free, and are normalised at the end.
+"""
+
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.operators.joins import join_group_figures
-from feedtide.storage.scratch import Saved, cached, materialize, save
+from feedtide.storage.scratch import Saved, cached, save
 
-_LINKS_PER_SHARD = 100_000
 _STEPS_PER_PASS = 4
+_EXTRAPOLATED_PASS = 4
 _MAX_PASSES = 200
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01, links_per_shard: int = 100_000
+) -> DataFrame:
     """``node``, ``in_degree`` and ``score`` for distinct edges ``source``, ``target``, ``weight``.
 
     Scores sum to 1, and a node without outgoing edges passes its score evenly to all. Each score is within
-    the share ``tolerance`` of its limit: if a step changes no score by more than a share *e* of what every
-    node is given for free, no score is further than the share *e* from its limit.
+    the share ``tolerance`` of its limit. A source with more than ``links_per_shard`` edges has them dealt out
+    to several tasks.
     """
-    edges = materialize(edges, "edges")
-    start = _save_scores(_degrees(edges).withColumn("score", F.lit(1.0)))
-    nodes = start.rows
-    if not start.count:
-        return nodes.select("node", "in_degree", "score")
-
-    with cached(_links(edges, nodes, damping)) as links:
-        current = start
-        for _ in range(_MAX_PASSES):
-            free = (current.figures["total"] - damping * current.figures["passed_on"]) / start.count
-            scores = current.rows
-            for _ in range(_STEPS_PER_PASS - 1):
-                scores = _step(links, scores, nodes, free)
-            previous, current = current, _save_scores(_step(links, scores, scores, free))
-            if previous is not start:
-                previous.discard()
-            if current.figures["change"] <= free * tolerance / (2 + tolerance):
-                score = F.col("score") / current.figures["total"]
-                return current.rows.select("node", "in_degree", score.alias("score"))
+    with save(edges, "edges") as stored, _save_scores(_degrees(stored.rows, links_per_shard)) as start:
+        if not start.count:
+            return start.rows.select("node", "in_degree", "score").limit(0)
+        keys = ["source", "shard"] if start.figures["most_edges"] > links_per_shard else ["source"]
+        with cached(_links(stored.rows, start, damping).repartition(*keys).sortWithinPartitions(keys)) as links:
+            settled = _settle(_Walk(links, keys, damping), start, tolerance)
+    return settled.rows.select("node", "in_degree", (F.col("score") / settled.figures["total"]).alias("score"))
+
+
+@dataclass(frozen=True)
+class _Walk:
+    """Links that are partitioned by ``keys`` once, so that a step shuffles only scores."""
+
+    links: DataFrame
+    keys: list[str]
+    damping: float
+
+    def next_pass(self, current: Saved, extrapolate: bool) -> DataFrame:
+        """Some steps on, with each node's ``change`` in the last of them.
+
+        What settles last is the score of closed circles, whose error shrinks by exactly the damping with each
+        step. Extrapolating removes that part at once (Haveliwala et al., 2003).
+        """
+        free = (current.figures["total"] - self.damping * current.figures["passed_on"]) / current.count
+        scores = current.rows.withColumns(dict.fromkeys(("score", "initial"), F.col("score") / free))
+        for _ in range(_STEPS_PER_PASS):
+            scores = self._step(scores)
+        if not extrapolate:
+            return scores
+        decay = self.damping**_STEPS_PER_PASS
+        return scores.withColumn("score", (F.col("score") - decay * F.col("initial")) / (1 - decay))
+
+    def _step(self, scores: DataFrame) -> DataFrame:
+        outgoing = scores.withColumnRenamed("node", "source")
+        if "shard" in self.keys:
+            outgoing = outgoing.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        sent = self.links.join(outgoing.hint("merge"), self.keys)
+        return sent.groupBy(F.col("target").alias("node")).agg(*self._received)
+
+    @cached_property
+    def _received(self) -> list[Column]:
+        def own(name: str) -> Column:
+            return F.max(F.when(F.col("share").isNull(), F.col(name)))
+
+        score = F.coalesce(F.sum(F.col("share") * F.col("score")), F.lit(0.0)) + 1
+        kept = [own(name).alias(name) for name in ("in_degree", "out_degree", "shards", "initial")]
+        return [*kept, score.alias("score"), F.abs(score - own("score")).alias("change")]
+
+
+def _settle(walk: _Walk, start: Saved, tolerance: float) -> Saved:
+    """If a step changes no score by more than *e*, none is further than the share *e* from its limit."""
+    current = start
+    for number in range(1, _MAX_PASSES + 1):
+        extrapolate = number == _EXTRAPOLATED_PASS
+        previous, current = current, _save_scores(walk.next_pass(current, extrapolate))
+        if previous is not start:
+            previous.discard()
+        if not extrapolate and current.figures["change"] <= tolerance / (2 + tolerance):
+            return current
     raise RuntimeError(f"scores have not settled after {_MAX_PASSES * _STEPS_PER_PASS} steps")
 
 
-def _degrees(edges: DataFrame) -> DataFrame:
+def _degrees(edges: DataFrame, links_per_shard: int) -> DataFrame:
     ends = edges.select(F.col("source").alias("node"), "weight").unionByName(
         edges.select(F.col("target").alias("node")), allowMissingColumns=True
     )
@@ -48,52 +96,28 @@ def _degrees(edges: DataFrame) -> DataFrame:
         F.count_if(F.col("weight").isNull()).alias("in_degree"),
         F.count("weight").alias("out_degree"),
         F.sum("weight").alias("out_weight"),
-        F.ceil(F.count("weight") / _LINKS_PER_SHARD).alias("shards"),
+        F.greatest(F.ceil(F.count("weight") / links_per_shard), F.lit(1)).alias("shards"),
+        F.lit(1.0).alias("score"),
         F.lit(0.0).alias("change"),
     )
 
 
-def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The share of its source's score that each edge carries, partitioned once for all the steps.
+def _links(edges: DataFrame, nodes: Saved, damping: float) -> DataFrame:
+    """The ``share`` of its source's score that each edge carries.
 
-    A source with very many edges has them dealt out to several shards.
+    Each node also gets a link to itself without a share, along which its own figures reach the next step.
     """
-    sources = nodes.select(F.col("node").alias("source"), "out_degree", "out_weight", "shards")
-    return (
-        join_group_figures(edges, sources, "source", size="out_degree", spread_by="target")
-        .select(
-            "source",
-            F.pmod(F.xxhash64("target"), F.col("shards")).alias("shard"),
-            "target",
-            (damping * F.col("weight") / F.col("out_weight")).alias("share"),
-        )
-        .repartition("source", "shard")
-        .sortWithinPartitions("source", "shard")
-    )
-
-
-def _step(links: DataFrame, scores: DataFrame, compared_with: DataFrame, free: float) -> DataFrame:
-    """Pass ``scores`` along the links. ``compared_with`` lists all nodes and is the base of ``change``."""
-    outgoing = scores.where(F.col("shards") > 0).select(
-        F.col("node").alias("source"),
-        F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
-        "score",
-    )
-    received = links.join(outgoing, ["source", "shard"]).select(
-        F.col("target").alias("node"), (F.col("share") * F.col("score")).alias("received")
-    )
-    score = F.coalesce(F.sum("received"), F.lit(0.0)) + free
-    return (
-        compared_with.select("node", "in_degree", "shards", "score")
-        .unionByName(received, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.max("in_degree").alias("in_degree"),
-            F.max("shards").alias("shards"),
-            score.alias("score"),
-            F.abs(score - F.max("score")).alias("change"),
-        )
+    sources = nodes.rows.select(F.col("node").alias("source"), "out_degree", "out_weight", "shards")
+    weighed = join_group_figures(
+        edges, sources, "source", size="out_degree", spread_by="target", largest=nodes.figures["most_edges"]
     )
+    loops = sources.select("source", F.lit(0).alias("shard"), F.col("source").alias("target"))
+    return weighed.select(
+        "source",
+        F.pmod(F.xxhash64("target"), F.col("shards")).alias("shard"),
+        "target",
+        (damping * F.col("weight") / F.col("out_weight")).alias("share"),
+    ).unionByName(loops, allowMissingColumns=True)
 
 
 def _save_scores(scores: DataFrame) -> Saved:
@@ -101,6 +125,7 @@ def _save_scores(scores: DataFrame) -> Saved:
         scores,
         "scores",
         total=F.sum("score"),
-        passed_on=F.sum(F.when(F.col("shards") > 0, F.col("score"))),
+        passed_on=F.sum(F.when(F.col("out_degree") > 0, F.col("score"))),
         change=F.max("change"),
+        most_edges=F.max("out_degree"),
     )

@@ -13,9 +13,12 @@ from feedtide import schemas
 from feedtide.ml.sentiment import SentimentModel
 from feedtide.operators.messages import ENGLISH, readable_messages
 from feedtide.operators.posts import english_texts
+from feedtide.storage.folders import Folder
 from feedtide.storage.scratch import materialize
 from feedtide.storage.warehouse import Warehouse
-from feedtide.streaming import matching, totals, windows
+from feedtide.streaming import totals, windows
+from feedtide.streaming.redeliveries import first_deliveries
+from feedtide.streaming.replies import ReplyMatcher
 from feedtide.streaming.runner import Flow
 
 
@@ -38,6 +41,27 @@ class LiveView:
         return table.read(self.rows.schema)
 
 
+@dataclass(frozen=True)
+class ReplyView:
+    """Like a :class:`LiveView`, but its table gets the matches that each batch of ``posts`` completes."""
+
+    table: str
+    posts: DataFrame
+    matcher: ReplyMatcher
+
+    def flow(self, warehouse: Warehouse) -> Flow:
+        def append_matches(batch: DataFrame, load_id: str) -> bool:
+            with self.matcher.new_matches(batch, load_id) as matches:
+                warehouse.table(self.table).append(matches, load_id)
+            return True
+
+        return Flow.delivering(self.table, self.posts, append_matches)
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The table as written so far."""
+        return warehouse.table(self.table).read(schemas.QUICK_REPLY)
+
+
 def language_hours(entries: DataFrame) -> LiveView:
     """Hourly volume and mean length of every language, corrected as late messages arrive."""
     return LiveView("language_hours", totals.language_hours(readable_messages(entries)), ("hour_start", "lang"))
@@ -75,15 +99,16 @@ def user_sessions(entries: DataFrame) -> LiveView:
 
 def sentiment_windows(entries: DataFrame, model: SentimentModel) -> LiveView:
     """The mood of the English messages per minute."""
-    scored = model.score(english_texts(readable_messages(entries)))
+    scored = model.score(english_texts(readable_messages(entries, lang=ENGLISH)))
     return LiveView("sentiment_windows", windows.mood_per_window(scored))
 
 
 def unique_posts(entries: DataFrame) -> LiveView:
     """Each post of the log once, although the log redelivers some."""
-    return LiveView("unique_posts", matching.first_deliveries(readable_messages(entries)))
+    return LiveView("unique_posts", first_deliveries(readable_messages(entries)))
 
 
-def quick_replies(posts: DataFrame) -> LiveView:
-    """The replies written within an hour of the post they answer."""
-    return LiveView("quick_replies", matching.quick_replies(posts))
+def quick_replies(posts: DataFrame, checkpoints: Folder) -> ReplyView:
+    """The replies written within an hour of the post they answer. Posts wait for a match in ``checkpoints``."""
+    narrow = posts.select("post_id", "in_reply_to_id", "username", "created_at")
+    return ReplyView("quick_replies", narrow, ReplyMatcher(checkpoints / "seen_posts"))

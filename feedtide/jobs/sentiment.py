@@ -122,7 +122,7 @@ def tune_model(
     labelled: DataFrame, trainer: Trainer, models: ModelStore, strengths: Sequence[float] = STRENGTHS
 ) -> DataFrame:
     """Cross-validate L2 strengths on labelled tweets, refit the best on all of them and save it."""
-    texts = materialize(tweets.labelled_texts(labelled).select("row_id", "text_clean", "label"), "texts")
+    texts = tweets.cleaned_rows(labelled)
     selection = cross_validate(texts, "row_id", trainer, strengths)
     models.save(trainer.fit(texts, selection.strength))
     return selection.results

@@ -47,6 +47,19 @@ def threshold_curve(scored: DataFrame, percents: Iterable[int] = range(5, 100, 5
     )
 
 
+def calibration(scored: DataFrame) -> DataFrame:
+    """For each tenth of the probability scale that is used, what was predicted beside what was true.
+
+    Where ``mean_probability`` and ``positive_share`` agree, a mean probability can be read as a share of posts.
+    """
+    band = F.least(F.floor(F.col("probability") * 10), F.lit(9)).cast("int") * 10
+    return scored.groupBy(band.alias("from_pct")).agg(
+        F.count("*").alias("tested"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("positive_share"),
+    )
+
+
 def _f1(correct: str) -> Column:
     doubled = 2 * F.col(correct)
     return F.coalesce(F.try_divide(doubled, doubled + F.col("fp") + F.col("fn")), F.lit(0.0))

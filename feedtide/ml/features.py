@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover, Tokenizer
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, IDFModel, StopWordsRemover, Tokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.functions.columns import sum_or_zero
+from feedtide.functions.columns import sum_or_zero, value_counts
 from feedtide.operators.posts import dated, distinct_posts, english_texts
 from feedtide.operators.ranking import top_overall
+from feedtide.sources.literals import literal_rows
 from feedtide.storage.scratch import save
 
 VOCABULARY_SIZE = 10_000
@@ -33,28 +34,19 @@ def default_stop_words() -> list[str]:
     return StopWordsRemover.loadDefaultStopWords("english")
 
 
-def term_stages(stop_words: Sequence[str]) -> list[Transformer]:
-    """The first two stages of a model; see :func:`tokenize`."""
-    return [
-        Tokenizer(inputCol="text_clean", outputCol="words"),
-        StopWordsRemover(
-            inputCol="words", outputCol="filtered_words", stopWords=list(stop_words), locale="en_US"
-        ),
-    ]
-
-
-def tokenize(texts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """Add ``words`` and, without the stop words, ``filtered_words``.
+def tokenizer(stop_words: Sequence[str]) -> PipelineModel:
+    """The two stages that add ``words`` and, without the stop words, ``filtered_words``.
 
     The lower-cased text is cut at every single white space character. Leading and doubled spaces therefore
     give empty tokens, which the sentiment model treats as a term like any other.
     """
-    return PipelineModel(term_stages(stop_words)).transform(texts)
+    remover = StopWordsRemover(inputCol="words", outputCol="filtered_words", stopWords=list(stop_words), locale="en_US")
+    return PipelineModel([Tokenizer(inputCol="text_clean", outputCol="words"), remover])
 
 
-def without_empty_terms(tokenized: DataFrame) -> DataFrame:
-    """Keep only real words in ``filtered_words``."""
-    return tokenized.withColumn("filtered_words", F.array_remove("filtered_words", ""))
+def real_words(texts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """Add ``filtered_words`` without the empty tokens, for results that people read."""
+    return tokenizer([*stop_words, ""]).transform(texts)
 
 
 @dataclass(frozen=True)
@@ -90,39 +82,67 @@ class Vocabulary:
         return cls(terms.drop("place"), top.figures["size"], texts, top.figures["positive_texts"])
 
     def counter(self) -> CountVectorizerModel:
-        """The stage that turns ``filtered_words`` into the sparse vector ``raw_features``."""
-        terms = [term for _, term in sorted(self.terms.select("term_index", "term").take(self.size))]
+        """The stage that counts these terms into the sparse vector ``raw_features``, in an order of its own.
+
+        Fitting it to the terms themselves is ten times as fast as ``from_vocabulary``, which hands them to the
+        JVM one by one.
+        """
         # MLlib needs at least one term; a space is one that no text contains.
-        return CountVectorizerModel.from_vocabulary(terms or [" "], "filtered_words", "raw_features")
+        terms = self.terms if self.size else literal_rows(self.terms.sparkSession, [(" ",)], "term string")
+        counter = CountVectorizer(inputCol="filtered_words", outputCol="raw_features", vocabSize=max(self.size, 1))
+        return counter.fit(terms.select(F.array("term").alias("filtered_words")))
 
 
-def term_frequencies(tokenized: DataFrame, vocabulary: Vocabulary, *keep: str) -> DataFrame:
-    """One row per text and known term, with its count ``tf`` and its vocabulary row. Nothing is shuffled."""
-    counts = _sparse_counts()
-    entries = F.arrays_zip(counts["indices"], counts["values"].cast("array<long>"))
-    return (
-        vocabulary.counter()
-        .transform(tokenized)
-        .select(*keep, F.inline(entries).alias("term_index", "tf"))
-        .join(F.broadcast(vocabulary.terms), "term_index")
-    )
+@dataclass(frozen=True)
+class TfIdf:
+    """The two stages that turn ``filtered_words`` into the vector ``features``, and their vocabulary."""
+
+    vocabulary: Vocabulary
+    counter: CountVectorizerModel
+    idf: IDFModel
+
+    @classmethod
+    def fit(cls, tokenized: DataFrame, size: int = VOCABULARY_SIZE) -> "TfIdf":
+        """Learn terms and weights in two passes over the rows, which are best cached."""
+        vocabulary = Vocabulary.learn(tokenized, size)
+        if not vocabulary.texts:
+            raise ValueError("there are no texts to train on")
+        counter = vocabulary.counter()
+        idf = IDF(inputCol="raw_features", outputCol="features").fit(counter.transform(tokenized))
+        return cls(vocabulary, counter, idf)
+
+    def labelled_features(self, tokenized: DataFrame) -> DataFrame:
+        """Each row's ``label`` and ``features``."""
+        return self.idf.transform(self.counter.transform(tokenized)).select("label", "features")
 
 
 def tfidf(tokenized: DataFrame, vocabulary: Vocabulary, key: str) -> DataFrame:
-    """Each text's known terms with their count and, unnormalised, their TF-IDF ``weight``."""
-    return term_frequencies(tokenized, vocabulary, key).select(
-        key, "term", "term_index", "tf", (F.col("tf") * F.col("idf")).alias("weight")
+    """Each text's known terms with their count ``tf`` and, unnormalised, their TF-IDF ``weight``.
+
+    Terms are counted within their row and the vocabulary is broadcast, so nothing is shuffled.
+    """
+    return (
+        tokenized.select(key, F.inline(value_counts("filtered_words")).alias("term", "tf"))
+        .join(F.broadcast(vocabulary.terms), "term")
+        .select(key, "term", "term_index", "tf", (F.col("tf") * F.col("idf")).alias("weight"))
     )
 
 
 def post_terms(posts: DataFrame, stop_words: Sequence[str], *keep: str) -> DataFrame:
     """Each English post once, with the columns ``keep`` and its real words in ``filtered_words``."""
-    return without_empty_terms(tokenize(distinct_posts(english_texts(posts), "text_clean", *keep), stop_words))
+    return real_words(distinct_posts(english_texts(posts), "text_clean", *keep), stop_words)
+
+
+def term_occurrences(posts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """One row with ``term`` for every real word of every English post."""
+    # An inner explode would have Spark split each text twice more, to check that it has words.
+    terms = post_terms(posts, stop_words).select(F.explode_outer("filtered_words").alias("term"))
+    return terms.where(F.col("term").isNotNull())
 
 
 def daily_coverage(posts: DataFrame, vocabulary: Vocabulary, stop_words: Sequence[str]) -> DataFrame:
     """Per date, the share of the English posts' words that a vocabulary knows, and the posts with none."""
-    tokenized = without_empty_terms(tokenize(english_texts(dated(posts)), stop_words))
+    tokenized = real_words(english_texts(dated(posts)), stop_words)
     known = F.aggregate(_sparse_counts()["values"], F.lit(0.0), lambda total, count: total + count)
     per_post = distinct_posts(
         vocabulary.counter().transform(tokenized),
@@ -143,13 +163,14 @@ def _term_counts(tokenized: DataFrame) -> DataFrame:
     """Counts per term, and under the null term those of the texts themselves.
 
     Each text is unrolled into a null and its distinct terms, which count rows, then all its terms, which
-    count occurrences. Plain sums then do, and only one row per term and task is shuffled.
+    count occurrences. Plain sums then do, and only one row per term and task is shuffled. The outer explode
+    keeps Spark from splitting each text again just to check that the list is not empty.
     """
     once_each = F.array_prepend(F.array_distinct("filtered_words"), F.lit(None).cast("string"))
     listed = tokenized.select("label", "filtered_words", once_each.alias("once_each"))
     unrolled = listed.select(
         "label", F.size("once_each").alias("row_entries"), F.concat("once_each", "filtered_words").alias("all")
-    ).select("label", "row_entries", F.posexplode("all").alias("position", "term"))
+    ).select("label", "row_entries", F.posexplode_outer("all").alias("position", "term"))
     counts_row, is_positive = F.col("position") < F.col("row_entries"), F.col("label") == 1
     return unrolled.groupBy("term").agg(
         F.count_if(~counts_row).alias("occurrences"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedtide.functions.text import tag_set
 from feedtide.ml.sentiment import SentimentModel, is_positive, sentiment_name
 from feedtide.operators.posts import dated, distinct_posts, english_texts
+from feedtide.storage.scratch import materialize
 
 
 def sentence_sentiments(sentences: DataFrame, model: SentimentModel) -> DataFrame:
@@ -36,6 +37,32 @@ def daily_tag_mood(posts: DataFrame, model: SentimentModel) -> DataFrame:
     )
 
 
+def daily_reply_mood(posts: DataFrame, model: SentimentModel) -> DataFrame:
+    """The mood of English replies, by the date and the sentiment of the English post that they answer.
+
+    Replies are summed up per parent before the join, so a viral post takes part in it with a single row.
+    """
+    date = F.col("created_at").cast("date").alias("date")
+    scored = materialize(
+        distinct_posts(model.score(english_texts(posts)), date, "in_reply_to_id", "probability"), "post-scores"
+    )
+    replies = (
+        scored.where(F.col("in_reply_to_id") != F.col("post_id"))
+        .groupBy(F.col("in_reply_to_id").alias("post_id"))
+        .agg(*mood())
+    )
+    return (
+        scored.where(F.col("date").isNotNull())
+        .join(replies, "post_id")
+        .groupBy("date", sentiment_name().alias("parent_sentiment"))
+        .agg(
+            F.sum("scored").alias("replies"),
+            F.sum("positives").alias("positives"),
+            (F.sum(F.col("mean_probability") * F.col("scored")) / F.sum("scored")).alias("mean_probability"),
+        )
+    )
+
+
 def mood() -> list[Column]:
     """Aggregates of scored rows: how many there are, how many are positive, and their mean probability."""
     return [

@@ -30,7 +30,8 @@ def segment_users(posts: DataFrame, segments: int = 5, restarts: int = 3, seed:
         return users.rows.select("username", "posts", F.lit(0).alias("segment"))
 
     points = _standardised(users)
-    runs = [KMeans(k=segments, seed=seed + run, maxIter=50, tol=0.01, predictionCol="segment") for run in range(restarts)]
+    seeds = range(seed, seed + restarts)
+    runs = [KMeans(k=segments, seed=own_seed, maxIter=50, tol=0.01, predictionCol="segment") for own_seed in seeds]
     with cached(points.select("features")) as features:
         models = side_by_side(posts.sparkSession, lambda run: run.fit(features), runs)
     tightest = min(models, key=lambda model: model.summary.trainingCost)

@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import fsum
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.ml.evaluation import measures
+from feedtide.ml.features import TfIdf
 from feedtide.ml.sentiment import Trainer
 from feedtide.session import side_by_side
 from feedtide.sources.literals import literal_rows
+from feedtide.storage.scratch import cached
 
 STRENGTHS = (0.01, 0.1, 1.0)
 FOLDS = 3
@@ -20,30 +21,51 @@ _RESULT = "candidate int, fold int, strength double, tested long, accuracy doubl
 
 @dataclass(frozen=True)
 class Selection:
+    """The winning strength, and one row of results per strength and fold."""
+
     strength: float
     results: DataFrame
 
 
+@dataclass(frozen=True)
+class _Trial:
+    """A fold's number of rows and, per strength, the accuracy on them."""
+
+    tested: int
+    accuracy: dict[float, float | None]
+
+
 def cross_validate(
     texts: DataFrame, key: str, trainer: Trainer, strengths: Sequence[float] = STRENGTHS, folds: int = FOLDS
 ) -> Selection:
     """Test every strength on every fold, and choose the best mean accuracy; ties go to the stronger.
 
-    A row's fold is the remainder of its whole-number ``key``, so every row is tested exactly once. Each fold
-    learns its own vocabulary and IDF from the others and shares them among the strengths.
+    A row's fold is the remainder of its whole-number ``key``, so every row is tested exactly once. The texts
+    are split into words once. Each fold learns its vocabulary and IDF from the others, for all the strengths.
     """
-    fold_of_row = F.pmod(key, F.lit(folds))
+    in_folds = trainer.tokenize(texts).select("label", "filtered_words", F.pmod(key, F.lit(folds)).alias("fold"))
+    with cached(in_folds):
+        trials = side_by_side(texts.sparkSession, lambda fold: _trial(in_folds, fold, trainer, strengths), range(folds))
 
-    def test_on(fold: int) -> list[Row]:
-        _, models = trainer.fit_each(texts.where(fold_of_row != fold), strengths)
-        return [measures(model.score(texts.where(fold_of_row == fold))).first() for model in models]
-
-    by_strength = list(zip(*side_by_side(texts.sparkSession, test_on, range(folds)), strict=True))
-    accuracy_sums = [fsum(result["accuracy"] or 0 for result in results) for results in by_strength]
-    _, chosen = max(zip(accuracy_sums, strengths, strict=True))
+    chosen = max(strengths, key=lambda strength: (fsum(trial.accuracy[strength] or 0 for trial in trials), strength))
     rows = [
-        (candidate, fold, strength, result["tested"], result["accuracy"], strength == chosen)
-        for candidate, (strength, results) in enumerate(zip(strengths, by_strength, strict=True), start=1)
-        for fold, result in enumerate(results)
+        (candidate, fold, strength, trial.tested, trial.accuracy[strength], strength == chosen)
+        for candidate, strength in enumerate(strengths, start=1)
+        for fold, trial in enumerate(trials)
     ]
     return Selection(chosen, literal_rows(texts.sparkSession, rows, _RESULT))
+
+
+def _trial(in_folds: DataFrame, fold: int, trainer: Trainer, strengths: Sequence[float]) -> _Trial:
+    training = in_folds.where(F.col("fold") != fold)
+    tfidf = TfIdf.fit(training, trainer.vocabulary_size)
+    with cached(tfidf.labelled_features(training)) as features:
+        regressions = [trainer.regression(features, tfidf.vocabulary.texts, strength) for strength in strengths]
+
+    judged = tfidf.labelled_features(in_folds.where(F.col("fold") == fold))
+    verdicts = [f"correct_{index}" for index in range(len(strengths))]
+    is_correct = (F.col("prediction") == F.col("label")).cast("int")
+    for regression, verdict in zip(regressions, verdicts, strict=True):
+        judged = regression.transform(judged).select(*judged.columns, is_correct.alias(verdict))
+    tested, *accuracies = judged.agg(F.count("*"), *map(F.avg, verdicts)).first()
+    return _Trial(tested, dict(zip(strengths, accuracies, strict=True)))

@@ -1,16 +1,17 @@
 """The sentiment model: logistic regression on TF-IDF features, as an ordinary MLlib pipeline."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import IDF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.ml.features import VOCABULARY_SIZE, Vocabulary, term_stages, tokenize
+from feedtide.ml.features import VOCABULARY_SIZE, TfIdf, Vocabulary, tokenizer
 from feedtide.sources.literals import literal_rows
 from feedtide.storage.folders import Folder, Versions
 from feedtide.storage.scratch import cached
@@ -21,6 +22,9 @@ MAX_ITERATIONS = 20
 
 THRESHOLD = 0.5
 
+# An iteration is so cheap per row that scheduling a smaller task would cost more than running it.
+_MIN_ROWS_PER_TASK = 50_000
+
 
 def is_positive() -> Column:
     """Whether a scored row counts as positive."""
@@ -45,10 +49,16 @@ class SentimentModel:
         return idf.numDocs
 
     def score(self, texts: DataFrame) -> DataFrame:
-        """Add to a batch or stream with ``text_clean`` the ``probability`` of label 1 and a ``prediction``."""
+        """Add to a batch or stream with ``text_clean`` the ``probability`` of label 1 and a ``prediction``.
+
+        Rows without a text are left out.
+        """
         probability = vector_to_array(F.col("probability"))[1]
-        scored = self.pipeline.transform(texts).select(*texts.columns, probability.alias("probability"))
-        return scored.withColumn("prediction", is_positive().cast("double"))
+        return (
+            self.pipeline.transform(texts.where(F.col("text_clean").isNotNull()))
+            .select(*texts.columns, probability.alias("probability"))
+            .withColumn("prediction", is_positive().cast("double"))
+        )
 
     def explain(self, vocabulary: Vocabulary) -> DataFrame:
         """Each term's use in positive and negative texts, and what one occurrence adds to the log odds."""
@@ -73,37 +83,40 @@ class Trainer:
     vocabulary_size: int = VOCABULARY_SIZE
     max_iterations: int = MAX_ITERATIONS
 
+    def tokenize(self, texts: DataFrame) -> DataFrame:
+        """Add ``words`` and ``filtered_words``, as the fitted models do."""
+        return self._tokenizer.transform(texts)
+
     def vocabulary(self, texts: DataFrame) -> Vocabulary:
         """The terms that a model fitted to these texts knows."""
-        return Vocabulary.learn(tokenize(texts, self.stop_words), self.vocabulary_size)
+        return Vocabulary.learn(self.tokenize(texts), self.vocabulary_size)
 
     def fit(self, texts: DataFrame, strength: float = L2_STRENGTH) -> SentimentModel:
         """One model, fitted to all the texts."""
-        _, (model,) = self.fit_each(texts, [strength])
+        model, _ = self.fit_with_vocabulary(texts, strength)
         return model
 
-    def fit_each(self, texts: DataFrame, strengths: Sequence[float]) -> tuple[Vocabulary, list[SentimentModel]]:
-        """One model per L2 strength and the vocabulary they share. The texts are read and split once."""
-        with cached(tokenize(texts, self.stop_words).select("label", "filtered_words")) as tokenized:
-            vocabulary = Vocabulary.learn(tokenized, self.vocabulary_size)
-            if not vocabulary.texts:
-                raise ValueError("there are no texts to train on")
-            counter = vocabulary.counter()
-            counts = counter.transform(tokenized)
-            idf = IDF(inputCol="raw_features", outputCol="features").fit(counts)
-            features = idf.transform(counts).select("label", "features")
-            regressions = [self._regression(features, strength) for strength in strengths]
-        stages = [*term_stages(self.stop_words), counter, idf]
-        return vocabulary, [SentimentModel(PipelineModel([*stages, fitted])) for fitted in regressions]
-
-    def _regression(self, features: DataFrame, strength: float) -> LogisticRegressionModel:
+    def fit_with_vocabulary(self, texts: DataFrame, strength: float = L2_STRENGTH) -> tuple[SentimentModel, Vocabulary]:
+        """A model and the counts behind its terms. The texts are read, cleaned and split only once."""
+        with cached(self.tokenize(texts).select("label", "filtered_words")) as tokenized:
+            tfidf = TfIdf.fit(tokenized, self.vocabulary_size)
+            regression = self.regression(tfidf.labelled_features(tokenized), tfidf.vocabulary.texts, strength)
+        pipeline = PipelineModel([*self._tokenizer.stages, tfidf.counter, tfidf.idf, regression])
+        return SentimentModel(pipeline), tfidf.vocabulary
+
+    def regression(self, features: DataFrame, rows: int, strength: float) -> LogisticRegressionModel:
+        """The last stage of a model, fitted to that many ``rows`` of ``label`` and ``features``."""
         estimator = LogisticRegression(family="binomial", regParam=strength, maxIter=self.max_iterations)
-        fitted = estimator.fit(features)
+        fitted = estimator.fit(features.coalesce(math.ceil(rows / _MIN_ROWS_PER_TASK)))
         # The training summary would be sent along with every scoring task, and it holds the session, which
         # Spark 4.1 cannot serialise once anyone has used an Observation in it.
         fitted._java_obj.setSummary(features.sparkSession._jvm.scala.Option.empty())
         return fitted
 
+    @cached_property
+    def _tokenizer(self) -> PipelineModel:
+        return tokenizer(self.stop_words)
+
 
 @dataclass(frozen=True)
 class ModelStore:
@@ -112,9 +125,11 @@ class ModelStore:
     folder: Folder
 
     def save(self, model: SentimentModel) -> None:
+        """Let ``model`` serve from now on. Earlier versions stay in the folder, to go back to."""
         Versions(self.folder).add("model", model.pipeline.save)
 
     def load(self) -> SentimentModel:
+        """The model that was saved last."""
         versions = Versions(self.folder).all()
         if not versions:
             raise FileNotFoundError(f"no model has been saved in {self.folder.path}")

@@ -38,7 +38,8 @@ def daily_topics(
     if not vocabulary.size:
         return literal_rows(spark, [], _RESULT)
 
-    counts = vocabulary.counter().transform(tokenized).select("date", "raw_features")
+    counter = vocabulary.counter()
+    counts = counter.transform(tokenized).select("date", "raw_features")
     documents = counts.where(F.size(F.unwrap_udt("raw_features")["indices"]) > 0)
     if documents.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
         documents = documents.repartition(spark.sparkContext.defaultParallelism)
@@ -54,7 +55,7 @@ def daily_topics(
     ).fit(documents)
 
     shares = _daily_shares(model.transform(documents))
-    described = shares.join(F.broadcast(_top_terms(model, vocabulary)), "topic")
+    described = shares.join(F.broadcast(_top_terms(model, counter.vocabulary)), "topic")
     return described.select("date", "topic", "top_terms", "posts", "share")
 
 
@@ -69,11 +70,7 @@ def _daily_shares(documents: DataFrame) -> DataFrame:
     )
 
 
-def _top_terms(model: LDAModel, vocabulary: Vocabulary) -> DataFrame:
-    return (
-        model.describeTopics(_TERMS_PER_TOPIC)
-        .select("topic", F.posexplode("termIndices").alias("rank", "term_index"))
-        .join(vocabulary.terms, "term_index")
-        .groupBy("topic")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"].alias("top_terms"))
-    )
+def _top_terms(model: LDAModel, terms: Sequence[str]) -> DataFrame:
+    described = model.describeTopics(_TERMS_PER_TOPIC)
+    rows = [(row["topic"], [terms[index] for index in row["termIndices"]]) for row in described.take(model.getK())]
+    return literal_rows(described.sparkSession, rows, "topic int, top_terms array<string>")

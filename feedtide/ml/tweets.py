@@ -37,6 +37,11 @@ def labelled_texts(tweets: DataFrame) -> DataFrame:
     )
 
 
+def cleaned_rows(tweets: DataFrame) -> DataFrame:
+    """``row_id``, ``label`` and ``text_clean`` of numbered tweets."""
+    return labelled_texts(tweets).select("row_id", "label", "text_clean")
+
+
 def capped_sample(
     rows: DataFrame, key: str, fraction: float = SAMPLE_FRACTION, cap: int = SAMPLE_CAP, seed: int = SEED
 ) -> DataFrame:

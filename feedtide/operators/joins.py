@@ -6,16 +6,24 @@ from pyspark.sql import functions as F
 HOT_KEYS = 256
 SALTS = 256
 ROWS_PER_SALT = 10_000
+# A task joins this many rows in less time than it takes to look for hot groups.
+HARMLESS_ROWS = 100_000
 
 
-def join_group_figures(rows: DataFrame, figures: DataFrame, key: str, size: str, spread_by: str) -> DataFrame:
+def join_group_figures(
+    rows: DataFrame, figures: DataFrame, key: str, size: str, spread_by: str, largest: int | None = None
+) -> DataFrame:
     """Inner-join ``rows`` with ``figures``, which has one row per ``key``, spreading the largest groups.
 
     Adaptive execution cannot split a skewed join when one side has just been aggregated by the join key.
     So the ``HOT_KEYS`` largest groups, going by the figure ``size``, are salted: their rows are dealt out
     by the column ``spread_by`` and their figures are copied to each share. Only that fixed-length list is
     broadcast, and every other group holds less than 1 / ``HOT_KEYS`` of the total size.
+
+    A caller who knows a bound on the size of the groups can give it as ``largest``.
     """
+    if largest is not None and largest <= HARMLESS_ROWS:
+        return rows.join(figures, key)
     shares = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(SALTS))
     hot = F.broadcast(
         figures.where(F.col(size) > ROWS_PER_SALT)

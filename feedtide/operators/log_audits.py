@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedtide import schemas
 from feedtide.functions.columns import sum_or_zero
 from feedtide.functions.json_objects import member_types, utf8_text
-from feedtide.functions.times import HOUR, MINUTE, floor_time, period_number
+from feedtide.functions.times import DAY, HOUR, MINUTE, SECOND, epoch_micros, floor_time, period_number
 from feedtide.operators.joins import join_group_figures
 from feedtide.operators.messages import BAD_TIME, ENGLISH, NOT_JSON, decode_messages, readable_messages
 from feedtide.operators.ranking import with_least_later
@@ -68,6 +68,28 @@ def schema_drift(entries: DataFrame) -> DataFrame:
     )
 
 
+def hourly_lag(entries: DataFrame) -> DataFrame:
+    """Per hour of arrival, how long the messages with a readable time took to reach the log.
+
+    Each counts in the first class that fits. A backlog shows as a swell of the slow classes, and a server whose
+    clock runs ahead as ``early`` messages.
+    """
+    lag = epoch_micros("logged_at") - epoch_micros("created_at")
+    return (
+        readable_messages(entries, schemas.MESSAGE_HEAD)
+        .groupBy(floor_time("logged_at", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(lag < 0).alias("early"),
+            F.count_if(lag.between(0, MINUTE)).alias("within_minute"),
+            F.count_if((lag > MINUTE) & (lag <= HOUR)).alias("within_hour"),
+            F.count_if((lag > HOUR) & (lag <= DAY)).alias("within_day"),
+            F.count_if(lag > DAY).alias("later"),
+            (F.max(lag) / SECOND).alias("max_lag_seconds"),
+        )
+    )
+
+
 def lateness(
     entries: DataFrame, delay_minutes: Sequence[int] = (0, 1, 5, 15, 60), lang: str = ENGLISH
 ) -> DataFrame:

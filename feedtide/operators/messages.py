@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from feedtide import schemas
 from feedtide.functions.columns import evaluated_once
-from feedtide.functions.json_objects import decode_object, encode_object, utf8_text
+from feedtide.functions.json_objects import decode_object, encode_object, may_hold_string, utf8_text
 from feedtide.functions.times import format_time, parse_time
 
 ENGLISH = "en"
@@ -50,11 +50,12 @@ def decode_messages(entries: DataFrame, schema: StructType = schemas.MESSAGE) ->
 def readable_messages(
     entries: DataFrame, schema: StructType = schemas.STREAM_MESSAGE, lang: str | None = None
 ) -> DataFrame:
-    """``message_id`` and the fields of the messages that have a time; with ``lang``, in exactly that one."""
-    messages = decode_messages(entries, schema).where(F.col("created_at").isNotNull())
+    """Id, arrival and fields of the messages that have a time; with ``lang``, in exactly that language."""
+    wanted = F.col("created_at").isNotNull()
     if lang is not None:
-        messages = messages.where(F.col("lang") == lang)
-    return messages.select("message_id", *schema.names)
+        entries = entries.where(may_hold_string("body", lang))
+        wanted &= F.col("lang") == lang
+    return decode_messages(entries, schema).where(wanted).select("message_id", "logged_at", *schema.names)
 
 
 def _message(schema: StructType) -> Column:

@@ -7,9 +7,13 @@ from feedtide import schemas
 from feedtide.functions.columns import UNKNOWN, evaluated_once
 from feedtide.functions.json_objects import decode_object
 from feedtide.functions.times import parse_time
+from feedtide.operators.messages import BAD_TIME, NOT_JSON
 
 NEW_POST, EDIT, DELETE = "update", "status.update", "delete"
 
+NO_ACCOUNT, NO_TAGS = "no_account", "no_tags"
+PUBLISHING_PROBLEMS = (NOT_JSON, NO_ACCOUNT, NO_TAGS, BAD_TIME)
+
 
 def new_posts(events: DataFrame) -> DataFrame:
     """The events that announce a post, with the post's fields and a ``problem`` if it cannot be published.
@@ -18,8 +22,8 @@ def new_posts(events: DataFrame) -> DataFrame:
     """
     problem = (
         _payload_problem()
-        .when(F.col("hashtags").isNull(), "no_tags")
-        .when(F.col("created_at").isNull(), "bad_time")
+        .when(F.col("hashtags").isNull(), NO_TAGS)
+        .when(F.col("created_at").isNull(), BAD_TIME)
     )
     return _flatten(events.where(F.col("kind") == NEW_POST)).withColumn("problem", problem).drop("status")
 
@@ -54,6 +58,8 @@ def _flatten(events: DataFrame) -> DataFrame:
     return parsed.withColumns(
         {
             "username": F.col("status.account.username"),
+            "server": F.col("status.account.server"),
+            "is_bot": F.col("status.account.bot").eqNullSafe("true"),
             "content": F.col("status.content"),
             "lang": F.when(language.isNull(), UNKNOWN).otherwise(language.try_cast("string")),
             "created_at": parse_time("status.created_at"),
@@ -64,4 +70,4 @@ def _flatten(events: DataFrame) -> DataFrame:
 
 
 def _payload_problem() -> Column:
-    return F.when(F.col("status").isNull(), "not_json").when(F.col("status.account").isNull(), "no_account")
+    return F.when(F.col("status").isNull(), NOT_JSON).when(F.col("status.account").isNull(), NO_ACCOUNT)

@@ -1,13 +1,12 @@
 """What the post archive tells about users, hashtags, links and conversations."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedtide.graphs import mentions
 from feedtide.graphs.communities import tag_communities
 from feedtide.graphs.threads import threads
 from feedtide.jobs.maintenance import PostArchive
-from feedtide.ml.features import post_terms
+from feedtide.ml.features import term_occurrences
 from feedtide.ml.segments import segment_users
 from feedtide.ml.topics import daily_topics
 from feedtide.operators import hashtags, sketches, users
@@ -111,8 +110,7 @@ def approx_length_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up at least 0.2% of the English feed, with estimated counts."""
-    terms = post_terms(_posts(spark, data_dir), dataset_stop_words(spark, data_dir))
-    return sketches.frequent_terms(terms.select(F.explode("filtered_words").alias("term")))
+    return sketches.frequent_terms(term_occurrences(_posts(spark, data_dir), dataset_stop_words(spark, data_dir)))
 
 
 def feed_topics(spark: SparkSession, data_dir: str) -> DataFrame:

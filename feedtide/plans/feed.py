@@ -7,7 +7,7 @@ from feedtide import schemas
 from feedtide.jobs import ingest
 from feedtide.jobs.end_to_end import run_feed
 from feedtide.jobs.minute_windows import StreamJob, stored_counts, stored_lengths
-from feedtide.operators import log_audits
+from feedtide.operators import log_audits, status_reports
 from feedtide.operators.messages import decode_fields
 from feedtide.plans.workspace import Workspace, dataset_log
 from feedtide.sources.dataset import read_table, stream_table
@@ -86,6 +86,26 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_audits.lateness(read_table(spark, data_dir, "feed_messages"))
 
 
+def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, how long messages took to reach the log, which shows backlogs and wrong clocks."""
+    return log_audits.hourly_lag(read_table(spark, data_dir, "feed_messages"))
+
+
+def status_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, how many new posts the publisher passes on and why it rejects the rest."""
+    return status_reports.hourly_rejects(read_table(spark, data_dir, "status_events"))
+
+
+def post_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, how many new posts are later edited or deleted, and how soon."""
+    return status_reports.daily_revisions(read_table(spark, data_dir, "status_events"))
+
+
+def server_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The servers that the feed comes from, with their posts, users and share of bots."""
+    return status_reports.home_servers(read_table(spark, data_dir, "status_events"))
+
+
 def _stream_job(spark: SparkSession, data_dir: str) -> StreamJob:
     space = Workspace(spark)
     return StreamJob(dataset_log(spark, data_dir), space.warehouse, space.runner)

@@ -53,7 +53,10 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quick_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replies written within an hour of the post they answer."""
-    return _caught_up(live_views.quick_replies(stream_table(spark, data_dir, "posts")))
+    space = Workspace(spark)
+    view = live_views.quick_replies(stream_table(spark, data_dir, "posts"), space.runner.checkpoints)
+    space.runner.run(view.flow(space.warehouse))
+    return view.read(space.warehouse)
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:

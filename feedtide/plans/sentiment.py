@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.jobs import sentiment as jobs
 from feedtide.ml import evaluation, features, naive_bayes, scoring, tweets
-from feedtide.ml.sentiment import L2_STRENGTH
 from feedtide.plans.training import (
-    dataset_stop_words,
     dataset_trainer,
     fitted_model,
     later_delivery,
+    loaded_tweets,
     saved_model,
     training_texts,
 )
@@ -29,22 +28,22 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded tweets with binary labels, and without links, mentions and non-letters."""
-    return training_texts(spark, data_dir)
+    return tweets.cleaned_rows(read_table(spark, data_dir, "labelled_tweets"))
 
 
 def sample_training_rows(spark: SparkSession, data_dir: str, seed: int = tweets.SEED) -> DataFrame:
     """Store and return a random sixteenth of the cleaned tweets, 100,000 at most, for quick training runs."""
-    return jobs.store_training_sample(training_texts(spark, data_dir), Workspace(spark).warehouse, seed)
+    return jobs.store_training_sample(clean_tweets(spark, data_dir), Workspace(spark).warehouse, seed)
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 80/20 split of the cleaned tweets."""
-    return tweets.with_split(training_texts(spark, data_dir), "row_id").select("row_id", "label", "split")
+    return tweets.with_split(clean_tweets(spark, data_dir), "row_id").select("row_id", "label", "split")
 
 
 def tokenize_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned tweet's lower-case words, with and without stop words."""
-    tokenized = features.tokenize(training_texts(spark, data_dir), dataset_stop_words(spark, data_dir))
+    tokenized = dataset_trainer(spark, data_dir).tokenize(clean_tweets(spark, data_dir))
     return tokenized.select("row_id", "words", "filtered_words")
 
 
@@ -56,7 +55,7 @@ def vocabulary_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned tweet's sparse TF-IDF features, one row per term."""
-    tokenized = features.tokenize(training_texts(spark, data_dir), dataset_stop_words(spark, data_dir))
+    tokenized = dataset_trainer(spark, data_dir).tokenize(training_texts(spark, data_dir))
     return features.tfidf(tokenized, features.Vocabulary.learn(tokenized), "row_id")
 
 
@@ -75,17 +74,20 @@ def sentiment_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_curve(_scored_delivery(spark, data_dir))
 
 
+def sentiment_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the model's probabilities come true on the later delivery, in ten bands."""
+    return evaluation.calibration(_scored_delivery(spark, data_dir))
+
+
 def sentiment_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each term's learned weight beside its use in positive and negative tweets."""
-    trainer = dataset_trainer(spark, data_dir)
-    vocabulary, (model,) = trainer.fit_each(training_texts(spark, data_dir), [L2_STRENGTH])
+    model, vocabulary = dataset_trainer(spark, data_dir).fit_with_vocabulary(training_texts(spark, data_dir))
     return model.explain(vocabulary)
 
 
 def sentiment_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare three L2 strengths on three folds, and save the winner refitted to all tweets."""
-    labelled = read_table(spark, data_dir, "labelled_tweets")
-    return jobs.tune_model(labelled, dataset_trainer(spark, data_dir), Workspace(spark).models)
+    return jobs.tune_model(loaded_tweets(spark, data_dir), dataset_trainer(spark, data_dir), Workspace(spark).models)
 
 
 def sentiment_model_refresh(
@@ -93,7 +95,7 @@ def sentiment_model_refresh(
 ) -> DataFrame:
     """Retrain with the later delivery, and replace the saved model unless it is better on the latest tweets."""
     return jobs.refresh_model(
-        read_table(spark, data_dir, "labelled_tweets"),
+        loaded_tweets(spark, data_dir),
         later_delivery(spark, data_dir),
         test_from,
         dataset_trainer(spark, data_dir),
@@ -104,7 +106,7 @@ def sentiment_model_refresh(
 def naive_bayes_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes probabilities for the later delivery, to compare the model with."""
     trainer = dataset_trainer(spark, data_dir)
-    tested = features.tokenize(tweets.labelled_texts(later_delivery(spark, data_dir)), trainer.stop_words)
+    tested = trainer.tokenize(tweets.labelled_texts(later_delivery(spark, data_dir)))
     vocabulary = trainer.vocabulary(training_texts(spark, data_dir))
     return naive_bayes.posteriors(tested, vocabulary, "line_id", "label")
 
@@ -131,6 +133,11 @@ def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.daily_tag_mood(read_table(spark, data_dir, "posts"), fitted_model(spark, data_dir))
 
 
+def reply_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mood of the replies that positive and negative posts draw, day by day."""
+    return scoring.daily_reply_mood(read_table(spark, data_dir, "posts"), fitted_model(spark, data_dir))
+
+
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, how much of the feed's wording the model knows; a falling share calls for retraining."""
     trainer = dataset_trainer(spark, data_dir)

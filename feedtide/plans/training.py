@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.ml.features import stop_word_list
 from feedtide.ml.sentiment import ModelStore, SentimentModel, Trainer
-from feedtide.ml.tweets import labelled_texts
+from feedtide.ml.tweets import cleaned_rows
 from feedtide.plans.workspace import Workspace
-from feedtide.sources.dataset import read_table
+from feedtide.sources.dataset import across_cores, read_table
 from feedtide.sources.labelled_csv import good_lines, parse_lines
 
 
@@ -20,9 +20,14 @@ def dataset_trainer(spark: SparkSession, data_dir: str) -> Trainer:
     return Trainer(dataset_stop_words(spark, data_dir))
 
 
+def loaded_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled tweets to learn from, dealt out for the several passes that learning takes."""
+    return across_cores(read_table(spark, data_dir, "labelled_tweets").select("row_id", "target", "tweet"))
+
+
 def training_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loaded tweets, labelled and cleaned."""
-    return labelled_texts(read_table(spark, data_dir, "labelled_tweets")).select("row_id", "label", "text_clean")
+    """:func:`loaded_tweets`, labelled and cleaned."""
+    return cleaned_rows(loaded_tweets(spark, data_dir))
 
 
 def later_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

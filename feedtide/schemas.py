@@ -27,7 +27,7 @@ def record(**fields: DataType) -> StructType:
 
 # A status as the network sends it. `language` is a variant so that a null differs from an absent key.
 STATUS = record(
-    account=record(username=TEXT),
+    account=record(username=TEXT, server=TEXT, bot=TEXT),
     content=TEXT,
     language=VariantType(),
     created_at=TEXT,
@@ -69,6 +69,7 @@ POST = record(
     favourites=LONG,
     reblogs=LONG,
 )
+QUICK_REPLY = record(reply_id=LONG, parent_id=LONG, reply_user=TEXT, parent_user=TEXT, delay_seconds=DoubleType())
 
 # The stream job's two tables. Long-term storage calls the count `toots`.
 COUNT_WINDOW = record(window_start=UTC_TIME, window_end=UTC_TIME, lang=TEXT, count=LONG)

@@ -16,15 +16,23 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
+# Can only be chosen when a session starts. Noting the call site of every column expression takes PySpark
+# longer than building it, which adds up in iterative jobs.
+STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with ``settings``. Master, memory and partition counts are left to spark-submit."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     _set_missing(spark, SESSION_DEFAULTS)
     return spark
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the master is local, so that tasks run in the same process as the session."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply ``defaults`` for the length of a block, except where the session has its own value."""

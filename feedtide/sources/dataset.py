@@ -17,6 +17,8 @@ TABLE_SCHEMAS = {
     "probe_sentences": schemas.SENTENCE,
 }
 
+_TASKS_PER_SPLIT = 4
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a dataset keeps the table of that name."""
@@ -28,6 +30,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def across_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores, ahead of much work per row.
+
+    A table large enough to keep every core busy is left as it is.
+    """
+    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(min(cores, splits * _TASKS_PER_SPLIT)) if 0 < splits < cores else scan
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the dataset as a stream: its present files, then any that are added."""
     return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedtide.schemas import TEXT
+from feedtide.session import runs_in_one_process
 from feedtide.sources.literals import literal_rows
 from feedtide.storage.folders import Folder
 from feedtide.storage.scratch import cached
@@ -88,7 +89,7 @@ def embedded_database(folder: Folder) -> Database:
     Executors in other processes cannot open it, so it serves only to try jobs out with a local master.
     """
     spark = folder.spark
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not runs_in_one_process(spark):
         raise ValueError(f"set {URL_SETTING} to a database that every executor can reach")
     folder.create()
     path = urlparse(folder.path).path

@@ -7,10 +7,13 @@ import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-_VERSION_NAME = re.compile(r"v(\d+)-(.+)")
+# Versions are named like partitions, so that a read of several can tell which one each row is from.
+VERSION_COLUMN = "written_as"
+_VERSION_NAME = re.compile(rf"{VERSION_COLUMN}=v(\d+)-(.+)")
 
 
 @dataclass(frozen=True)
@@ -24,16 +27,27 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
-        return self._file_system().exists(self._hadoop_path())
+        return self._file_system.exists(self._hadoop_path)
 
     def create(self) -> None:
-        self._file_system().mkdirs(self._hadoop_path())
+        self._file_system.mkdirs(self._hadoop_path)
+
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
+    def is_on_local_disk(self) -> bool:
+        return self._file_system.getUri().getScheme() == "file"
 
     def names(self) -> list[str]:
         """The names of the entries that Spark would read, in order; none if the folder is missing."""
-        if not self.exists():
+        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        if not entries:
             return []
-        names = (entry.getPath().getName() for entry in self._file_system().listStatus(self._hadoop_path()))
+        # Fetched as the one text "{parent/a,parent/b}", because asking for each entry takes a millisecond.
+        apache = self.spark._jvm.org.apache
+        listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(entries))
+        _, *names = (part[:-1] for part in listing.split(f"{entries[0].getPath().getParent()}/"))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def publish(self, name: str, write: Callable[[str], None]) -> bool:
@@ -47,15 +61,17 @@ class Folder:
             return False
         pending = self / f"_pending-{uuid.uuid4().hex}"
         write(pending.path)
-        if not self._file_system().rename(pending._hadoop_path(), target._hadoop_path()):
+        if not self._file_system.rename(pending._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {pending.path} to {target.path}")
         return True
 
+    @cached_property
     def _hadoop_path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
 
+    @cached_property
     def _file_system(self):
-        return self._hadoop_path().getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return self._hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
 
 class TemporaryFolder(Folder):
@@ -65,7 +81,7 @@ class TemporaryFolder(Folder):
         super().__init__(parent.spark, (parent / f"{purpose}-{uuid.uuid4().hex}").path)
 
     def remove(self) -> None:
-        self._file_system().delete(self._hadoop_path(), True)
+        self._file_system.delete(self._hadoop_path, True)
 
 
 @dataclass(frozen=True, order=True)
@@ -87,6 +103,7 @@ class Versions:
         return sorted(Version(int(match[1]), match[2], (self.folder / match[0]).path) for match in matches)
 
     def add(self, label: str, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill the next version, which appears whole or not at all."""
         number = max((version.number for version in self.all()), default=0) + 1
-        if not self.folder.publish(f"v{number:08d}-{label}", write):
+        if not self.folder.publish(f"{VERSION_COLUMN}=v{number:010d}-{label}", write):
             raise OSError(f"another writer added version {number} to {self.folder.path}")

@@ -2,16 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedtide.operators.ranking import top_per_group
 from feedtide.sources.literals import literal_rows
-from feedtide.storage.folders import Folder, Version, Versions
+from feedtide.storage.folders import VERSION_COLUMN, Folder, Version, Versions
 
 _SNAPSHOT = "snapshot"
 
@@ -39,8 +38,9 @@ class ParquetTable:
 class KeyedParquetTable:
     """A snapshot followed by loads of changed rows, of which a reader sees the newest for each key.
 
-    An upsert writes only the changed rows, so its cost does not grow with the table. After
-    ``compact_after`` loads they are folded into a new snapshot. Older versions are left in place.
+    An upsert writes only the changed rows, so its cost does not grow with the table. After every
+    ``compact_after`` loads they are folded into a new snapshot if together they have outgrown the last one.
+    Older versions are left in place; all snapshots together are at most about twice as large as the loads.
     """
 
     folder: Folder
@@ -57,13 +57,10 @@ class KeyedParquetTable:
         stored = self.folder.spark.read.parquet(base.path)
         if not loads:
             return stored
-        reader = self.folder.spark.read.schema(stored.schema)
-        changes = reduce(
-            DataFrame.unionByName,
-            (reader.parquet(load.path).withColumn("_version", F.lit(load.number)) for load in loads),
-        )
+        reader = self.folder.spark.read.schema(stored.withColumn(VERSION_COLUMN, F.lit("")).schema)
+        changes = reader.option("basePath", self.folder.path).parquet(*(load.path for load in loads))
         untouched = stored.join(changes, [stored[key].eqNullSafe(changes[key]) for key in self.keys], "anti")
-        newest = top_per_group(changes, self.keys, [F.desc("_version")], 1, place="_age")
+        newest = top_per_group(changes, self.keys, [F.desc(VERSION_COLUMN)], 1, place="_age")
         return untouched.unionByName(newest.select(stored.columns))
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -74,7 +71,7 @@ class KeyedParquetTable:
         if any(version.label == label for version in self._versions.all()):
             return False
         self._versions.add(label, rows.write.parquet)
-        if len(self._live_versions()) > self.compact_after:
+        if self._is_due_for_compaction():
             self.overwrite(self.read())
         return True
 
@@ -82,6 +79,10 @@ class KeyedParquetTable:
     def _versions(self) -> Versions:
         return Versions(self.folder)
 
+    def _is_due_for_compaction(self) -> bool:
+        base, *loads = (Folder(self.folder.spark, version.path) for version in self._live_versions())
+        return bool(loads) and len(loads) % self.compact_after == 0 and sum(map(Folder.size, loads)) >= base.size()
+
     def _live_versions(self) -> list[Version]:
         versions = self._versions.all()
         if not versions:

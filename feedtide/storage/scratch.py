@@ -6,9 +6,10 @@ every pass of a loop.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,11 +31,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
 
 @dataclass(frozen=True)
 class Saved:
-    """Rows written to scratch space, with some figures about them."""
+    """Rows written to scratch space. Used in a ``with`` statement, they are discarded at its end."""
 
     rows: DataFrame
-    figures: dict[str, Any]
     folder: TemporaryFolder
+    aggregates: Mapping[str, Column]
+
+    def __enter__(self) -> "Saved":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.discard()
+
+    @cached_property
+    def figures(self) -> dict[str, Any]:
+        """The values of the aggregates, computed from the written files when first asked for.
+
+        ``DataFrame.observe`` would spare that narrow second scan, but in Spark 4.1 it leaves the session
+        unable to apply any freshly fitted MLlib model.
+        """
+        return self.rows.agg(*(figure.alias(name) for name, figure in self.aggregates.items())).first().asDict()
 
     @property
     def count(self) -> int:
@@ -47,19 +63,16 @@ class Saved:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, for a result that several later steps read."""
-    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+    return save(rows, purpose).rows
 
 
 def save(rows: DataFrame, purpose: str, **figures: Column) -> Saved:
-    """Materialize ``rows``, then count them and compute the aggregates ``figures`` from the written files.
-
-    ``DataFrame.observe`` would spare that narrow second scan, but in Spark 4.1 it leaves the session unable
-    to apply any freshly fitted MLlib model.
-    """
-    folder = scratch_folder(rows.sparkSession, purpose)
-    written = _written(rows, folder)
-    aggregates = [figure.alias(name) for name, figure in {"count": F.count("*"), **figures}.items()]
-    return Saved(written, written.agg(*aggregates).first().asDict(), folder)
+    """Materialize ``rows``, and offer their count and the aggregates ``figures`` about them."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    with default_settings(spark, _SPLIT_SKEWED_JOINS):
+        rows.write.parquet(folder.path)
+    return Saved(spark.read.schema(rows.schema).parquet(folder.path), folder, {"count": F.count("*"), **figures})
 
 
 @contextmanager
@@ -72,12 +85,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _written(rows: DataFrame, folder: Folder) -> DataFrame:
-    with default_settings(folder.spark, _SPLIT_SKEWED_JOINS):
-        rows.write.parquet(folder.path)
-    return folder.spark.read.schema(rows.schema).parquet(folder.path)
-
-
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedtide.session import default_settings
+from feedtide.session import default_settings, runs_in_one_process
 from feedtide.storage.folders import Folder
 from feedtide.storage.scratch import cached
 from feedtide.storage.warehouse import Warehouse
@@ -25,6 +25,14 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
+# On a local disk Hadoop keeps checksums of its own, and Spark's usual checkpoint manager starts several
+# processes for each file that it renames.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 _POLL_SECONDS = 0.2
@@ -92,7 +100,7 @@ class StreamRunner:
         """Start one flow in the background."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = flow.writer.queryName(flow.name).trigger(**trigger)
-        with default_settings(self.checkpoints.spark, STREAM_DEFAULTS):
+        with default_settings(self.checkpoints.spark, self._defaults()):
             return writer.option("checkpointLocation", (self.checkpoints / flow.name).path).start()
 
     def run(self, *flows: Flow) -> None:
@@ -104,3 +112,12 @@ class StreamRunner:
                 stack.callback(running[-1].stop)
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+
+    def _defaults(self) -> dict[str, str]:
+        """State is never coalesced, so a single machine gets one store per core instead of Spark's 200."""
+        spark, defaults = self.checkpoints.spark, dict(STREAM_DEFAULTS)
+        if self.checkpoints.is_on_local_disk():
+            defaults |= _LOCAL_DISK_DEFAULTS
+        if runs_in_one_process(spark):
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        return defaults

@@ -7,6 +7,7 @@ Monday and the start of daylight saving in the test session's zone.
 import json
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 from random import Random
 
@@ -95,11 +96,12 @@ def _status_events(random: Random) -> Iterator[tuple]:
     def time() -> str | None:
         return _mostly(random, _time(random).isoformat(timespec="milliseconds") + "Z", None, "pending")
 
+    homes = cycle([{"server": "a.example", "bot": True}, {"server": "a.example", "bot": False}, {"server": None}, {}])
     for event_id in range(400):
         status = {
             "created_at": time(),
             "edited_at": random.choice([None, time()]),
-            "account": _mostly(random, {"username": random.choice(NAMES)}, None, {}, "ann", []),
+            "account": _mostly(random, {"username": random.choice(NAMES), **next(homes)}, None, {}, "ann", []),
             "content": _text(random),
             "tags": _mostly(random, [{"name": tag} for tag in _tags(random)], None, "news", {}, [{}, 7]),
             "card": {"language": "xx"},

@@ -3,6 +3,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from feedtide.session import STARTUP_SETTINGS
 from feedtide.sources.message_log import FolderLog
 from feedtide.storage.database import embedded_database
 from feedtide.storage.folders import Folder
@@ -17,6 +18,11 @@ def spark() -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=STARTUP_SETTINGS)
+        # Thousands of tiny jobs end sooner without the JVM's optimising compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.memory", "3g")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.ui.enabled", "false")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedtide import schemas
-from feedtide.functions import json_objects, text, times
+from feedtide.functions import columns, json_objects, text, times
 from feedtide.sources.literals import literal_rows
 
 
@@ -93,6 +93,13 @@ def test_a_value_of_the_wrong_type_affects_only_its_own_field(check):
     )
 
 
+def test_the_cheap_language_test_passes_every_spelling_of_the_code(check):
+    spellings = [b'{"lang":"en"}', b'{"lang":"\\u0065n"}', b'{"lang":"e\\u006E"}', b'\xff{"lang":"en"}']
+    cases = [(value, True) for value in spellings] + [(b'{"lang":"de","content":"sch\\u00f6n"}', False), (None, None)]
+    check(lambda value: json_objects.may_hold_string(value, "en"), cases, "binary")
+    check(lambda value: json_objects.may_hold_string(value, "a/b"), [(b'{"lang":"a\\/b"}', True)], "binary")
+
+
 def test_member_types_tell_text_from_what_it_looks_like(check):
     def types(**members: str) -> list[dict]:
         return [{"field": field, "json_type": json_type} for field, json_type in members.items()]
@@ -128,6 +135,14 @@ def test_tags_are_distinct_and_lower_case(check):
     check(text.tag_set, cases, "array<string>")
 
 
+def test_values_are_counted_within_their_list(check):
+    def counts(*pairs: tuple[str, int]) -> list[dict]:
+        return [{"value": value, "count": count} for value, count in pairs]
+
+    cases = [(["b", "", "a", "b", ""], counts(("", 2), ("a", 1), ("b", 2))), (["a"] * 50_000, counts(("a", 50_000)))]
+    check(columns.value_counts, [*cases, ([], []), (None, None)], "array<string>")
+
+
 def test_hosts_are_found_wherever_a_link_starts(check):
     check(
         text.linked_hosts,

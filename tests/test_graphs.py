@@ -34,10 +34,12 @@ def test_influence_is_within_one_percent_of_the_fixed_point(spark, datasets, dat
     assert sum(score for _, _, score in ranked) == pytest.approx(1)
 
 
-def test_pagerank_settles_on_a_graph_that_oscillates(spark):
+@pytest.mark.parametrize("links_per_shard", [1, 100])
+def test_pagerank_settles_on_a_graph_that_oscillates(spark, links_per_shard):
     edges = [(f"fan{number}", "a", 1) for number in range(30)]
     edges += [("a", "b", 1), ("b", "a", 99), ("b", "quiet", 1)]
-    scores = rows_of(pagerank(literal_rows(spark, edges, "source string, target string, weight long")))
+    graph = literal_rows(spark, edges, "source string, target string, weight long")
+    scores = rows_of(pagerank(graph, links_per_shard=links_per_shard))
     assert {name: score for name, _, score in scores} == pytest.approx(brute_force.exact_pagerank(edges), rel=0.01)
 
 

@@ -14,7 +14,18 @@ from feedtide.jobs.end_to_end import run_feed
 from feedtide.plans.feed import replay_posts_to_log
 from feedtide.sources.dataset import read_table, stream_parquet
 from feedtide.sources.message_log import KafkaLog, kafka_entries, kafka_records
-from tests.support import NOON, FailingWarehouse, assert_rows, at, body, deliver, log_entries, rows_of, status, status_events
+from tests.support import (
+    NOON,
+    FailingWarehouse,
+    assert_rows,
+    at,
+    body,
+    deliver,
+    log_entries,
+    rows_of,
+    status,
+    status_events,
+)
 
 
 @pytest.fixture

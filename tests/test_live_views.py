@@ -1,13 +1,16 @@
 """Live views across stops and restarts."""
 
+from datetime import datetime
+
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from feedtide import schemas
 from feedtide.jobs import live_views
 from feedtide.plans import sql
 from feedtide.sources.dataset import read_table, stream_parquet
-from tests.support import assert_matches_sql, assert_rows, at, body, deliver, post, post_rows
+from tests.support import FailingWarehouse, assert_matches_sql, assert_rows, at, body, deliver, post, post_rows
 
 
 @pytest.fixture
@@ -75,20 +78,43 @@ def test_a_copy_is_still_dropped_after_a_restart(catch_up):
     assert_rows(table, [*expected, ("ann", at(days=3), "en", "hi")])
 
 
-def test_replies_and_parents_wait_for_each_other_across_a_restart(spark, tmp_path, warehouse, runner):
-    path = str(tmp_path / "posts")
-    early_reply = post(3, in_reply_to_id=2, created_at=at(60), username="bo")
-    deliveries = [
-        [post(1), early_reply, post(9, in_reply_to_id=9)],
-        [
-            *(post(1), post(2), early_reply),
-            post(4, in_reply_to_id=1, created_at=at(seconds=0.5), username=None),
-            post(5, in_reply_to_id=1, created_at=at(60, 1e-6)),
-            post(6, in_reply_to_id=1, created_at=at(seconds=-1)),
-        ],
-    ]
-    for posts in deliveries:
+def test_no_post_is_lost_to_a_wrong_clock(catch_up):
+    ahead, reset = at(days=3650), datetime(1970, 1, 1)
+    catch_up(live_views.unique_posts, body(ahead))
+    table = catch_up(live_views.unique_posts, body(), body(reset))
+    assert_rows(table.select("created_at"), [(ahead,), (at(0),), (reset,)])
+
+
+@pytest.fixture
+def match_replies(spark, tmp_path, warehouse, runner):
+    """Deliver posts, run the reply view from its checkpoint and return its table."""
+
+    def run(*posts: dict, target=warehouse):
+        path = str(tmp_path / "posts")
         post_rows(spark, posts).write.mode("append").parquet(path)
-        view = live_views.quick_replies(stream_parquet(spark, path, schemas.POST))
-        runner.run(view.flow(warehouse))
-    assert_rows(view.read(warehouse), [(3, 2, "bo", "ann", 3600.0), (4, 1, None, "ann", 0.5)])
+        view = live_views.quick_replies(stream_parquet(spark, path, schemas.POST), runner.checkpoints)
+        runner.run(view.flow(target))
+        return view.read(target)
+
+    return run
+
+
+def test_replies_and_parents_wait_for_each_other_across_a_restart(match_replies):
+    early_reply = post(3, in_reply_to_id=2, created_at=at(60), username="bo")
+    match_replies(post(1), early_reply, post(9, in_reply_to_id=9))
+    table = match_replies(
+        *(post(1), post(2), early_reply),
+        post(4, in_reply_to_id=1, created_at=at(seconds=0.5), username=None),
+        post(5, in_reply_to_id=1, created_at=at(60, 1e-6)),
+        post(6, in_reply_to_id=1, created_at=at(seconds=-1)),
+    )
+    assert_rows(table, [(3, 2, "bo", "ann", 3600.0), (4, 1, None, "ann", 0.5)])
+
+
+@pytest.mark.parametrize("after_writing", [False, True])
+def test_a_very_late_match_across_midnight_survives_a_failed_write(match_replies, warehouse, after_writing):
+    parent, reply = post(1, created_at=at(719)), post(2, in_reply_to_id=1, created_at=at(721))
+    match_replies(reply, post(3, created_at=at(days=400)), post(4, in_reply_to_id=1, created_at=None))
+    with pytest.raises(StreamingQueryException, match="table is down"):
+        match_replies(parent, target=FailingWarehouse(warehouse, "quick_replies", 1, after_writing))
+    assert_rows(match_replies(parent, reply), [(2, 1, "ann", "ann", 120.0)])

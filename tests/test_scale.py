@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedtide.ml.features import Vocabulary, tfidf
+from feedtide.ml.sentiment import Trainer
 from feedtide.operators.joins import join_group_figures
 from feedtide.operators.messages import readable_messages
 from feedtide.plans import archive, history, sentiment
 from feedtide.session import default_settings
-from feedtide.sources.dataset import read_table
+from feedtide.sources.dataset import across_cores, read_table
 from tests.support import rows_of
 
 
@@ -49,7 +51,20 @@ def test_each_tweet_is_cleaned_once(spark, datasets):
 
 
 def test_tfidf_features_need_no_shuffle(spark, datasets):
-    assert steps(sentiment.tfidf_features(spark, datasets["sample"]), "Exchange") == 0
+    tokenized = Trainer([]).tokenize(sentiment.clean_tweets(spark, datasets["sample"]))
+    assert steps(tfidf(tokenized, Vocabulary.learn(tokenized), "row_id"), "Exchange") == 0
+
+
+def test_only_a_scan_too_small_to_fill_the_cores_is_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    large = spark.range(100, numPartitions=cores)
+    assert across_cores(large) is large
+    assert across_cores(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == min(cores, 4)
+
+
+@pytest.mark.parametrize("plan", [sentiment.tfidf_features, archive.approx_frequent_terms])
+def test_each_text_is_split_and_filtered_once(spark, datasets, plan):
+    assert plan_of(plan(spark, datasets["sample"])).count("UDF(") == 2
 
 
 @pytest.mark.parametrize("plan", [archive.top_posts_daily, archive.top_hashtags_daily, archive.trending_hashtags])

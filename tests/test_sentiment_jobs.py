@@ -86,6 +86,12 @@ def test_one_label_or_no_terms_give_a_constant_model(spark, examples, probabilit
     assert_rows(TRAINER.fit(texts).score(texts).select("probability").distinct(), [(probability,)])
 
 
+def test_rows_without_a_text_are_not_scored(spark):
+    model = TRAINER.fit(tweets.labelled_texts(labelled(spark, (0, "bad"), (4, "good"))))
+    scored = model.score(literal_rows(spark, [("good",), (None,)], "text_clean string"))
+    assert_rows(scored.drop("probability"), [("good", 1.0)])
+
+
 def test_training_on_nothing_is_refused(spark):
     with pytest.raises(ValueError, match="no texts"):
         TRAINER.fit(tweets.labelled_texts(labelled(spark, (4, "@ann"))))

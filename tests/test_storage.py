@@ -87,6 +87,15 @@ def test_compaction_keeps_the_rows_and_the_memory_of_loads(folder, pairs):
     assert_rows(table.read(), [("ann", 3), *((f"user{number}", number) for number in range(4))])
 
 
+def test_small_loads_do_not_rewrite_a_large_table(spark, folder, pairs):
+    table = KeyedParquetTable(folder, ["name"], compact_after=2)
+    table.overwrite(spark.range(10_000).select(F.col("id").cast("string"), "id").toDF(*PAIR.names))
+    for number in range(2):
+        table.upsert(pairs(ann=number), f"2025/03/05 12:0{number}")
+    assert len(Versions(folder).all()) == 3
+    assert_rows(table.read().where("name IN ('7', 'ann')"), [("7", 7), ("ann", 1)])
+
+
 def test_an_upsert_writes_only_the_changed_rows(spark, folder, pairs):
     table = KeyedParquetTable(folder, ["name"])
     table.overwrite(pairs(ann=1, bo=2))

@@ -1,5 +1,6 @@
 """The stream job: when windows close, and what happens across stops, failures and expiry."""
 
+import time
 from contextlib import nullcontext
 from dataclasses import replace
 from pathlib import Path
@@ -8,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedtide.jobs.minute_windows import COUNTS_TABLE, LENGTHS_TABLE, StreamJob, stored_counts, stored_lengths
+from feedtide.streaming.progress import ProgressLog
 from feedtide.streaming.runner import Flow, StreamRunner
 from tests.support import FailingWarehouse, assert_rows, at, body, deliver, rows_of
 
@@ -64,6 +66,21 @@ def test_a_failed_write_ends_the_job_and_a_restart_makes_it_good(spark, log, any
     assert rows_of(stored_lengths(any_warehouse), "window_start") == [(at(0),), (at(5),)]
 
 
+def test_the_progress_log_warns_of_late_messages(spark, log, warehouse, runner, caplog):
+    deliver(log, body(at(9)))
+    run_counts(log, warehouse, runner)
+    deliver(log, body(at(0)))
+    listener, deadline = ProgressLog(), time.monotonic() + 60
+    spark.streams.addListener(listener)
+    try:
+        run_counts(log, warehouse, runner)
+        while "dropped" not in caplog.text and time.monotonic() < deadline:
+            time.sleep(0.1)
+    finally:
+        spark.streams.removeListener(listener)
+    assert "1 held in state, 1 dropped as late" in caplog.text
+
+
 def test_jobs_with_their_own_checkpoints_can_share_a_table(log, warehouse, folder):
     deliver(log, *(body(at(minute), lang=lang) for minute in (0, 5) for lang in ("en", "de")))
     for lang in ("en", "de"):

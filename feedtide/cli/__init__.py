@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from feedtide.cli.arguments import build_parser
 from feedtide.cli.context import Context
 from feedtide.session import build_session
+from feedtide.storage.scratch import clear_scratch
 from feedtide.streaming.progress import ProgressLog
 
 
@@ -16,4 +17,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("feedtide").setLevel(logging.INFO)
     with build_session(f"feedtide {args.command}", dict(args.conf)) as spark:
         spark.streams.addListener(ProgressLog())
-        args.run(Context(spark, args))
+        try:
+            args.run(Context(spark, args))
+        finally:
+            clear_scratch()

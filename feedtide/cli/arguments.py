@@ -71,8 +71,10 @@ def _add_stream_commands(add: AddCommand) -> None:
 
     stream = _add_reading(add("stream", commands.stream, *usual))
     stream.add_argument("--lang", default=ENGLISH, help="language to keep (default: %(default)s)")
+    stream.add_argument("--all-languages", dest="lang", action="store_const", const=None, help="keep every language")
     stream.add_argument("--window", default=WINDOW, help="length of a window (default: %(default)s)")
     stream.add_argument("--delay", default=DELAY, help="wait for late messages (default: %(default)s)")
+    stream.add_argument("--max-lead", type=int, metavar="SECONDS", help="ignore messages dated further in the future")
 
     live = _add_reading(add("live", commands.keep_views, *usual))
     live.add_argument("--view", action="append", default=[], choices=commands.LOG_VIEWS, help="may be repeated")
@@ -84,6 +86,7 @@ def _add_table_commands(add: AddCommand) -> None:
     add("report", commands.report, "--warehouse")
     add("export", commands.export, "--warehouse", "--output")
     add("compact", commands.compact, "--warehouse")
+    add("count-users", commands.count_users, "--posts", "--warehouse")
     add("merge-counts", commands.merge_counts, "--history", "--messages", "--warehouse")
     add("merge-posts", commands.merge_posts, "--posts", "--events", "--warehouse")
     totals = add("add-totals", commands.add_totals, "--lengths", "--warehouse")
@@ -119,6 +122,7 @@ def _add_query_command(add: AddCommand) -> None:
 
 
 def _add_pace(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument("--max-batch", type=int, help="most files, or Kafka messages, in one batch")
     command.add_argument(
         "--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute' or so; else end when idle"
     )
@@ -128,7 +132,6 @@ def _add_pace(command: ArgumentParser) -> ArgumentParser:
 def _add_reading(command: ArgumentParser) -> ArgumentParser:
     command.add_argument("--from-newest", action="store_true", help="on the first start, skip what is there")
     command.add_argument("--skip-expired", action="store_true", help="carry on if unread messages have expired")
-    command.add_argument("--max-batch", type=int, help="most files, or Kafka messages, in one batch")
     return _add_pace(command)
 
 

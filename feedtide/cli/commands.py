@@ -15,7 +15,6 @@ from feedtide.jobs.display import show
 from feedtide.jobs.end_to_end import run_feed
 from feedtide.jobs.minute_windows import StreamJob, stored_counts, stored_lengths
 from feedtide.plans import archive, feed, history, live, sentiment
-from feedtide.sources.dataset import stream_parquet
 from feedtide.sources.literals import numbered_sentences
 
 PLANS = {
@@ -57,8 +56,8 @@ def tail(context: Context) -> None:
 
 def stream(context: Context) -> None:
     """Store post counts and mean lengths per minute."""
-    args = context.args
-    StreamJob(context.log(), context.warehouse(), context.runner(), args.lang, args.window, args.delay).run()
+    args, places = context.args, (context.log(), context.warehouse(), context.runner())
+    StreamJob(*places, lang=args.lang, window=args.window, delay=args.delay, max_lead_seconds=args.max_lead).run()
 
 
 def keep_views(context: Context) -> None:
@@ -77,7 +76,7 @@ def keep_views(context: Context) -> None:
 
 def match_replies(context: Context) -> None:
     """Match replies with the posts they answer within an hour, as both stream in."""
-    posts, runner = stream_parquet(context.spark, context.args.posts, schemas.POST), context.runner()
+    posts, runner = context.stream(context.args.posts, schemas.POST), context.runner()
     runner.run(live_views.quick_replies(posts, runner.checkpoints).flow(context.warehouse()))
 
 
@@ -110,6 +109,14 @@ def add_totals(context: Context) -> None:
     maintenance.UserTotals(context.warehouse()).add(load, context.args.load_id)
 
 
+def count_users(context: Context) -> None:
+    """Store a summary of each day's users, and estimate the users of each month from them."""
+    summaries = maintenance.UserSummaries(context.warehouse())
+    summaries.refresh(context.read(context.args.posts, schemas.POST))
+    months = summaries.active_users().where("grain = 'month'")
+    show("Latest months", months.orderBy("period_start", "users", ascending=False), sys.stdout)
+
+
 def merge_counts(context: Context) -> None:
     """Merge log messages of all languages, however late, into the counts per minute."""
     counts = maintenance.MinuteCounts(context.warehouse())
@@ -172,4 +179,4 @@ def run_plan(context: Context) -> None:
 
 
 def _events(context: Context) -> DataFrame:
-    return stream_parquet(context.spark, context.args.events, schemas.STATUS_EVENT)
+    return context.stream(context.args.events, schemas.STATUS_EVENT)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from feedtide import schemas
 from feedtide.ml.features import default_stop_words, stop_word_list
 from feedtide.ml.sentiment import ModelStore, Trainer
+from feedtide.sources.dataset import stream_parquet
 from feedtide.sources.message_log import FolderLog, KafkaLog, MessageLog
 from feedtide.storage.database import database_at
 from feedtide.storage.folders import Folder
@@ -22,6 +23,8 @@ _KAFKA_SCHEME = "kafka://"
 
 @dataclass(frozen=True)
 class Context:
+    """A command's session and arguments."""
+
     spark: SparkSession
     args: Namespace
 
@@ -29,6 +32,10 @@ class Context:
         """The Parquet files at a path, which must exist."""
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
+    def stream(self, path: str, schema: StructType) -> DataFrame:
+        """The Parquet files at a path as a stream."""
+        return stream_parquet(self.spark, path, schema, self.args.max_batch)
+
     def warehouse(self) -> Warehouse:
         if self.args.warehouse.startswith("jdbc:"):
             return database_at(self.spark, self.args.warehouse)

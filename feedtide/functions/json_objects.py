@@ -45,7 +45,10 @@ def decode_object(text: Column, schema: StructType) -> Column:
     type is null and leaves its neighbours alone. Of a repeated key the last value counts.
     """
     loose = record(**{field.name: TEXT if field.dataType == TEXT else VariantType() for field in schema})
-    return _single_value(text, loose).try_cast(schema)
+    if loose == schema:
+        return _single_value(text, schema)
+    # A field of the wrong type fails the fast parse; only such texts are read again, with variants.
+    return F.coalesce(_single_value(text, schema), _single_value(text, loose).try_cast(schema))
 
 
 def may_hold_string(body: Column | str, value: str) -> Column:

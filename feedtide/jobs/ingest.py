@@ -18,6 +18,7 @@ REJECTED_MESSAGES = "rejected_messages"
 
 def publish_new_posts(events: DataFrame, log: MessageLog, warehouse: Warehouse, runner: StreamRunner) -> None:
     """Turn a stream of status events into messages. Unusable ones go to ``rejected_statuses``."""
+    log.create()
     runner.run(
         Flow.sorting(
             "publisher",
@@ -42,10 +43,11 @@ def archive_messages(log: MessageLog, warehouse: Warehouse, runner: StreamRunner
     def bad(batch: DataFrame) -> DataFrame:
         return batch.where(F.col("status") != OK)
 
+    messages = decode_messages(log.stream(runner.checkpoints))
     runner.run(
         Flow.sorting(
             "archiver",
-            decode_messages(log.stream(runner.checkpoints)),
+            messages.withColumn("body", F.when(F.col("status") != OK, F.col("body"))),
             (good, warehouse.table(MESSAGE_ARCHIVE).append),
             (bad, warehouse.table(REJECTED_MESSAGES).append),
         )

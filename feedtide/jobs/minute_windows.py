@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from feedtide import schemas
-from feedtide.operators.messages import ENGLISH, readable_messages
+from feedtide.functions.times import SECOND
+from feedtide.operators.messages import ENGLISH, lag_micros, readable_messages
 from feedtide.sources.message_log import MessageLog
 from feedtide.storage.warehouse import Warehouse
 from feedtide.streaming import windows
@@ -20,6 +21,9 @@ class StreamJob:
     """Two streams over one log, each with its own progress and open windows.
 
     Only messages in exactly ``lang`` count, or in any language if it is None.
+
+    One message from a server whose clock runs far ahead would close every window up to its time. Given
+    ``max_lead_seconds``, messages dated further than that after their arrival are ignored.
     """
 
     log: MessageLog
@@ -28,6 +32,7 @@ class StreamJob:
     lang: str | None = ENGLISH
     window: str = windows.WINDOW
     delay: str = windows.DELAY
+    max_lead_seconds: int | None = None
 
     def run(self) -> None:
         """Fill both tables. If either stream fails, so does the job."""
@@ -44,7 +49,10 @@ class StreamJob:
         return Flow.appending(lengths, self.warehouse, LENGTHS_TABLE)
 
     def _messages(self) -> DataFrame:
-        return readable_messages(self.log.stream(self.runner.checkpoints), schemas.STREAM_MESSAGE, self.lang)
+        messages = readable_messages(self.log.stream(self.runner.checkpoints), schemas.STREAM_MESSAGE, self.lang)
+        if self.max_lead_seconds is None:
+            return messages
+        return messages.where(lag_micros() >= -self.max_lead_seconds * SECOND)
 
 
 def stored_counts(warehouse: Warehouse) -> DataFrame:

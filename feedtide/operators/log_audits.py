@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from feedtide import schemas
 from feedtide.functions.columns import sum_or_zero
 from feedtide.functions.json_objects import member_types, utf8_text
-from feedtide.functions.times import DAY, HOUR, MINUTE, SECOND, epoch_micros, floor_time, period_number
+from feedtide.functions.times import DAY, HOUR, MINUTE, SECOND, floor_time, period_number
 from feedtide.operators.joins import join_group_figures
-from feedtide.operators.messages import BAD_TIME, ENGLISH, NOT_JSON, decode_messages, readable_messages
+from feedtide.operators.messages import BAD_TIME, ENGLISH, NOT_JSON, decode_messages, lag_micros, readable_messages
 from feedtide.operators.ranking import with_least_later
 from feedtide.storage.scratch import materialize
 
@@ -74,7 +74,7 @@ def hourly_lag(entries: DataFrame) -> DataFrame:
     Each counts in the first class that fits. A backlog shows as a swell of the slow classes, and a server whose
     clock runs ahead as ``early`` messages.
     """
-    lag = epoch_micros("logged_at") - epoch_micros("created_at")
+    lag = lag_micros()
     return (
         readable_messages(entries, schemas.MESSAGE_HEAD)
         .groupBy(floor_time("logged_at", HOUR).alias("hour_start"))

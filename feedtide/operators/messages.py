@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from feedtide import schemas
 from feedtide.functions.columns import evaluated_once
 from feedtide.functions.json_objects import decode_object, encode_object, may_hold_string, utf8_text
-from feedtide.functions.times import format_time, parse_time
+from feedtide.functions.times import epoch_micros, format_time, parse_time
 
 ENGLISH = "en"
 
@@ -58,5 +58,10 @@ def readable_messages(
     return decode_messages(entries, schema).where(wanted).select("message_id", "logged_at", *schema.names)
 
 
+def lag_micros() -> Column:
+    """How long a readable message took to reach the log; negative if its author's clock runs ahead."""
+    return epoch_micros("logged_at") - epoch_micros("created_at")
+
+
 def _message(schema: StructType) -> Column:
     return evaluated_once(decode_object(utf8_text("body"), schema))

@@ -25,7 +25,7 @@ def new_posts(events: DataFrame) -> DataFrame:
         .when(F.col("hashtags").isNull(), NO_TAGS)
         .when(F.col("created_at").isNull(), BAD_TIME)
     )
-    return _flatten(events.where(F.col("kind") == NEW_POST)).withColumn("problem", problem).drop("status")
+    return _checked(events.where(F.col("kind") == NEW_POST), problem)
 
 
 def post_changes(events: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def post_changes(events: DataFrame) -> DataFrame:
         .when(F.col("kind").isin(NEW_POST, EDIT), _payload_problem())
         .when(F.col("kind") != DELETE, "unknown_kind")
     )
-    return _flatten(events).withColumn("problem", problem).drop("status")
+    return _checked(events, problem)
 
 
 def rejected_events(checked: DataFrame) -> DataFrame:
@@ -51,6 +51,12 @@ def accepted_events(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("problem").isNull()).drop("payload", "problem")
 
 
+def _checked(events: DataFrame, problem: Column) -> DataFrame:
+    """Only a rejected event keeps its payload, so that the others are not held twice over."""
+    payload = F.when(F.col("problem").isNotNull(), F.col("payload"))
+    return _flatten(events).withColumn("problem", problem).withColumn("payload", payload).drop("status")
+
+
 def _flatten(events: DataFrame) -> DataFrame:
     """A language is ``unknown`` only if its key is absent; a null that was sent stays null."""
     language = F.col("status.language")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedtide.graphs import mentions
 from feedtide.graphs.communities import tag_communities
 from feedtide.graphs.threads import threads
-from feedtide.jobs.maintenance import PostArchive
+from feedtide.jobs.maintenance import PostArchive, UserSummaries
 from feedtide.ml.features import term_occurrences
 from feedtide.ml.segments import segment_users
 from feedtide.ml.topics import daily_topics
@@ -15,7 +15,6 @@ from feedtide.operators.tag_pairs import frequent_pairs
 from feedtide.plans.training import dataset_stop_words
 from feedtide.plans.workspace import Workspace
 from feedtide.sources.dataset import read_table
-from feedtide.storage.warehouse import replace_table
 
 
 def merge_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +97,9 @@ def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small summary per date and language, and estimate daily, weekly and monthly users from it."""
-    summaries = sketches.daily_user_summaries(_posts(spark, data_dir))
-    stored = replace_table(Workspace(spark).warehouse, "daily_user_summaries", summaries)
-    return sketches.active_users_per_period(stored)
+    summaries = UserSummaries(Workspace(spark).warehouse)
+    summaries.refresh(_posts(spark, data_dir))
+    return summaries.active_users()
 
 
 def approx_length_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """What the plans return, stated a second time as plain DuckDB SQL over the dataset's tables.
 
 ``NAME.sql`` belongs to the plan of that name. The statements aim at being obviously right, not fast, and the
-tests hold each plan against its own. They may use the shared steps below like tables.
+tests hold each plan against its own. For a plan that estimates or learns, a file named for its content gives
+the exact figures that the plan is measured by. All may use the shared steps below like tables.
 """
 
 import re
@@ -27,7 +28,7 @@ SHARED_STEPS = (
 
 
 def statement(name: str) -> str:
-    """The complete statement for a plan."""
+    """The complete statement of that name."""
     return with_shared_steps(_text(name))
 
 

@@ -16,9 +16,13 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
-# Can only be chosen when a session starts. Noting the call site of every column expression takes PySpark
-# longer than building it, which adds up in iterative jobs.
-STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+# These can only be chosen when a session starts.
+STARTUP_SETTINGS = {
+    # Beyond 2,000 shuffle partitions Spark would report only average block sizes, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Noting the call site of a column expression takes PySpark longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:

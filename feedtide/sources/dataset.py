@@ -44,6 +44,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None, skip_missing: bool = False
+) -> DataFrame:
     """The Parquet files at or below ``path`` as a stream."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(path)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, ignoreMissingFiles=skip_missing)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)

@@ -1,16 +1,22 @@
 """Deliveries of labelled tweets: headerless ISO-8859-1 CSV with six fields and one record per line.
 
-Spark's CSV reader silently mends stray quotes, so each line is first held against the strict format.
+Spark's CSV parser silently mends stray quotes, so each line is first held against the strict format.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from feedtide.functions.columns import evaluated_once
 from feedtide.schemas import LABELLED_LINE, TEXT
 
 ENCODING = "ISO-8859-1"
 
+_CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "unconverted"}
+_WITH_LEFTOVER = StructType([*LABELLED_LINE, StructField("unconverted", TEXT)])
+# The parser loses some NUL characters, so they pass through it as a character that the encoding lacks.
+_NUL, _NUL_STAND_IN = "\0", "\u2400"
+
 _NUMBER_FIELD = r'"(?:[+-]?\d++)?"|(?:[+-]?\d++)?'
 _TEXT_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _WELL_FORMED = r"\A{}\z".format(
@@ -32,21 +38,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     numbers or empty) and ``out_of_range``. An empty field is null, and text is not trimmed.
     """
     line = F.decode("raw_line", ENCODING)
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_TEXT_FIELD}),"), 1)
-    split = lines.withColumn("_fields", evaluated_once(F.when(line.rlike(_WELL_FORMED), fields)))
-
-    values, out_of_range = {}, F.lit(False)
-    for position, field in enumerate(LABELLED_LINE):
-        text = _unquoted(F.get("_fields", position))
-        values[field.name] = text.try_cast(field.dataType)
-        if field.dataType != TEXT:
-            out_of_range |= text.isNotNull() & values[field.name].isNull()
+    record = F.from_csv(F.replace(line, F.lit(_NUL), F.lit(_NUL_STAND_IN)), _WITH_LEFTOVER.toDDL(), _CSV_OPTIONS)
     problem = (
         F.when(F.length("raw_line") == 0, "blank")
-        .when(F.col("_fields").isNull(), "malformed")
-        .when(out_of_range, "out_of_range")
+        .when(F.col("record").isNull(), "malformed")
+        .when(F.col("record.unconverted").isNotNull(), "out_of_range")
     )
-    return split.withColumns({**values, "problem": problem}).drop("_fields")
+    parsed = lines.withColumn("record", evaluated_once(F.when(line.rlike(_WELL_FORMED), record)))
+    return parsed.select(*lines.columns, *map(_value, LABELLED_LINE), problem.alias("problem"))
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
@@ -59,6 +58,8 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("problem") != "blank").drop(*LABELLED_LINE.names)
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def _value(field: StructField) -> Column:
+    value = F.col("record")[field.name]
+    if field.dataType == TEXT:
+        value = F.replace(value, F.lit(_NUL_STAND_IN), F.lit(_NUL))
+    return value.alias(field.name)

@@ -26,6 +26,11 @@ _PARTITION_BITS = 16
 
 
 class MessageLog(Protocol):
+    """What the jobs expect of a log."""
+
+    def create(self) -> None:
+        """Make the log readable even before anything has been published."""
+
     def stream(self, checkpoints: Folder) -> DataFrame:
         """The log as a stream, for the job that keeps its progress in ``checkpoints``."""
 
@@ -35,7 +40,7 @@ class MessageLog(Protocol):
 
 @dataclass(frozen=True)
 class FolderLog:
-    """A log of Parquet files whose ``message_id`` rises with arrival. Each load is published once.
+    """A log of Parquet files, in the order in which they were written. Each load is published once.
 
     Spark only notices that a file has expired while a batch is reading it. One that goes earlier is skipped
     even without ``skip_expired``.
@@ -46,28 +51,33 @@ class FolderLog:
     skip_expired: bool = False
     files_per_batch: int | None = None
 
+    def create(self) -> None:
+        self.folder.create()
+
     def read(self) -> DataFrame:
         """Everything the log holds now."""
         return ParquetTable(self.folder).read(schemas.LOG_ENTRY)
 
     def stream(self, checkpoints: Folder) -> DataFrame:
-        options = {"ignoreMissingFiles": self.skip_expired}
-        if self.files_per_batch:
-            options["maxFilesPerTrigger"] = self.files_per_batch
-        entries = stream_parquet(self.folder.spark, self.folder.path, schemas.LOG_ENTRY, **options)
+        spark, path = self.folder.spark, self.folder.path
+        entries = stream_parquet(spark, path, schemas.LOG_ENTRY, self.files_per_batch, self.skip_expired)
         attached_at = self._attached_at(checkpoints) if self.from_newest else None
-        return entries if attached_at is None else entries.where(F.col("message_id") > attached_at)
+        if attached_at is None:
+            return entries
+        return entries.where(F.unix_micros("_metadata.file_modification_time") > attached_at)
 
     def append(self, entries: DataFrame, load_id: str) -> bool:
         return ParquetTable(self.folder).append(entries.select(schemas.LOG_ENTRY.names), load_id)
 
     def _attached_at(self, checkpoints: Folder) -> int | None:
-        """The newest id at the job's first start, kept with its checkpoints."""
-        checkpoints.publish("attached_at", lambda path: self._newest_id().write.parquet(path))
-        return self.folder.spark.read.parquet((checkpoints / "attached_at").path).first()["message_id"]
+        """When the newest file at the job's first start was written. It is kept with the job's checkpoints."""
+        checkpoints.publish("attached_at", lambda path: self._newest_file_time().write.parquet(path))
+        return self.folder.spark.read.parquet((checkpoints / "attached_at").path).first()["micros"]
 
-    def _newest_id(self) -> DataFrame:
-        return self.read().agg(F.max("message_id").alias("message_id"))
+    def _newest_file_time(self) -> DataFrame:
+        """Only lists the files, as their content is not asked for."""
+        files = self.folder.spark.read.load(self.folder.path, "binaryFile", recursiveFileLookup=True)
+        return files.agg(F.max(F.unix_micros("modificationTime")).alias("micros"))
 
 
 @dataclass(frozen=True)
@@ -82,6 +92,9 @@ class KafkaLog:
     messages_per_batch: int | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def create(self) -> None:
+        """Nothing to do: topics are created on the broker."""
+
     def source_options(self) -> dict[str, str]:
         """What the Kafka source is told; the caller's own ``options`` win."""
         pace = {"maxOffsetsPerTrigger": str(self.messages_per_batch)} if self.messages_per_batch else {}

@@ -247,7 +247,7 @@ class DatabaseTable:
 
 
 class KeyedDatabaseTable(DatabaseTable):
-    """A database table with one row per key. Keys must not be null."""
+    """A database table with one row per key. Keys must not be null, and a large table wants an index on them."""
 
     def overwrite(self, rows: DataFrame) -> None:
         with self._staged(rows) as staging, self.database.transaction() as transaction:

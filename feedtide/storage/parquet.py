@@ -54,7 +54,7 @@ class KeyedParquetTable:
         if schema and not self.exists():
             return literal_rows(self.folder.spark, [], schema)
         base, *loads = self._live_versions()
-        stored = self.folder.spark.read.parquet(base.path)
+        stored = self.folder.spark.read.load(base.path, "parquet", schema)
         if not loads:
             return stored
         reader = self.folder.spark.read.schema(stored.withColumn(VERSION_COLUMN, F.lit("")).schema)

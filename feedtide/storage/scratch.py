@@ -23,10 +23,22 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Without this, Spark leaves a skewed join whole whenever the next step could reuse its partitioning.
 _SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+# For each checkpoint folder, the subfolder that this process has made in it.
+_own_folders: dict[str, TemporaryFolder] = {}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """A new folder under the session's checkpoint folder."""
-    return TemporaryFolder(Folder(spark, _checkpoint_root(spark)) / "feedtide", purpose)
+    root = _checkpoint_root(spark)
+    own = _own_folders.setdefault(root, TemporaryFolder(Folder(spark, root), "feedtide"))
+    return TemporaryFolder(Folder(spark, own.path), purpose)
+
+
+def clear_scratch() -> None:
+    """Remove what this process has put into scratch space. Results that still read it become unreadable."""
+    while _own_folders:
+        _, own = _own_folders.popitem()
+        own.remove()
 
 
 @dataclass(frozen=True)

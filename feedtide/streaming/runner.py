@@ -23,6 +23,8 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Tasks merge a user's messages into sessions before the shuffle, so a busy account fills no partition.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Sketches are small, so a task can hold thousands before it has to sort its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 # On a local disk Hadoop keeps checksums of its own, and Spark's usual checkpoint manager starts several

@@ -66,9 +66,15 @@ def test_tables_are_kept_current(run, warehouse):
     assert maintenance.PostArchive(warehouse).read().count() and maintenance.UserTotals(warehouse).read().count()
 
 
+def test_users_are_counted_from_stored_summaries(run, warehouse, capsys):
+    run("count-users --posts {posts} --warehouse {tables}")
+    assert warehouse.folder.names() == ["daily_user_summaries"]
+    assert "|month|" in capsys.readouterr().out
+
+
 def test_a_model_is_trained_tuned_refreshed_and_applied(run, tmp_path, warehouse, capsys):
     # The tweets are made up for the test.
-    lines = '0,1,Mon Jul 22 08:00:00 UTC 2024,,ann,bad day\n4,2,,,bo,good day\n' * 10
+    lines = "0,1,Mon Jul 22 08:00:00 UTC 2024,,ann,bad day\n4,2,,,bo,good day\n" * 10
     (tmp_path / "tweets.csv").write_text(lines)
     places = "--model {here}/model --warehouse {tables}"
     run(f"train --csv {{here}}/tweets.csv {places} --sentence good")
@@ -87,10 +93,14 @@ def test_a_named_query_is_written_where_asked(run, spark, tmp_path):
     assert_matches_sql(hosts, sql.statement("link_hosts"), dataset("sf0.001"))
 
 
-def test_tail_prints_messages_from_its_own_process(log):
+def test_tail_prints_messages_from_its_own_process_and_clears_only_its_own_scratch(log, tmp_path):
     deliver(log, body(username="newcomer", favourites=7), b"not json")
-    command = [sys.executable, "-m", "feedtide", "--conf", "spark.ui.enabled=false", "tail", "--log", log.folder.path]
+    foreign = tmp_path / "scratch" / "feedtide-of-another-run"
+    foreign.mkdir(parents=True)
+    settings = ["--conf", "spark.ui.enabled=false", "--conf", f"spark.checkpoint.dir={foreign.parent}"]
+    command = [sys.executable, "-m", "feedtide", *settings, "tail", "--log", log.folder.path]
     done = subprocess.run(
         command, cwd=Path(feedtide.__file__).parents[1], capture_output=True, text=True, check=True, timeout=120
     )
     assert "|newcomer|hi" in done.stdout
+    assert list(foreign.parent.glob("feedtide-*")) == [foreign]

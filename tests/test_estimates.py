@@ -21,9 +21,9 @@ from tests.support import NOON, assert_rows, at, duckdb_over, post, post_rows, r
 ALL_DATA = pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 
 
-def exact(data_dir: str, query: str) -> list[tuple]:
+def exact(data_dir: str, name: str) -> list[tuple]:
     with duckdb_over(data_dir) as connection:
-        return connection.sql(sql.with_shared_steps(query)).fetchall()
+        return connection.sql(sql.statement(name)).fetchall()
 
 
 def assert_estimates(found: list[tuple], expected: list[tuple]) -> None:
@@ -35,13 +35,8 @@ def assert_estimates(found: list[tuple], expected: list[tuple]) -> None:
 
 @ALL_DATA
 def test_active_users_per_period(spark, datasets, data):
-    query = """
-        SELECT grain, date_trunc(grain, created_at)::DATE, coalesce(lang, 'unknown'),
-               count(DISTINCT post_id), count(DISTINCT username)
-        FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM posts)
-        WHERE username IS NOT NULL AND created_at IS NOT NULL GROUP BY ALL
-    """
-    assert_estimates(rows_of(archive.approx_active_users(spark, datasets[data])), exact(datasets[data], query))
+    found = rows_of(archive.approx_active_users(spark, datasets[data]))
+    assert_estimates(found, exact(datasets[data], "exact_active_users"))
 
 
 def test_user_summaries_stay_small_and_count_a_returning_user_once(spark):
@@ -59,20 +54,13 @@ def test_user_summaries_stay_small_and_count_a_returning_user_once(spark):
 
 @ALL_DATA
 def test_hashtag_reach(spark, datasets, data):
-    query = """
-        SELECT date_trunc('hour', created_at), tag, count(*), count(DISTINCT username)
-        FROM (SELECT *, unnest(tags) AS tag FROM timed_messages) WHERE username IS NOT NULL GROUP BY ALL
-    """
-    assert_estimates(rows_of(live.stream_hashtag_reach(spark, datasets[data])), exact(datasets[data], query))
+    found = rows_of(live.stream_hashtag_reach(spark, datasets[data]))
+    assert_estimates(found, exact(datasets[data], "exact_hashtag_reach"))
 
 
 @ALL_DATA
 def test_length_percentiles(spark, datasets, data):
-    query = """
-        SELECT coalesce(lang, 'unknown'), list(length(content))
-        FROM (SELECT DISTINCT * FROM posts) WHERE content IS NOT NULL GROUP BY ALL
-    """
-    by_lang = dict(exact(datasets[data], query))
+    by_lang = dict(exact(datasets[data], "lengths_per_language"))
     found = rows_of(archive.approx_length_percentiles(spark, datasets[data]))
     assert len(found) == len(by_lang)
     for lang, posts, *estimates, longest in found:
@@ -93,7 +81,7 @@ def assert_frequent_terms(found: list[tuple], counts: Counter) -> None:
 
 @ALL_DATA
 def test_frequent_terms(spark, datasets, data):
-    counts = Counter(term for (term,) in exact(datasets[data], "SELECT unnest(words) FROM post_words"))
+    counts = Counter(dict(exact(datasets[data], "exact_term_counts")))
     assert_frequent_terms(rows_of(archive.approx_frequent_terms(spark, datasets[data])), counts)
 
 
@@ -106,12 +94,7 @@ def test_frequent_terms_among_far_more_terms_than_the_sketch_tracks(spark):
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 def test_segments_are_about_as_tight_as_the_best_of_ten_runs(spark, datasets, data):
-    query = """
-        SELECT username, count(*), ln(1 + count(*)), ln(1 + avg(coalesce(length(content), 0))),
-               avg(coalesce(len(hashtags) > 0, false)::INTEGER), count(in_reply_to_id) / count(*)
-        FROM (SELECT DISTINCT * FROM posts) WHERE username IS NOT NULL GROUP BY username
-    """
-    users = sorted(exact(datasets[data], query))
+    users = sorted(exact(datasets[data], "user_habits"))
     found = sorted(rows_of(archive.user_segments(spark, datasets[data])))
     assert [row[:2] for row in found] == [row[:2] for row in users]
 
@@ -146,14 +129,13 @@ def test_topics_separate_two_subjects_and_follow_their_shares(spark):
 @ALL_DATA
 def test_topic_shares_of_a_date_sum_to_one(spark, datasets, data):
     topics = archive.feed_topics(spark, datasets[data])
-    query = "SELECT created_at::DATE, count(*), 1e0 FROM post_words WHERE words <> [] GROUP BY 1"
-    expected = [row for row in exact(datasets[data], query) if row[0]]
+    dates = Counter(time.date() for _, time, _, words in exact(datasets[data], "post_words") if time and words)
+    expected = [(date, posts, 1.0) for date, posts in dates.items()]
     assert_rows(topics.groupBy("date").agg(F.sum("posts"), F.sum("share")), expected)
 
 
 def test_the_forecast_beats_the_mean_of_each_hour_of_the_day(spark, datasets):
-    query = "SELECT date_trunc('hour', window_start), sum(toots) FROM count_history GROUP BY ALL"
-    volume = Counter(dict(exact(datasets["sample"], query)))
+    volume = Counter(dict(exact(datasets["sample"], "hourly_volume")))
     first, hour = min(volume), timedelta(hours=1)
     hours = [first + step * hour for step in range((max(volume) - first) // hour + 1)]
     means = [np.mean([volume[start] for start in hours[:-168] if start.hour == of_day]) for of_day in range(24)]

@@ -1,6 +1,8 @@
 """Column expressions on hand-picked values. The broken texts are made up for the tests."""
 
+import json
 from datetime import datetime
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ def check(spark):
     def run(expression, cases: list[tuple], value_type: str = "string") -> None:
         values = literal_rows(spark, [(value,) for value, _ in cases], f"value {value_type}")
         results = values.select(expression(F.col("value"))).toArrow().column(0).to_pylist()
-        assert [(value, result) for (value, _), result in zip(cases, results, strict=True)] == cases
+        assert [(*case, result) for case, result in zip(cases, results, strict=True) if result != case[1]] == []
 
     return run
 
@@ -80,6 +82,28 @@ def test_only_one_complete_object_is_decoded(check):
     check(lambda value: json_objects.decode_object(value, schema), cases)
 
 
+def test_damaged_messages_are_accepted_exactly_when_a_strict_parser_accepts_them(check):
+    random = Random(0)
+    whole = '{"lang": "e\\u006e", "x": {"a": [1.5, null]}, "hashtags": ["a", true], "content": "\\"", "username": -7}'
+
+    def damaged() -> str:
+        characters = list(whole)
+        for _ in range(random.randint(1, 2)):
+            at = random.randrange(len(characters) + 1)
+            characters[at : at + random.randint(0, 3)] = random.choices('{}[],:"\\ 0e', k=random.randint(0, 2))
+        return "".join(characters)
+
+    def is_object(value: str) -> bool:
+        try:
+            return isinstance(json.loads(value), dict)
+        except ValueError:
+            return False
+
+    cases = [(value, is_object(value)) for value in (damaged() for _ in range(5000))]
+    check(lambda value: json_objects.decode_object(value, schemas.MESSAGE).isNotNull(), cases)
+    check(lambda value: json_objects.member_types(value).isNotNull(), cases)
+
+
 def test_a_value_of_the_wrong_type_affects_only_its_own_field(check):
     schema = schemas.record(a=schemas.TEXT, tags=schemas.TEXT_LIST)
     check(

@@ -77,6 +77,12 @@ def test_the_whole_feed_can_be_rerun_and_continued(send, log, any_warehouse, run
     assert_rows(any_warehouse.table(DAILY_STATS_TABLE).read(), [(NOON.date(), "en", 5)])
 
 
+def test_the_whole_feed_runs_before_any_event_has_arrived(spark, folder, log, warehouse, runner):
+    (folder / "events").create()
+    events = stream_parquet(spark, (folder / "events").path, schemas.STATUS_EVENT)
+    assert_rows(run_feed(events, log, warehouse, runner.checkpoints), [])
+
+
 def test_the_archiver_keeps_bad_bodies_and_resumes(log, warehouse, runner):
     deliver(log, body(), b"\xff\xfe", None)
     ingest.archive_messages(log, warehouse, runner)

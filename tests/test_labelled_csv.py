@@ -37,10 +37,10 @@ def test_whatever_a_csv_writer_writes_comes_back(spark, tmp_path, warehouse):
     random = Random(0)
 
     def field() -> str | None:
-        return "".join(random.choices('",\\ \t#aÿ', k=random.randint(0, 6))) or None
+        return "".join(random.choices('"",,\\ \t\r\0#aÿ', k=random.randint(0, 6))) or None
 
-    rows = [(4, number, field(), field(), field(), field()) for number in range(300)]
-    rows.append((0, 300, None, None, None, '"long", ' * 20_000))
+    rows = [(4, number, field(), field(), field(), field()) for number in range(5000)]
+    rows.append((0, 5000, None, None, None, '"long", ' * 20_000))
     buffer = io.StringIO()
     csv.writer(buffer).writerows(rows)
     (tmp_path / "tweets.csv").write_bytes(buffer.getvalue().encode("latin-1"))

@@ -34,6 +34,14 @@ def test_user_totals_equal_one_pass_however_the_loads_are_cut(spark, datasets, w
     assert_rows(totals.read(), rows_of(reports.describe_user_totals(reports.user_totals(lengths))))
 
 
+def test_user_summaries_are_replaced_by_date_and_combine_across_loads(spark, any_warehouse):
+    summaries = maintenance.UserSummaries(any_warehouse)
+    next_day = [post(2, created_at=at(days=1)), post(3, created_at=at(days=1), username="bo")]
+    for posts in ([post(1), next_day[0]], next_day):
+        summaries.refresh(post_rows(spark, posts))
+    assert rows_of(summaries.active_users().where("grain = 'week'"), "posts", "users") == [(3, 2)]
+
+
 def test_a_growing_log_can_be_merged_again_and_again(spark, datasets, warehouse):
     data_dir = datasets["awkward"]
     entries = read_table(spark, data_dir, "feed_messages")

@@ -12,6 +12,6 @@ SQL_FILES = {file.name.removesuffix(".sql") for file in resources.files(sql).ite
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("name", sorted(SQL_FILES - set(sql.SHARED_STEPS)))
+@pytest.mark.parametrize("name", sorted(SQL_FILES & set(PLANS)))
 def test_plan_matches_its_statement(spark, datasets, name, data):
     assert_matches_sql(PLANS[name](spark, datasets[data]), sql.statement(name), datasets[data])

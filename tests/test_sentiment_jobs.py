@@ -2,6 +2,7 @@
 
 import io
 import math
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -17,6 +18,7 @@ from feedtide.ml.evaluation import measures, threshold_curve
 from feedtide.ml.features import default_stop_words
 from feedtide.ml.selection import cross_validate
 from feedtide.ml.sentiment import ModelStore, Trainer
+from feedtide.plans import sentiment as plans
 from feedtide.sources.dataset import read_table
 from feedtide.sources.literals import literal_rows, numbered_sentences
 from tests.support import assert_rows, rows_of
@@ -64,6 +66,18 @@ def test_the_split_ignores_order_and_partitioning(spark):
     assert within_four_deviations(sum(side == "test" for _, side in split), 5000, 0.2)
 
 
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+def test_sample_and_split_of_a_dataset_favour_neither_label(spark, datasets, data):
+    cleaned = rows_of(plans.clean_tweets(spark, datasets[data]))
+    sample = rows_of(plans.sample_training_rows(spark, datasets[data]))
+    split = rows_of(plans.split_train_test(spark, datasets[data]))
+    assert Counter(sample) <= Counter(cleaned)
+    assert [row[:2] for row in split] == [row[:2] for row in cleaned]
+    for label, rows in Counter(row[1] for row in cleaned).items():
+        assert within_four_deviations(sum(row[1] == label for row in sample), rows, 0.0625)
+        assert within_four_deviations(sum(row[1:] == (label, "test") for row in split), rows, 0.2)
+
+
 @pytest.mark.parametrize("highest", [1.0, 0.5])
 def test_measures_agree_with_mllib(spark, highest):
     rows = [(int(number % 3 == 0), highest * (number % 11) / 10) for number in range(100)]

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from feedtide.jobs.minute_windows import COUNTS_TABLE, LENGTHS_TABLE, StreamJob, stored_counts, stored_lengths
 from feedtide.streaming.progress import ProgressLog
 from feedtide.streaming.runner import Flow, StreamRunner
-from tests.support import FailingWarehouse, assert_rows, at, body, deliver, rows_of
+from tests.support import FailingWarehouse, assert_rows, at, body, deliver, log_entries, rows_of
 
 
 def counts(warehouse) -> list[tuple]:
@@ -89,6 +89,20 @@ def test_jobs_with_their_own_checkpoints_can_share_a_table(log, warehouse, folde
     assert rows_of(stored_counts(warehouse), "lang", "count") == [("de", 1), ("en", 1)]
 
 
+def test_language_window_and_delay_can_be_chosen(log, warehouse, runner):
+    deliver(log, body(at(0)), body(at(4), lang="de"), body(at(4), lang=None), body(at(5), lang="fr"))
+    runner.run(StreamJob(log, warehouse, runner, lang=None, window="5 minutes", delay="0 seconds").counts_flow())
+    assert_rows(stored_counts(warehouse), [(at(0), at(5), lang, 1) for lang in ("en", "de", "unknown")])
+
+
+def test_a_message_from_the_future_can_be_kept_from_closing_windows(log, warehouse, runner):
+    job = StreamJob(log, warehouse, runner, max_lead_seconds=120)
+    for bodies in ([body(at(0)), body(at(days=365))], [body(at(0, 30)), body(at(2))]):
+        deliver(log, *bodies)
+        runner.run(job.counts_flow())
+    assert counts(warehouse) == [(at(0), 2)]
+
+
 def test_attaching_at_the_newest_position_skips_history_only_once(log, warehouse, runner):
     live = replace(log, from_newest=True)
     deliver(log, body(at(0)), body(at(30)))
@@ -98,6 +112,18 @@ def test_attaching_at_the_newest_position_skips_history_only_once(log, warehouse
     assert counts(warehouse) == [(at(1), 1)]
 
 
+@pytest.mark.parametrize("history", [0, 3])
+def test_messages_after_attaching_count_whatever_their_ids(spark, log, warehouse, runner, history):
+    live = replace(log, from_newest=True)
+    log.create()
+    if history:
+        log.append(log_entries(spark, [body()] * history, first_id=9000), "replay")
+    run_counts(live, warehouse, runner)
+    deliver(log, body(at(1)), body(at(5)))
+    run_counts(live, warehouse, runner)
+    assert counts(warehouse) == [(at(1), 1)]
+
+
 def test_the_job_carries_on_when_a_planned_batch_expires_during_a_stop(log, warehouse, runner):
     deliver(log, body(at(0)))
     with pytest.raises(StreamingQueryException, match="table is down"):

@@ -37,11 +37,13 @@ class Context:
         return stream_parquet(self.spark, path, schema, self.args.max_batch)
 
     def warehouse(self) -> Warehouse:
+        """The database or folder that ``--warehouse`` names."""
         if self.args.warehouse.startswith("jdbc:"):
             return database_at(self.spark, self.args.warehouse)
         return ParquetWarehouse(Folder(self.spark, self.args.warehouse))
 
     def log(self) -> MessageLog:
+        """The Kafka topic or folder that ``--log`` names."""
         args = self.args
         reading = (args.from_newest, args.skip_expired, args.max_batch)
         if args.log.startswith(_KAFKA_SCHEME):
@@ -50,13 +52,16 @@ class Context:
         return FolderLog(Folder(self.spark, args.log), *reading)
 
     def runner(self) -> StreamRunner:
+        """Runs streams from ``--checkpoints``, or afresh if the command has none."""
         path = self.args.checkpoints
         checkpoints = Folder(self.spark, path) if path else scratch_folder(self.spark, "checkpoints")
         return StreamRunner(checkpoints, self.args.every)
 
     def models(self) -> ModelStore:
+        """The store that ``--model`` names."""
         return ModelStore(Folder(self.spark, self.args.model))
 
     def trainer(self) -> Trainer:
+        """Fits models that ignore ``--stop-words``, or else Spark's English list."""
         path = self.args.stop_words
         return Trainer(stop_word_list(self.read(path, schemas.STOP_WORD)) if path else default_stop_words())

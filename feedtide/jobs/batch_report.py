@@ -17,6 +17,8 @@ DAILY_STATS_TABLE = "batch_daily_stats"
 
 @dataclass(frozen=True)
 class BatchReport:
+    """The five reports of one run. ``user_activity`` and ``daily_stats`` are the tables as stored."""
+
     overall: DataFrame
     user_activity: DataFrame
     daily_stats: DataFrame

@@ -31,6 +31,7 @@ class LiveView:
     keys: Sequence[str] = ()
 
     def flow(self, warehouse: Warehouse) -> Flow:
+        """What to run to keep the table current."""
         if self.keys:
             return Flow.upserting(self.rows, warehouse, self.table, self.keys)
         return Flow.appending(self.rows, warehouse, self.table)
@@ -50,6 +51,8 @@ class ReplyView:
     matcher: ReplyMatcher
 
     def flow(self, warehouse: Warehouse) -> Flow:
+        """What to run to keep the table current."""
+
         def append_matches(batch: DataFrame, load_id: str) -> bool:
             with self.matcher.new_matches(batch, load_id) as matches:
                 warehouse.table(self.table).append(matches, load_id)

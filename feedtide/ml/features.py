@@ -1,6 +1,7 @@
 """From ``text_clean`` to terms, a vocabulary and TF-IDF features."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -12,7 +13,7 @@ from feedtide.functions.columns import sum_or_zero, value_counts
 from feedtide.operators.posts import dated, distinct_posts, english_texts
 from feedtide.operators.ranking import top_overall
 from feedtide.sources.literals import literal_rows
-from feedtide.storage.scratch import save
+from feedtide.storage.scratch import cached, save
 
 VOCABULARY_SIZE = 10_000
 
@@ -101,21 +102,26 @@ class TfIdf:
     counter: CountVectorizerModel
     idf: IDFModel
 
-    @classmethod
-    def fit(cls, tokenized: DataFrame, size: int = VOCABULARY_SIZE) -> "TfIdf":
-        """Learn terms and weights in two passes over the rows, which are best cached."""
-        vocabulary = Vocabulary.learn(tokenized, size)
-        if not vocabulary.texts:
-            raise ValueError("there are no texts to train on")
-        counter = vocabulary.counter()
-        idf = IDF(inputCol="raw_features", outputCol="features").fit(counter.transform(tokenized))
-        return cls(vocabulary, counter, idf)
-
     def labelled_features(self, tokenized: DataFrame) -> DataFrame:
         """Each row's ``label`` and ``features``."""
         return self.idf.transform(self.counter.transform(tokenized)).select("label", "features")
 
 
+@contextmanager
+def training_features(tokenized: DataFrame, size: int = VOCABULARY_SIZE) -> Iterator[tuple[TfIdf, DataFrame]]:
+    """Learn terms and weights from some rows, and yield them with those rows' ``label`` and ``features``.
+
+    The term counts are cached for the length of the block, as each fit to them goes over them twice.
+    """
+    vocabulary = Vocabulary.learn(tokenized, size)
+    if not vocabulary.texts:
+        raise ValueError("there are no texts to train on")
+    counter = vocabulary.counter()
+    with cached(counter.transform(tokenized).select("label", "raw_features")) as counts:
+        idf = IDF(inputCol="raw_features", outputCol="features").fit(counts)
+        yield TfIdf(vocabulary, counter, idf), idf.transform(counts).select("label", "features")
+
+
 def tfidf(tokenized: DataFrame, vocabulary: Vocabulary, key: str) -> DataFrame:
     """Each text's known terms with their count ``tf`` and, unnormalised, their TF-IDF ``weight``.
 

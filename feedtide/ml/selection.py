@@ -7,7 +7,7 @@ from math import fsum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.ml.features import TfIdf
+from feedtide.ml.features import training_features
 from feedtide.ml.sentiment import Trainer
 from feedtide.session import side_by_side
 from feedtide.sources.literals import literal_rows
@@ -57,15 +57,13 @@ def cross_validate(
 
 
 def _trial(in_folds: DataFrame, fold: int, trainer: Trainer, strengths: Sequence[float]) -> _Trial:
-    training = in_folds.where(F.col("fold") != fold)
-    tfidf = TfIdf.fit(training, trainer.vocabulary_size)
-    with cached(tfidf.labelled_features(training)) as features:
+    with training_features(in_folds.where(F.col("fold") != fold), trainer.vocabulary_size) as (tfidf, features):
         regressions = [trainer.regression(features, tfidf.vocabulary.texts, strength) for strength in strengths]
 
-    judged = tfidf.labelled_features(in_folds.where(F.col("fold") == fold))
+    held_out = tfidf.labelled_features(in_folds.where(F.col("fold") == fold))
     verdicts = [f"correct_{index}" for index in range(len(strengths))]
     is_correct = (F.col("prediction") == F.col("label")).cast("int")
     for regression, verdict in zip(regressions, verdicts, strict=True):
-        judged = regression.transform(judged).select(*judged.columns, is_correct.alias(verdict))
-    tested, *accuracies = judged.agg(F.count("*"), *map(F.avg, verdicts)).first()
+        held_out = regression.transform(held_out).select(*held_out.columns, is_correct.alias(verdict))
+    tested, *accuracies = held_out.agg(F.count("*"), *map(F.avg, verdicts)).first()
     return _Trial(tested, dict(zip(strengths, accuracies, strict=True)))

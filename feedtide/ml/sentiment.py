@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.ml.features import VOCABULARY_SIZE, TfIdf, Vocabulary, tokenizer
+from feedtide.ml.features import VOCABULARY_SIZE, Vocabulary, tokenizer, training_features
 from feedtide.sources.literals import literal_rows
 from feedtide.storage.folders import Folder, Versions
 from feedtide.storage.scratch import cached
@@ -98,9 +98,9 @@ class Trainer:
 
     def fit_with_vocabulary(self, texts: DataFrame, strength: float = L2_STRENGTH) -> tuple[SentimentModel, Vocabulary]:
         """A model and the counts behind its terms. The texts are read, cleaned and split only once."""
-        with cached(self.tokenize(texts).select("label", "filtered_words")) as tokenized:
-            tfidf = TfIdf.fit(tokenized, self.vocabulary_size)
-            regression = self.regression(tfidf.labelled_features(tokenized), tfidf.vocabulary.texts, strength)
+        tokenized = self.tokenize(texts).select("label", "filtered_words")
+        with cached(tokenized), training_features(tokenized, self.vocabulary_size) as (tfidf, features):
+            regression = self.regression(features, tfidf.vocabulary.texts, strength)
         pipeline = PipelineModel([*self._tokenizer.stages, tfidf.counter, tfidf.idf, regression])
         return SentimentModel(pipeline), tfidf.vocabulary
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedtide.ml.features import VOCABULARY_SIZE, Vocabulary, post_terms
 from feedtide.operators.posts import dated
+from feedtide.sources.dataset import across_cores
 from feedtide.sources.literals import literal_rows
 from feedtide.storage.scratch import materialize
 
@@ -31,9 +32,8 @@ def daily_topics(
     known word have no topic and are left out.
     """
     spark = posts.sparkSession
-    tokenized = materialize(
-        post_terms(dated(posts), stop_words, "date").select("date", "filtered_words"), "post-terms"
-    )
+    terms = post_terms(dated(posts), stop_words, "date").select("date", "filtered_words")
+    tokenized = across_cores(materialize(terms, "post-terms"))
     vocabulary = Vocabulary.learn(tokenized.withColumn("label", F.lit(0)), vocabulary_size)
     if not vocabulary.size:
         return literal_rows(spark, [], _RESULT)
@@ -41,8 +41,6 @@ def daily_topics(
     counter = vocabulary.counter()
     counts = counter.transform(tokenized).select("date", "raw_features")
     documents = counts.where(F.size(F.unwrap_udt("raw_features")["indices"]) > 0)
-    if documents.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        documents = documents.repartition(spark.sparkContext.defaultParallelism)
     # The mini-batches of a large corpus add up to one pass over it; a small one is gone through repeatedly.
     batch_share = min(1.0, max(1 / _ITERATIONS, _MIN_POSTS_PER_ITERATION / vocabulary.texts))
     model = LDA(

@@ -31,7 +31,7 @@ def daily_volume(counts: DataFrame) -> DataFrame:
 def spikes(counts: DataFrame, min_toots: int = 10, factor: float = 3) -> DataFrame:
     """The hours in which a language had over ``factor`` times its mean of the 24 hours before.
 
-    Silent hours count as 0. The table's first 24 hours have no full baseline and are not judged.
+    Silent hours count as 0. The table's first 24 hours have no full baseline and are left out.
     """
     hour = period_number("window_start", HOUR)
     hourly = counts.groupBy("lang", hour.alias("hour")).agg(F.sum("toots").alias("toots"))

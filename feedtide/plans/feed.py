@@ -8,10 +8,11 @@ from feedtide.jobs import ingest
 from feedtide.jobs.end_to_end import run_feed
 from feedtide.jobs.minute_windows import StreamJob, stored_counts, stored_lengths
 from feedtide.operators import log_audits, status_reports
-from feedtide.operators.messages import decode_fields
+from feedtide.operators.messages import ENGLISH, decode_fields, readable_messages
 from feedtide.plans.workspace import Workspace, dataset_log
 from feedtide.sources.dataset import read_table, stream_table
 from feedtide.streaming.runner import Flow
+from feedtide.streaming.windows import lengths_per_user
 
 
 def publish_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +65,11 @@ def stream_minute_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_lengths(job.warehouse)
 
 
+def rebuild_minute_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The length table worked out again from the whole log as a batch, with late messages and open minutes."""
+    return lengths_per_user(readable_messages(read_table(spark, data_dir, "feed_messages"), lang=ENGLISH))
+
+
 def feed_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the status events through publisher, stream job and batch job to figures per date."""
     space = Workspace(spark)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.jobs import live_views
-from feedtide.jobs.live_views import LiveView
+from feedtide.jobs.live_views import LiveView, ReplyView
 from feedtide.plans.training import saved_model
 from feedtide.plans.workspace import Workspace
 from feedtide.sources.dataset import read_table, stream_table
@@ -53,10 +53,8 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quick_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replies written within an hour of the post they answer."""
-    space = Workspace(spark)
-    view = live_views.quick_replies(stream_table(spark, data_dir, "posts"), space.runner.checkpoints)
-    space.runner.run(view.flow(space.warehouse))
-    return view.read(space.warehouse)
+    posts, space = stream_table(spark, data_dir, "posts"), Workspace(spark)
+    return _run_in(space, live_views.quick_replies(posts, space.runner.checkpoints))
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +62,9 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _caught_up(view: LiveView) -> DataFrame:
-    space = Workspace(view.rows.sparkSession)
+    return _run_in(Workspace(view.rows.sparkSession), view)
+
+
+def _run_in(space: Workspace, view: LiveView | ReplyView) -> DataFrame:
     space.runner.run(view.flow(space.warehouse))
     return view.read(space.warehouse)

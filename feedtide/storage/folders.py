@@ -86,6 +86,8 @@ class TemporaryFolder(Folder):
 
 @dataclass(frozen=True, order=True)
 class Version:
+    """One complete subfolder of :class:`Versions`."""
+
     number: int
     label: str
     path: str

@@ -28,8 +28,9 @@ _SEEN_POST = "post_id long, parent_id long, username string, micros long, day lo
 class ReplyMatcher:
     """Finds the replies written at most ``within_seconds`` after their parent.
 
-    ``seen`` has one subfolder per day of writing, so a batch reads only the days around its own posts. It
-    belongs to one stream and must be kept as long as that stream's checkpoint.
+    ``seen`` has one subfolder per day of writing, so a batch reads only the days around its own posts. As
+    it reads those days whole, batches should be minutes apart rather than seconds. The folder belongs to one
+    stream and must be kept as long as that stream's checkpoint.
     """
 
     seen: Folder
@@ -57,7 +58,7 @@ class ReplyMatcher:
         wanted = {f"day={day + shift}" for day in days for shift in range(-reach, reach + 1)}
         paths = [(self.seen / name).path for name in self.seen.names() if name in wanted]
         if not paths:
-            return literal_rows(self.seen.spark, [], _SEEN_POST).limit(0)
+            return literal_rows(self.seen.spark, [], _SEEN_POST)
         reader = self.seen.spark.read.schema(f"{_SEEN_POST}, load string").option("basePath", self.seen.path)
         return reader.parquet(*paths).where(F.col("load") != load_id).drop("load")
 

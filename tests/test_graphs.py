@@ -14,6 +14,7 @@ from feedtide.operators.tag_pairs import frequent_pairs
 from feedtide.plans import sql
 from feedtide.sources.dataset import read_table
 from feedtide.sources.literals import literal_rows
+from feedtide.storage.scratch import save
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, duckdb_over, post, post_rows, rows_of
 
@@ -43,6 +44,22 @@ def test_pagerank_settles_on_a_graph_that_oscillates(spark, links_per_shard):
     assert {name: score for name, _, score in scores} == pytest.approx(brute_force.exact_pagerank(edges), rel=0.01)
 
 
+def test_pagerank_rebuilds_links_that_executors_lose_between_passes(spark, monkeypatch):
+    context, lost = spark.sparkContext._jsc, []
+
+    def save_after_a_loss(*arguments, **figures):
+        for cached_id in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(cached_id, True)
+            lost.append(cached_id)
+        return save(*arguments, **figures)
+
+    monkeypatch.setattr("feedtide.graphs.pagerank.save", save_after_a_loss)
+    edges = [("a", "c", 3), *((source, target, 1) for source, target in pairwise("abcdef"))]
+    scores = rows_of(pagerank(literal_rows(spark, edges, "source string, target string, weight long")))
+    assert lost
+    assert {name: score for name, _, score in scores} == pytest.approx(brute_force.exact_pagerank(edges), rel=0.01)
+
+
 def test_a_long_chain_of_mutual_mentions_is_one_circle(spark):
     names = [f"user{number:03}" for number in range(200)]
     mentions = [*pairwise(names), *pairwise(reversed(names)), ("x", "Y"), ("Y", "x"), ("x", names[5]), ("x", "x")]

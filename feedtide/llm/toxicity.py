@@ -24,7 +24,7 @@ from feedtide.llm.frames import map_texts, or_empty, with_fields
 
 TOXIC_FROM = 0.5
 WINDOW_WORDS = 16
-STEM_BYTES = 6
+STEM_BYTES = 5
 DICTIONARY_BYTES = 1 << 16
 CALIBRATION_FOLDS = 5
 # A word or stem is typical of toxic texts if it is so many times commoner there, with at least this G statistic.
@@ -139,11 +139,12 @@ def _fitted(toxic_texts: Iterable[bytes], ordinary_texts: Iterable[bytes], toxic
     if not toxic or not ordinary:
         odds = toxic_share / (1 - toxic_share)
         return ToxicityModel(Dictionaries(b"", b""), _THRESHOLDS[0], tuple(math.log(odds) * _evidence(0, 0)))
+    (toxic_words, toxic_folds), (ordinary_words, ordinary_folds) = _vocabularies(toxic), _vocabularies(ordinary)
 
     # Each example is measured with dictionaries that have not seen it.
     savings, is_toxic = [], []
     for fold in range(CALIBRATION_FOLDS):
-        compare = _trained(_outside(toxic, fold), _outside(ordinary, fold)).comparer()
+        compare = _trained(toxic_words[toxic_folds != fold], ordinary_words[ordinary_folds != fold]).comparer()
         for label, examples in ((True, toxic[fold::CALIBRATION_FOLDS]), (False, ordinary[fold::CALIBRATION_FOLDS])):
             savings += map(compare, examples)
             is_toxic += [label] * len(examples)
@@ -155,7 +156,7 @@ def _fitted(toxic_texts: Iterable[bytes], ordinary_texts: Iterable[bytes], toxic
         return loss, threshold, tuple(weights)
 
     _, threshold, weights = min(map(calibrated, _THRESHOLDS))
-    return ToxicityModel(_trained(toxic, ordinary), threshold, weights)
+    return ToxicityModel(_trained(toxic_words, ordinary_words), threshold, weights)
 
 
 def _without_copies(examples: Iterable[np.ndarray]) -> list[np.ndarray]:
@@ -170,34 +171,32 @@ def _without_copies(examples: Iterable[np.ndarray]) -> list[np.ndarray]:
     return kept
 
 
-def _outside(examples: Sequence[np.ndarray], fold: int) -> list[np.ndarray]:
-    return [codes for index, codes in enumerate(examples) if index % CALIBRATION_FOLDS != fold]
+def _vocabularies(examples: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of each example's distinct words, one example after another, and the fold of each row."""
+    distinct = [codes[np.unique(codes[:, _WORD], return_index=True)[1]] for codes in examples]
+    return np.concatenate(distinct), np.repeat(np.arange(len(distinct)) % CALIBRATION_FOLDS, list(map(len, distinct)))
 
 
-def _trained(toxic: Sequence[np.ndarray], ordinary: Sequence[np.ndarray]) -> Dictionaries:
-    if not toxic or not ordinary:
-        return Dictionaries(b"", b"")
-    stems, words = _typical(toxic, ordinary, _STEM), _typical(toxic, ordinary, _WORD)
+def _trained(toxic: np.ndarray, ordinary: np.ndarray) -> Dictionaries:
+    stems, words = (_typical(toxic[:, part], ordinary[:, part]) for part in (_STEM, _WORD))
 
     def is_typical(codes: np.ndarray) -> np.ndarray:
         return _among(codes[:, _STEM], stems) | _among(codes[:, _WORD], words)
 
-    toxic_text, ordinary_text = np.concatenate(toxic), np.concatenate(ordinary)
-    typical = toxic_text[is_typical(toxic_text)]
-    alike = ordinary_text[_among(ordinary_text[:, _STEM], typical[:, _STEM])]
+    typical = toxic[is_typical(toxic)]
+    alike = ordinary[_among(ordinary[:, _STEM], typical[:, _STEM])]
     return Dictionaries(_dictionary(typical), _dictionary(alike[~is_typical(alike)]))
 
 
-def _typical(toxic: Sequence[np.ndarray], ordinary: Sequence[np.ndarray], part: int) -> np.ndarray:
-    def once_per_text(examples: Sequence[np.ndarray]) -> np.ndarray:
-        return np.sort(np.concatenate([pd.unique(codes[:, part]) for codes in examples]))
+def _typical(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+    """The terms that are far, and significantly, commoner among the toxic ones."""
 
-    def likelihood(hits: np.ndarray, texts: int) -> np.ndarray:
-        return sum(count * np.log(np.maximum(count, 1) / texts) for count in (hits, texts - hits))
+    def likelihood(hits: np.ndarray, total: int) -> np.ndarray:
+        return sum(count * np.log(np.maximum(count, 1) / max(total, 1)) for count in (hits, total - hits))
 
-    terms, hits = np.unique(once_per_text(toxic), return_counts=True)
-    others = once_per_text(ordinary)
-    other_hits = others.searchsorted(terms, "right") - others.searchsorted(terms, "left")
+    terms, hits = np.unique(toxic, return_counts=True)
+    ordinary = np.sort(ordinary)
+    other_hits = ordinary.searchsorted(terms, "right") - ordinary.searchsorted(terms, "left")
     apart = likelihood(hits, len(toxic)) + likelihood(other_hits, len(ordinary))
     evidence = 2 * (apart - likelihood(hits + other_hits, len(toxic) + len(ordinary)))
     return terms[(hits * len(ordinary) >= TYPICAL_RATIO * other_hits * len(toxic)) & (evidence >= TYPICAL_EVIDENCE)]

@@ -23,13 +23,15 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 TAG_BONUS, NAME_BONUS = 3.0, 1.5
 # The share of the best score that a sibling needs, if it is marked up like the best container and if it is not.
 TWIN_SHARE, SIBLING_SHARE = 0.1, 0.75
-MAX_LINK_DENSITY = 0.5
+# A container with more of its text in links, and fewer other characters, is a menu.
+MAX_LINK_DENSITY, MENU_CHARS = 0.5, 200
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | frozenset(
     "address blockquote caption dd dl dt figcaption figure header hgroup li ol p pre summary ul".split()
 )
 _CONTAINERS = frozenset("article body center details div main section table tbody td tfoot th thead tr".split())
+_MENU_TAGS = frozenset("center div ol section table td ul".split())
 _CLUTTER_BLOCKS = frozenset("aside dialog fieldset footer form menu nav".split())
 _CLUTTER_TAGS = _CLUTTER_BLOCKS | frozenset("audio button canvas label object select svg template video".split())
 _BLOCKS = _PARAGRAPHS | _CONTAINERS | _CLUTTER_BLOCKS
@@ -78,18 +80,17 @@ def with_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(markup: str) -> str:
     """The article of one page."""
-    page = _Page(markup)
-    blocks = [block for block in page.blocks if not block.clutter]
-    _score(page.elements, blocks)
-    best = max(page.elements, key=_Element.score)
+    elements = _Page(markup).elements
+    _measure(elements)
+    _score(elements)
+    best = max(elements, key=_Element.score)
     if not best.score():
         return ""
-    kept = _with_siblings(_widened(best), page.elements)
-    for element in page.elements:
-        is_link_list = element.tag in _CONTAINERS | {"ul", "ol"} and element.link_density() > MAX_LINK_DENSITY
-        if element.parent in kept and not is_link_list:
+    kept = _with_siblings(_widened(best), elements)
+    for element in elements:
+        if element.parent in kept:
             kept.add(element)
-    return "\n\n".join(block.text for block in blocks if block in kept)
+    return "\n\n".join(element.text for element in elements if element.text and element in kept and not element.clutter)
 
 
 @dataclass(eq=False)
@@ -120,15 +121,16 @@ class _Element:
 
 
 class _Page:
-    """The elements of a page and its blocks of text, both in page order, with clutter marked."""
+    """The elements of a page in page order, blocks of text included, with clutter marked."""
 
     def __init__(self, markup: str):
         self.current = _Element("body", None)
-        self.elements, self.blocks = [self.current], []
+        self.elements = [self.current]
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.link_chars, self.in_link, self.after_break = 0, False, False
-        self.muted_tag, self.muted_depth = "", 0
+        # Inline clutter, such as a button: its tag, how many of these are open, and the element it is in.
+        self.muted_tag, self.muted_depth, self.muted_in = "", 0, self.current
         at = 0
         while tag := _MARKUP.search(markup, at):
             self._add_text(markup[at : tag.start()])
@@ -141,7 +143,7 @@ class _Page:
                 self._start(name, tag[3])
         self._add_text(markup[at:])
         self._end_block()
-        _spread_clutter(self.elements)
+        _mark_clutter(self.elements)
 
     def _add_text(self, text: str) -> None:
         if text and not self.muted_depth:
@@ -155,7 +157,6 @@ class _Page:
             text = " ".join(words)
             block = _Element("", self.current, text=text, chars=len(text) - len(words) + 1, link_chars=self.link_chars)
             self.elements.append(block)
-            self.blocks.append(block)
         self.pieces, self.link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -202,8 +203,8 @@ def _names_and_hiding(attributes: str) -> tuple[frozenset[str], bool]:
     return frozenset(map(str.lower, _NAME_WORD.findall(names))), hidden
 
 
-def _spread_clutter(elements: list[_Element]) -> None:
-    """All that is inside clutter is clutter, but a wrapper around the main content is not, whatever it is called.
+def _mark_clutter(elements: list[_Element]) -> None:
+    """A wrapper around the main content is no clutter, whatever it is called.
 
     Of a header only the headings count, and those only within an article.
     """
@@ -219,23 +220,30 @@ def _spread_clutter(elements: list[_Element]) -> None:
         if parent in in_header or (element.tag == "header" or "header" in element.names) and element not in wrappers:
             in_header.add(element)
             element.clutter |= not element.tag and not (parent.tag in _HEADINGS and parent.in_article)
-        element.clutter |= parent.clutter
 
 
-def _score(elements: list[_Element], blocks: list[_Element]) -> None:
-    containers: dict[_Element, list[_Element]] = {elements[0]: []}
-    for element in elements[1:]:
-        outer = containers[element.parent]
-        is_inner = element.parent.tag not in _PARAGRAPHS
-        containers[element] = [element.parent, *outer][: len(ANCESTOR_SHARES)] if is_inner else outer
+def _measure(elements: list[_Element]) -> None:
+    """Add up characters from the inside out, leaving out clutter and the menus that are found on the way."""
     for element in reversed(elements[1:]):
+        if element.tag in _MENU_TAGS and element.link_density() > MAX_LINK_DENSITY:
+            element.clutter |= element.chars - element.link_chars < MENU_CHARS
         if not element.clutter:
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
-    for block in blocks:
-        points = min(block.chars / 25, 1) + min(block.chars / 100, 3) + sum(map(block.text.count, ",，、"))
-        for container, share in zip(containers[block], ANCESTOR_SHARES):
-            container.points += share * points
+
+
+def _score(elements: list[_Element]) -> None:
+    """Pass the points of each block up to its containers. All that lies within clutter is clutter and earns none."""
+    containers: dict[_Element, list[_Element]] = {elements[0]: []}
+    for element in elements[1:]:
+        parent = element.parent
+        nearest = [] if parent.tag in _PARAGRAPHS else [parent]
+        containers[element] = (nearest + containers[parent])[: len(ANCESTOR_SHARES)]
+        element.clutter |= parent.clutter
+        if element.text and not element.clutter:
+            points = min(element.chars / 25, 1) + min(element.chars / 100, 3) + sum(map(element.text.count, ",，、"))
+            for container, share in zip(containers[element], ANCESTOR_SHARES):
+                container.points += share * points * (1 - element.link_density())
 
 
 def _widened(best: _Element) -> _Element:

@@ -19,6 +19,47 @@ TOXICITY_FOLDS = 5
 LANGUAGE_MODEL_FOLDS = 10
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# What :func:`quality_verdicts` returns, stated a second time for DuckDB.
+QUALITY_VERDICTS_SQL = f"""
+WITH parts AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '{quality.WORD}') AS words,
+           [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '{quality.WORD}')] AS lines
+    FROM documents
+), windows AS (
+    SELECT doc_id, unnest(range(len(words))) AS start,
+           [unnest(words), unnest(words[2:]), unnest(words[3:]), unnest(words[4:]), unnest(words[5:])] AS five
+    FROM parts
+), repeated_windows AS (
+    SELECT doc_id, start FROM windows WHERE five[5] IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1
+), repeats AS (
+    SELECT doc_id, count(DISTINCT start + step) AS covered FROM repeated_windows, range(5) AS steps(step) GROUP BY ALL
+), figures AS (
+    SELECT *, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
+           len(regexp_extract_all(whole, '{quality.SYMBOL}')) AS n_symbols,
+           len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(covered, 0) AS n_repeat_words,
+           len([word FOR word IN words IF lower(word) IN {tuple(sorted(quality.STOP_WORDS))}]) AS n_stop_words,
+           len([line FOR line IN lines IF regexp_matches(line, '{quality.BULLET_LINE}')]) AS n_bullet_lines,
+           len([line FOR line IN lines IF regexp_matches(line, '{quality.ELLIPSIS_LINE}')]) AS n_ellipsis_lines
+    FROM parts LEFT JOIN repeats USING (doc_id)
+), judged AS (
+    SELECT *, concat_ws(',',
+        if(n_words < 10, 'too_short', NULL),
+        if(n_words >= 30 AND word_chars NOT BETWEEN 2.5 * n_words AND 12 * n_words, 'word_length', NULL),
+        if(n_symbols > 0.15 * n_words, 'symbols', NULL),
+        if(len(regexp_extract_all(whole, '{quality.NON_LETTER}')) > 0.5 * word_chars, 'non_letters', NULL),
+        if(len(regexp_extract_all(whole, '{quality.CAPITAL}')) > 0.35 * word_chars, 'shouting', NULL),
+        if(n_words >= 50 AND n_stop_words < 0.04 * n_words, 'few_stop_words', NULL),
+        if(n_dup_lines > 0.5 * len(lines), 'duplicate_lines', NULL),
+        if(n_bullet_lines > 0.9 * len(lines), 'bullet_lines', NULL),
+        if(n_words >= 50 AND n_ellipsis_lines > 0.5 * len(lines), 'ellipsis_lines', NULL),
+        if(n_repeat_words > 0.2 * n_words, 'repeated_words', NULL)) AS broken_rules
+    FROM figures
+)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+       n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed, broken_rules = '' AS kept, broken_rules
+FROM judged
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))

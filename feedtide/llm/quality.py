@@ -18,7 +18,7 @@ SYMBOL = r"[#*$%&|<>]"
 CAPITAL = r"\p{Lu}"
 NON_LETTER = r"[^\p{L}\p{M}\x20\x09-\x0D]"
 BULLET_LINE = r"^[\x20\x09]*[•‣◦▪*-]"
-ELLIPSIS_LINE = r"(\.\.\.|…)[\x20\x09\x0D]*$"
+ELLIPSIS_LINE = r"(\.\.\.|…)[\x20\x09\x0D]*\z"
 REPEAT_WINDOW = 5
 
 # The commonest function words of English, German, French and Spanish.
@@ -98,40 +98,41 @@ def _verdict(rules: Sequence[Rule], stop_words: Collection[str]) -> Column:
 
 def _figures(text: Column, stop_words: Collection[str]) -> Column:
     def counted(parts: Column) -> Column:
-        words, lines = parts["words"], parts["lines"]
+        words, lines, unusual = parts["words"], parts["lines"], parts["unusual"]
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_capitals": F.regexp_count(text, F.lit(CAPITAL)),
-            "n_non_letters": F.regexp_count(text, F.lit(NON_LETTER)),
+            "n_symbols": F.regexp_count(unusual, F.lit(SYMBOL)),
+            "n_capitals": F.regexp_count(unusual, F.lit(CAPITAL)),
+            "n_non_letters": F.regexp_count(unusual, F.lit(NON_LETTER)),
             "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(sorted(stop_words)))),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(BULLET_LINE))),
-            "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.rlike(ELLIPSIS_LINE))),
+            "n_ellipsis_lines": F.size(F.filter(lines, _ends_in_ellipsis)),
             "n_repeat_words": _repeated_words(words),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return with_value(F.struct(words.alias("words"), lines.alias("lines")), counted)
+    # One pass takes out the bulk of a text, which none of the three character counts looks for.
+    unusual = F.regexp_replace(text, "[a-z ]+", "")
+    return with_value(F.struct(words.alias("words"), lines.alias("lines"), unusual.alias("unusual")), counted)
+
+
+def _ends_in_ellipsis(line: Column) -> Column:
+    return (line.contains("...") | line.contains("…")) & line.rlike(ELLIPSIS_LINE)
 
 
 def _repeated_words(words: Column) -> Column:
     """Sorting the windows brings equal ones together. Most texts are spared that, since all their hashes differ."""
     n_windows = F.size(words) - REPEAT_WINDOW + 1
-    starts = F.sequence(F.lit(0), n_windows - 1)
-
-    def window(items: Column, start: Column) -> list[Column]:
-        return [items[start + offset] for offset in range(REPEAT_WINDOW)]
-
-    def distinct_hashes(hashes: Column) -> Column:
-        return F.size(F.array_distinct(F.transform(starts, lambda start: F.xxhash64(*window(hashes, start)))))
+    starts = F.sequence(F.lit(1), n_windows)
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW)))
 
     def placed(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *window(words, start)).alias("words"), start.alias("start"))
+        return F.struct(F.array_join(F.slice(words, start, REPEAT_WINDOW), " ").alias("words"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -145,6 +146,6 @@ def _repeated_words(words: Column) -> Column:
 
     return (
         F.when(n_windows < 2, 0)
-        .when(with_value(F.transform(words, lambda word: F.xxhash64(word)), distinct_hashes) == n_windows, 0)
+        .when(F.size(F.array_distinct(hashes)) == n_windows, 0)
         .otherwise(with_value(with_value(F.sort_array(F.transform(starts, placed)), repeated_starts), covered))
     )

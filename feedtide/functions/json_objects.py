@@ -1,17 +1,18 @@
 """Strict decoding of JSON objects from untrusted text.
 
 ``from_json`` is lenient: it ignores whatever follows the first value, and it cannot tell ``{}`` from
-broken text. Here the text is parsed as the first of exactly two items of a list, so only one complete
-object passes.
+broken text. Here the text is parsed as the first of exactly two items of a list. The list's key and its
+second item are a secret, so the text cannot end or replace the list, and only one complete object passes.
 """
 
 import operator
 import re
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from feedtide.functions.columns import as_column, with_value
 from feedtide.schemas import TEXT, record
@@ -21,6 +22,7 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
+_SEAL = f"seal{secrets.token_hex(12)}"
 _LANGUAGE_CODE = re.compile(r"[A-Za-z]{2,3}(-[A-Za-z]+)*")
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "s"
@@ -44,11 +46,15 @@ def decode_object(text: Column, schema: StructType) -> Column:
     A text field that holds another JSON type gives its compact JSON text. Any other field of the wrong
     type is null and leaves its neighbours alone. Of a repeated key the last value counts.
     """
-    loose = record(**{field.name: TEXT if field.dataType == TEXT else VariantType() for field in schema})
-    if loose == schema:
+    as_texts = _all_texts(schema)
+    if as_texts == schema:
         return _single_value(text, schema)
-    # A field of the wrong type fails the fast parse; only such texts are read again, with variants.
-    return F.coalesce(_single_value(text, schema), _single_value(text, loose).try_cast(schema))
+
+    def field_by_field(texts: Column) -> Column:
+        return F.when(texts.isNotNull(), _converted(text, _with_marked_strings(text), schema))
+
+    # A field of the wrong type fails the fast parse; only such texts are read again.
+    return F.coalesce(_single_value(text, schema), with_value(_single_value(text, as_texts), field_by_field))
 
 
 def may_hold_string(body: Column | str, value: str) -> Column:
@@ -72,23 +78,55 @@ def encode_object(*fields: Column | str) -> Column:
 def member_types(text: Column) -> Column:
     """``(field, json_type)`` for each top-level key; null unless the text is one complete JSON object.
 
-    Read as text, ``7`` and ``"7"`` look the same, so every string literal is given a first letter that
-    no other JSON value starts with. Of a repeated key the last value counts.
+    Of a repeated key the last value counts.
     """
-    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1')
-    return with_value(_single_value(marked, MapType(TEXT, TEXT)), _describe_members)
+    return with_value(_single_value(_with_marked_strings(text), MapType(TEXT, TEXT)), _describe_members)
+
+
+def _with_marked_strings(text: Column) -> Column:
+    """Read as text, ``7`` and ``"7"`` look the same, so give each string a first letter that no other value has."""
+    return F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1')
 
 
-def _single_value(text: Column, data_type: DataType) -> Column:
+def _single_value(text: Column, data_type: StructType | MapType) -> Column:
+    is_struct = isinstance(data_type, StructType)
+    item = StructType([*data_type, *record(**{_SEAL: TEXT})]) if is_struct else data_type
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(",null]}")),
-        record(items=ArrayType(data_type), broken=TEXT),
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}')),
+        record(**{_SEAL: ArrayType(item)}, broken=TEXT),
         _STANDARD_JSON,
     )
-    return with_value(
-        envelope,
-        lambda parsed: F.when(parsed["broken"].isNull() & (F.size(parsed["items"]) == 2), parsed["items"][0]),
-    )
+
+    def first_if_sealed(parsed: Column) -> Column:
+        items = parsed[_SEAL]
+        is_sealed = parsed["broken"].isNull() & F.get(items, 1)[_SEAL].isNotNull()
+        return F.when(is_sealed, items[0].dropFields(_SEAL) if is_struct else items[0])
+
+    return with_value(envelope, first_if_sealed)
+
+
+def _converted(value: Column, marked: Column, data_type: DataType) -> Column:
+    """A valid JSON value, given as text both plain and with marked strings, as ``data_type``; else null."""
+    if data_type == TEXT:
+        return value
+    if isinstance(data_type, ArrayType):
+        items = [F.from_json(text, ArrayType(TEXT)) for text in (value, marked)]
+        each = F.zip_with(*items, lambda item, marked_item: _converted(item, marked_item, data_type.elementType))
+        return F.when(marked.startswith("["), each)
+
+    def fields(both: Column) -> Column:
+        def field(name: str) -> Column:
+            return _converted(both["plain"][name], both["marked"][_STRING_MARK + name], data_type[name].dataType)
+
+        return F.struct(*(field(name).alias(name) for name in data_type.names))
+
+    plain_fields = F.from_json(value, _all_texts(data_type)).alias("plain")
+    marked_fields = F.from_json(marked, _all_texts(data_type, _STRING_MARK)).alias("marked")
+    return F.when(marked.rlike(r"\A\s*\{"), with_value(F.struct(plain_fields, marked_fields), fields))
+
+
+def _all_texts(schema: StructType, prefix: str = "") -> StructType:
+    return record(**{prefix + name: TEXT for name in schema.names})
 
 
 def _describe_members(members: Column) -> Column:

@@ -6,8 +6,9 @@ through the session's zone, which moves them around daylight-saving changes; the
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import CalendarIntervalType
 
-from feedtide.functions.columns import as_column
+from feedtide.functions.columns import as_column, with_value
 
 # Lengths of time in microseconds.
 SECOND = 1_000_000
@@ -33,6 +34,11 @@ def from_epoch_micros(micros: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", micros, _epoch())
 
 
+def duration_micros(duration: str) -> Column:
+    """The microseconds of a length of time such as ``"5 minutes"``."""
+    return epoch_micros(_epoch() + F.lit(duration).cast(CalendarIntervalType()))
+
+
 def period_number(utc: Column | str, length: int) -> Column:
     """Which period of ``length`` microseconds since 1970 a time falls in."""
     micros = epoch_micros(utc)
@@ -72,6 +78,14 @@ def parse_time(text: Column | str) -> Column:
     return to_utc(with_offset.try_cast("timestamp"))
 
 
+def parse_iso_time(text: Column | str) -> Column:
+    """Like :func:`parse_time`, but after a ``T`` the seconds may be missing and an offset be ``+01`` or ``+0100``."""
+    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?![:\d])", "$1:00")
+    with_minutes = F.regexp_replace(with_seconds, r"(T[\d:.]+[+-]\d\d)\z", "$1:00")
+    with_colon = F.regexp_replace(with_minutes, r"(T[\d:.]+[+-]\d\d)(\d\d)\z", "$1:$2")
+    return F.coalesce(parse_time(text), with_value(with_colon, parse_time))
+
+
 def format_time(utc: Column | str) -> Column:
     """Write ``YYYY-MM-DD HH:MM:SS.ffffff+00:00``, leaving out a fraction of zero."""
     text = as_column(utc).cast("string")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedtide import schemas
 from feedtide.functions.columns import UNKNOWN, evaluated_once
 from feedtide.functions.json_objects import decode_object
-from feedtide.functions.times import parse_time
+from feedtide.functions.times import parse_iso_time
 from feedtide.operators.messages import BAD_TIME, NOT_JSON
 
 NEW_POST, EDIT, DELETE = "update", "status.update", "delete"
@@ -59,7 +59,7 @@ def _checked(events: DataFrame, problem: Column) -> DataFrame:
 
 def _flatten(events: DataFrame) -> DataFrame:
     """A language is ``unknown`` only if its key is absent; a null that was sent stays null."""
-    language = F.col("status.language")
+    is_absent = ~F.array_contains(F.json_object_keys("payload"), "language")
     parsed = events.withColumn("status", evaluated_once(decode_object(F.col("payload"), schemas.STATUS)))
     return parsed.withColumns(
         {
@@ -67,9 +67,9 @@ def _flatten(events: DataFrame) -> DataFrame:
             "server": F.col("status.account.server"),
             "is_bot": F.col("status.account.bot").eqNullSafe("true"),
             "content": F.col("status.content"),
-            "lang": F.when(language.isNull(), UNKNOWN).otherwise(language.try_cast("string")),
-            "created_at": parse_time("status.created_at"),
-            "edited_at": parse_time("status.edited_at"),
+            "lang": F.coalesce("status.language", F.when(is_absent, UNKNOWN)),
+            "created_at": parse_iso_time("status.created_at"),
+            "edited_at": parse_iso_time("status.edited_at"),
             "hashtags": F.col("status.tags.name"),
         }
     )

@@ -11,7 +11,6 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
-    VariantType,
 )
 
 TEXT = StringType()
@@ -25,11 +24,11 @@ def record(**fields: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
 
-# A status as the network sends it. `language` is a variant so that a null differs from an absent key.
+# A status as the network sends it.
 STATUS = record(
     account=record(username=TEXT, server=TEXT, bot=TEXT),
     content=TEXT,
-    language=VariantType(),
+    language=TEXT,
     created_at=TEXT,
     edited_at=TEXT,
     tags=ArrayType(record(name=TEXT)),
@@ -47,6 +46,7 @@ MESSAGE_AUTHOR = record(username=TEXT, lang=TEXT, created_at=TEXT)
 MESSAGE_TAGS = record(username=TEXT, created_at=TEXT, hashtags=TEXT_LIST)
 
 LOG_ENTRY = record(message_id=LONG, logged_at=UTC_TIME, body=BinaryType())
+PARTITIONED_ENTRY = StructType([*LOG_ENTRY, *record(log_partition=LONG, log_offset=LONG)])
 CHECKED_MESSAGE = record(
     message_id=LONG,
     status=TEXT,
@@ -69,6 +69,7 @@ POST = record(
     favourites=LONG,
     reblogs=LONG,
 )
+UNIQUE_POST = record(username=TEXT, created_at=UTC_TIME, lang=TEXT, content=TEXT)
 QUICK_REPLY = record(reply_id=LONG, parent_id=LONG, reply_user=TEXT, parent_user=TEXT, delay_seconds=DoubleType())
 
 # The stream job's two tables. Long-term storage calls the count `toots`.

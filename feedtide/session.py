@@ -14,7 +14,6 @@ Result = TypeVar("Result")
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 # These can only be chosen when a session starts.
 STARTUP_SETTINGS = {

@@ -1,19 +1,21 @@
 """Building small inputs, and comparing results row by row."""
 
+import io
 import json
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtide import schemas
-from feedtide.sources.dataset import TABLE_SCHEMAS, table_path
 from feedtide.sources.literals import literal_rows
 from feedtide.sources.message_log import FolderLog
 from feedtide.storage.warehouse import Warehouse
@@ -22,6 +24,8 @@ NOON = datetime(2025, 3, 5, 12)
 
 
 def dataset(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample datasets sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -37,15 +41,15 @@ def body(created_at: datetime | str | None = NOON, **fields) -> bytes:
     return json.dumps(message | fields).encode()
 
 
-def log_entries(spark: SparkSession, bodies: Iterable[bytes | None], first_id: int = 1) -> DataFrame:
-    rows = [(message_id, NOON, value) for message_id, value in enumerate(bodies, start=first_id)]
+def log_entries(spark: SparkSession, bodies: Iterable[bytes | None], first_id: int = 1, logged_at=NOON) -> DataFrame:
+    rows = [(message_id, logged_at, value) for message_id, value in enumerate(bodies, start=first_id)]
     return literal_rows(spark, rows, schemas.LOG_ENTRY)
 
 
-def deliver(log: FolderLog, *bodies: bytes | None) -> None:
+def deliver(log: FolderLog, *bodies: bytes | None, logged_at: datetime = NOON) -> None:
     """Append messages to a log. Delivery n, counting from 0, has the ids from 1000 * n + 1."""
     number = len(log.folder.names())
-    log.append(log_entries(log.folder.spark, bodies, first_id=1000 * number + 1), str(number))
+    log.append(log_entries(log.folder.spark, bodies, 1000 * number + 1, logged_at), str(number))
 
 
 @dataclass(frozen=True)
@@ -100,12 +104,17 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection in which each table of a dataset is a view."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        path = Path(table_path(data_dir, name))
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as out:
+        frame.explain("formatted")
+    return out.getvalue()
+
+
 def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     """The frame has exactly these rows, in any order, with floats equal to nine digits."""
     actual, expected = rows_of(frame), sorted(map(tuple, expected), key=_order)

@@ -82,6 +82,26 @@ def test_only_one_complete_object_is_decoded(check):
     check(lambda value: json_objects.decode_object(value, schema), cases)
 
 
+def test_a_text_cannot_close_or_replace_the_list_that_it_is_parsed_in(check):
+    endings = [",null]} junk", ',null],"x":[1', '],"items":[{"lang":"en"}', ",{}]}", ',{"x":[1']
+    crafted = [(start + ending, None) for start in ('{"lang":"en"}', '{"hashtags":7}') for ending in endings]
+    check(lambda value: json_objects.decode_object(value, schemas.MESSAGE_HEAD), crafted)
+    check(lambda value: json_objects.decode_object(value, schemas.MESSAGE), crafted)
+    check(json_objects.member_types, crafted)
+
+
+def test_a_repeated_nested_key_beside_a_mistyped_field_needs_no_session_setting(check):
+    payload = '{"account": {"username": "a", "username": "b"}, "tags": "[]", "language": {"x": 1, "x": 2}}'
+    check(lambda value: json_objects.decode_object(value, schemas.STATUS)["account"]["username"], [(payload, "b")])
+    check(lambda value: json_objects.decode_object(value, schemas.STATUS)["tags"], [(payload, None)])
+
+
+def test_iso_times_may_lack_seconds_and_have_short_offsets(check):
+    readable = ["2025-02-03T10:00:00+0100", "2025-02-03T09:00Z", "2025-02-03T07:00:00.0-02", "2025-02-03T10:30+01:30"]
+    cases = [(value, datetime(2025, 2, 3, 9)) for value in readable]
+    check(times.parse_iso_time, [*cases, ("2025-02-03", None), ("2025-02-03T10:000Z", None), (None, None)])
+
+
 def test_damaged_messages_are_accepted_exactly_when_a_strict_parser_accepts_them(check):
     random = Random(0)
     whole = '{"lang": "e\\u006e", "x": {"a": [1.5, null]}, "hashtags": ["a", true], "content": "\\"", "username": -7}'

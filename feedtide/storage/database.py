@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedtide.functions.json_objects import encode_object
 from feedtide.schemas import TEXT
 from feedtide.session import runs_in_one_process
 from feedtide.sources.literals import literal_rows
 from feedtide.storage.folders import Folder
-from feedtide.storage.scratch import cached
+from feedtide.storage.scratch import save
 
 SETTINGS_PREFIX = "spark.feedtide.jdbc."
 URL_SETTING = f"{SETTINGS_PREFIX}url"
@@ -35,12 +36,17 @@ _WRITE_ATTEMPTS = 3
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address, the caller's connection properties and how many connections Spark may open."""
+    """A JDBC address, the caller's connection properties and how many connections Spark may open.
+
+    If the database ``refuses_nul`` in text, as PostgreSQL does, such rows go to the table ``NAME_rejects`` as JSON
+    instead of stopping the job.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    refuses_nul: bool = False
 
     def table(self, name: str) -> "DatabaseTable":
         return DatabaseTable(self, name)
@@ -80,7 +86,7 @@ def database_at(spark: SparkSession, url: str) -> Database:
         if key.startswith(SETTINGS_PREFIX) and key != URL_SETTING
     }
     connections = int(properties.pop("connections", Database.connections))
-    return Database(spark, url, properties, connections)
+    return Database(spark, url, properties, connections, refuses_nul=url.startswith("jdbc:postgresql:"))
 
 
 def embedded_database(folder: Folder) -> Database:
@@ -174,7 +180,7 @@ class DatabaseTable:
                 transaction.execute(f"CREATE TABLE {ledger} (load_id VARCHAR(255) NOT NULL PRIMARY KEY)")
             if transaction.count(f"{ledger} WHERE load_id = ?", load_id):
                 return False
-        with self._staged(rows) as staging, self.database.transaction() as transaction:
+        with self._staged(rows, load_id) as staging, self.database.transaction() as transaction:
             transaction.execute(f"INSERT INTO {ledger} (load_id) VALUES (?)", load_id)
             if self.keys:
                 same_keys = " AND ".join(
@@ -191,24 +197,40 @@ class DatabaseTable:
         transaction.execute(f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging}")
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[str]:
+    def _staged(self, rows: DataFrame, load_id: str | None = None) -> Iterator[str]:
         """Create the target if need be, and hold ``rows`` in a new table for the length of a block."""
         staging = f"staging_{uuid.uuid4().hex}"
-        self._write(self.name, rows.limit(0), "ignore")
+        if not self.exists():
+            self._create(rows.limit(0))
         try:
-            self._fill(staging, rows)
+            self._fill(staging, rows, load_id)
             yield staging
         finally:
             with self.database.transaction() as transaction:
                 if transaction.has_table(staging):
                     transaction.execute(f"DROP TABLE {staging}")
 
-    def _fill(self, table: str, rows: DataFrame) -> None:
-        """Overwrite a table, again if a task that was retried after its commit has doubled some rows."""
-        with cached(rows.repartition(self.database.connections)) as shared_out:
-            expected = shared_out.count()
+    def _create(self, no_rows: DataFrame) -> None:
+        self._write(self.name, no_rows, "ignore")
+        if self.keys:
+            with self.database.transaction() as transaction:
+                keys = ", ".join(map(transaction.quoted, self.keys))
+                transaction.execute(f"CREATE INDEX {self.name}_keys ON {self.name} ({keys})")
+
+    def _fill(self, table: str, rows: DataFrame, load_id: str | None = None) -> None:
+        """Overwrite a table, again if a task that was retried after its commit has doubled some rows.
+
+        The rows are computed by all tasks and written to scratch space. Only sending them is limited to a few.
+        """
+        texts = (column.name for column in rows.schema if column.dataType == TEXT)
+        is_refused = F.lit(self.database.refuses_nul) & F.concat_ws("", *texts).contains("\0")
+        with save(rows, "database-load", refused=F.count_if(is_refused)) as saved:
+            if saved.figures["refused"]:
+                refused = saved.rows.where(is_refused).select(encode_object("*").alias("row_json"))
+                self.database.table(f"{self.name}_rejects").append(refused, load_id or uuid.uuid4().hex)
+            expected = saved.count - saved.figures["refused"]
             for _ in range(_WRITE_ATTEMPTS):
-                self._write(table, shared_out, "overwrite")
+                self._write(table, saved.rows.where(~is_refused).coalesce(self.database.connections), "overwrite")
                 with self.database.transaction() as transaction:
                     if transaction.count(table) == expected:
                         return
@@ -228,16 +250,19 @@ class DatabaseTable:
         )
 
     def _ranges(self, split_by: str) -> list[str] | None:
-        """Conditions that cut the table into ranges of equal width and cover every row once."""
+        """Conditions that cut the table into ranges of about equally many rows and cover every row once."""
         with self.database.transaction() as transaction:
             column = transaction.quoted(split_by)
-        low, high = self._scan(
-            f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.name}) bounds"
-        ).first()
-        parts = self.database.connections
-        if low == high or parts < 2:
+            filled = f"{self.name} WHERE {column} IS NOT NULL"
+            rows, parts = transaction.count(filled), self.database.connections
+        if not rows or parts < 2:
             return None
-        points = sorted({low + (high - low) * part // parts for part in range(1, parts)})
+        ordered = f"SELECT {column} FROM {filled} ORDER BY {column}"
+        quantiles = " UNION ".join(
+            f"SELECT * FROM ({ordered} OFFSET {rows * part // parts} ROWS FETCH FIRST 1 ROW ONLY) cut{part}"
+            for part in range(1, parts)
+        )
+        points = sorted(point for (point,) in self._scan(f"({quantiles}) cuts").take(parts))
         cuts = [f"'{point}'" if isinstance(point, date) else str(point) for point in points]
         return [
             f"({column} < {cuts[0]} OR {column} IS NULL)",
@@ -247,7 +272,7 @@ class DatabaseTable:
 
 
 class KeyedDatabaseTable(DatabaseTable):
-    """A database table with one row per key. Keys must not be null, and a large table wants an index on them."""
+    """A database table with one row per key. Keys must not be null, and are indexed when it is created."""
 
     def overwrite(self, rows: DataFrame) -> None:
         with self._staged(rows) as staging, self.database.transaction() as transaction:

@@ -5,7 +5,7 @@ Like a stream's checkpoint, :meth:`Folder.publish` needs a file system that rena
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 # Versions are named like partitions, so that a read of several can tell which one each row is from.
 VERSION_COLUMN = "written_as"
 _VERSION_NAME = re.compile(rf"{VERSION_COLUMN}=v(\d+)-(.+)")
+_PATH_SEPARATOR = "\0\0"
 
 
 @dataclass(frozen=True)
@@ -41,14 +42,18 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the entries that Spark would read, in order; none if the folder is missing."""
-        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
-        if not entries:
-            return []
-        # Fetched as the one text "{parent/a,parent/b}", because asking for each entry takes a millisecond.
-        apache = self.spark._jvm.org.apache
-        listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(entries))
-        _, *names = (part[:-1] for part in listing.split(f"{entries[0].getPath().getParent()}/"))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else None
+        return [name for name in self._last_parts(entries, 1) if not name.startswith(("_", "."))]
+
+    def parquet_files(self) -> list[str]:
+        """The Parquet files of the subfolders, each as ``SUBFOLDER/FILE``, in order."""
+        return self._last_parts(self._file_system.globStatus((self / "[^_.]*/*.parquet")._hadoop_path), 2)
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder to a path that is not in use, making that path's parent if need be."""
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
 
     def publish(self, name: str, write: Callable[[str], None]) -> bool:
         """Have ``write`` fill a new subfolder that appears whole or not at all.
@@ -61,10 +66,18 @@ class Folder:
             return False
         pending = self / f"_pending-{uuid.uuid4().hex}"
         write(pending.path)
-        if not self._file_system.rename(pending._hadoop_path, target._hadoop_path):
-            raise OSError(f"could not rename {pending.path} to {target.path}")
+        pending.move_to(target)
         return True
 
+    def _last_parts(self, entries, count: int) -> list[str]:
+        if not entries:
+            return []
+        # The paths are fetched as one text, because asking for each takes a millisecond.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString(_PATH_SEPARATOR)
+        return sorted("/".join(path.split("/")[-count:]) for path in listing.split(_PATH_SEPARATOR))
+
     @cached_property
     def _hadoop_path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -104,8 +117,10 @@ class Versions:
         matches = filter(None, map(_VERSION_NAME.fullmatch, self.folder.names()))
         return sorted(Version(int(match[1]), match[2], (self.folder / match[0]).path) for match in matches)
 
-    def add(self, label: str, write: Callable[[str], None]) -> None:
-        """Have ``write`` fill the next version, which appears whole or not at all."""
-        number = max((version.number for version in self.all()), default=0) + 1
-        if not self.folder.publish(f"{VERSION_COLUMN}=v{number:010d}-{label}", write):
+    def add(self, label: str, write: Callable[[str], None], listed: Sequence[Version] | None = None) -> Version:
+        """Have ``write`` fill the next version, which appears whole or not at all. ``listed`` spares a listing."""
+        number = max((version.number for version in (self.all() if listed is None else listed)), default=0) + 1
+        name = f"{VERSION_COLUMN}=v{number:010d}-{label}"
+        if not self.folder.publish(name, write):
             raise OSError(f"another writer added version {number} to {self.folder.path}")
+        return Version(number, label, (self.folder / name).path)

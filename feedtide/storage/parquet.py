@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +9,8 @@ from pyspark.sql.types import StructType
 
 from feedtide.operators.ranking import top_per_group
 from feedtide.sources.literals import literal_rows
-from feedtide.storage.folders import VERSION_COLUMN, Folder, Version, Versions
-
-_SNAPSHOT = "snapshot"
+from feedtide.storage.folders import VERSION_COLUMN, Folder, Version
+from feedtide.storage.loads import FoldedLoads, Write, path_safe
 
 
 @dataclass(frozen=True)
@@ -31,16 +29,15 @@ class ParquetTable:
         rows.write.mode("overwrite").parquet(self.folder.path)
 
     def append(self, rows: DataFrame, load_id: str) -> bool:
-        return self.folder.publish(f"load={_path_safe(load_id)}", rows.write.parquet)
+        return self.folder.publish(load_name(load_id), rows.write.parquet)
 
 
 @dataclass(frozen=True)
 class KeyedParquetTable:
     """A snapshot followed by loads of changed rows, of which a reader sees the newest for each key.
 
-    An upsert writes only the changed rows, so its cost does not grow with the table. After every
-    ``compact_after`` loads they are folded into a new snapshot if together they have outgrown the last one.
-    Older versions are left in place; all snapshots together are at most about twice as large as the loads.
+    An upsert writes only the changed rows, so its cost does not grow with the table. Loads are folded with each
+    other, or into a new snapshot once they have outgrown the last, so a read opens ``compact_after`` of them at most.
     """
 
     folder: Folder
@@ -48,47 +45,38 @@ class KeyedParquetTable:
     compact_after: int = 16
 
     def exists(self) -> bool:
-        return bool(self._versions.all())
+        return bool(self._loads.live())
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        if schema and not self.exists():
+        if versions := self._loads.live():
+            return self._newest(versions, schema)
+        if schema:
             return literal_rows(self.folder.spark, [], schema)
-        base, *loads = self._live_versions()
-        stored = self.folder.spark.read.load(base.path, "parquet", schema)
-        if not loads:
-            return stored
-        reader = self.folder.spark.read.schema(stored.withColumn(VERSION_COLUMN, F.lit("")).schema)
-        changes = reader.option("basePath", self.folder.path).parquet(*(load.path for load in loads))
-        untouched = stored.join(changes, [stored[key].eqNullSafe(changes[key]) for key in self.keys], "anti")
-        newest = top_per_group(changes, self.keys, [F.desc(VERSION_COLUMN)], 1, place="_age")
-        return untouched.unionByName(newest.select(stored.columns))
+        raise FileNotFoundError(f"no table has been written to {self.folder.path}")
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._versions.add(_SNAPSHOT, rows.write.parquet)
+        self._loads.replace(rows.write.parquet)
 
     def upsert(self, rows: DataFrame, load_id: str) -> bool:
-        label = f"load-{_path_safe(load_id)}"
-        if any(version.label == label for version in self._versions.all()):
-            return False
-        self._versions.add(label, rows.write.parquet)
-        if self._is_due_for_compaction():
-            self.overwrite(self.read())
-        return True
+        return self._loads.add(load_id, rows.write.parquet)
 
     @property
-    def _versions(self) -> Versions:
-        return Versions(self.folder)
+    def _loads(self) -> FoldedLoads:
+        return FoldedLoads(self.folder, self._fold, self.compact_after)
 
-    def _is_due_for_compaction(self) -> bool:
-        base, *loads = (Folder(self.folder.spark, version.path) for version in self._live_versions())
-        return bool(loads) and len(loads) % self.compact_after == 0 and sum(map(Folder.size, loads)) >= base.size()
+    def _fold(self, versions: Sequence[Version]) -> Write:
+        return self._newest(versions).hint("rebalance").write.parquet
 
-    def _live_versions(self) -> list[Version]:
-        versions = self._versions.all()
-        if not versions:
-            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-        snapshots = [index for index, version in enumerate(versions) if version.label == _SNAPSHOT]
-        return versions[max(snapshots, default=0) :]
+    def _newest(self, versions: Sequence[Version], schema: StructType | None = None) -> DataFrame:
+        base, *loads = versions
+        stored = self.folder.spark.read.load(base.path, "parquet", schema)
+        if not loads:
+            return stored
+        reader = self.folder.spark.read.schema(stored.withColumn(VERSION_COLUMN, F.lit("")).schema)
+        changes = reader.option("basePath", self.folder.path).parquet(*(load.path for load in loads))
+        untouched = stored.join(changes, [stored[key].eqNullSafe(changes[key]) for key in self.keys], "anti")
+        newest = top_per_group(changes, self.keys, [F.desc(VERSION_COLUMN)], 1, place="_age")
+        return untouched.unionByName(newest.select(stored.columns))
 
 
 @dataclass(frozen=True)
@@ -104,5 +92,6 @@ class ParquetWarehouse:
         return KeyedParquetTable(self.folder / name, tuple(keys))
 
 
-def _path_safe(load_id: str) -> str:
-    return quote(load_id, safe="")
+def load_name(load_id: str) -> str:
+    """The subfolder of a :class:`ParquetTable` that holds a load."""
+    return f"load={path_safe(load_id)}"

@@ -11,9 +11,10 @@ from feedtide.session import default_settings
 from feedtide.sources.literals import literal_rows
 from feedtide.storage.database import DatabaseTable, database_at
 from feedtide.storage.folders import Versions
+from feedtide.storage.loads import FoldedLoads
 from feedtide.storage.parquet import KeyedParquetTable
 from feedtide.storage.scratch import CHECKPOINT_SETTING, save
-from tests.support import assert_rows, at
+from tests.support import assert_rows, at, rows_of
 
 PAIR = schemas.record(name=schemas.TEXT, count=schemas.LONG)
 
@@ -96,6 +97,33 @@ def test_small_loads_do_not_rewrite_a_large_table(spark, folder, pairs):
     assert_rows(table.read().where("name IN ('7', 'ann')"), [("7", 7), ("ann", 1)])
 
 
+def test_small_loads_are_folded_with_each_other_and_the_newest_row_still_wins(spark, folder, pairs):
+    table = KeyedParquetTable(folder, ["name"], compact_after=2)
+    table.overwrite(spark.range(10_000, numPartitions=1).select(F.col("id").cast("string"), "id").toDF(*PAIR.names))
+    for number in range(7):
+        table.upsert(pairs(ann=number, **{str(number): -1}).coalesce(1), str(number))
+    assert len(table.read().inputFiles()) <= 3
+    assert_rows(table.read().where("count < 7"), [("ann", 6), *((str(number), -1) for number in range(7))])
+
+
+def test_after_a_hundred_loads_few_versions_are_listed_and_every_load_is_remembered(folder):
+    def writing(text: str):
+        return lambda path: Path(path).mkdir() or Path(path, "rows").write_text(text)
+
+    def content(versions) -> str:
+        return "".join(Path(version.path, "rows").read_text() for version in versions)
+
+    loads, expected = FoldedLoads(folder, lambda versions: writing(content(versions)), fold_after=4), "x" * 250
+    loads.replace(writing(expected))
+    for number in range(100):
+        assert loads.add(str(number), writing(f"{number},"))
+        expected += f"{number},"
+        assert content(loads.live()) == expected
+        # Five versions are live, and the last fold replaced six at most.
+        assert len(loads.live()) <= 5 and len(folder.names()) <= 5 + 6
+    assert not any(loads.add(str(number), writing("again")) for number in range(100))
+
+
 def test_an_upsert_writes_only_the_changed_rows(spark, folder, pairs):
     table = KeyedParquetTable(folder, ["name"])
     table.overwrite(pairs(ann=1, bo=2))
@@ -114,6 +142,25 @@ def test_a_divided_database_read_returns_every_row_unchanged(spark, database, sp
     assert_rows(stored, rows)
 
 
+def test_one_ancient_row_does_not_unbalance_a_database_read(spark, database):
+    rows = [(start, at(), "ann", 1.0) for start in (at(days=-20_000), *map(at, range(799)))]
+    database.table("lengths").overwrite(literal_rows(spark, rows, schemas.LENGTH_WINDOW))
+    stored = database.table("lengths").read(split_by="window_start")
+    assert rows_of(stored.groupBy(F.spark_partition_id()).count(), "count") == [(100,)] * database.connections
+
+
+def test_the_keys_of_a_database_table_are_indexed(database, pairs):
+    database.keyed_table("totals", ["name"]).upsert(pairs(ann=1), "load")
+    with database.transaction() as transaction:
+        assert transaction.count("SYS.SYSCONGLOMERATES WHERE CONGLOMERATENAME = 'TOTALS_KEYS'") == 1
+
+
+def test_text_that_a_database_refuses_is_set_aside(database, pairs):
+    replace(database, refuses_nul=True).table("totals").append(pairs(ann=1, **{"b\0": 2}), "load")
+    assert_rows(database.table("totals").read(), [("ann", 1)])
+    assert_rows(database.table("totals_rejects").read(), [('{"name":"b\\u0000","count":2}',)])
+
+
 def test_rows_doubled_by_a_retried_task_are_written_again(database, pairs, monkeypatch):
     write, repeats = DatabaseTable._write, [pairs(ann=1)]
 

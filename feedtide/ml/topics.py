@@ -1,5 +1,6 @@
 """Topics of the English feed, learned without labels by latent Dirichlet allocation."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import LDA, LDAModel
@@ -9,56 +10,59 @@ from pyspark.sql import functions as F
 
 from feedtide.ml.features import VOCABULARY_SIZE, Vocabulary, post_terms
 from feedtide.operators.posts import dated
-from feedtide.sources.dataset import across_cores
 from feedtide.sources.literals import literal_rows
 from feedtide.storage.scratch import materialize
 
-_ITERATIONS = 30
-_MIN_POSTS_PER_ITERATION = 5_000
+PASSES = 30
+
+_FEWEST_PARTS, _POSTS_PER_PART = 8, 500_000
 _TERMS_PER_TOPIC = 10
-_RESULT = "date date, topic int, top_terms array<string>, posts long, share double"
+_WEIGHTED_POST = "post_id long, date date, weights array<double>"
+_DESCRIBED_TOPIC = "topic int, top_terms array<string>"
+
 
+def daily_topics(posts: DataFrame, stop_words: Sequence[str], **settings: int) -> DataFrame:
+    """Per date and topic: its ``top_terms``, the ``posts`` that are mainly about it, and its ``share``.
 
-def daily_topics(
+    A share is the topic's mean weight in the date's posts, so a date's shares sum to 1. The ``settings`` are
+    those of :func:`learn_topics`.
+    """
+    weighted, terms = learn_topics(posts, stop_words, **settings)
+    described = _daily_shares(weighted).join(F.broadcast(terms), "topic")
+    return described.select("date", "topic", "top_terms", "posts", "share")
+
+
+def learn_topics(
     posts: DataFrame,
     stop_words: Sequence[str],
     topics: int = 10,
+    passes: int = PASSES,
     vocabulary_size: int = VOCABULARY_SIZE,
     seed: int = 42,
-) -> DataFrame:
-    """Per date and topic: its ``top_terms``, the ``posts`` that are mainly about it, and its ``share``.
+) -> tuple[DataFrame, DataFrame]:
+    """Each dated post's topic ``weights``, and each topic's ``top_terms``. Posts without a known word are left out.
 
-    A share is the topic's mean weight in the date's posts, so a date's shares sum to 1. Posts without a
-    known word have no topic and are left out.
+    Each of the ``passes`` reads every post, whatever their number. Posts are dealt out by id, so the topics do not
+    depend on the layout of the input or the size of the cluster.
     """
     spark = posts.sparkSession
-    terms = post_terms(dated(posts), stop_words, "date").select("date", "filtered_words")
-    tokenized = across_cores(materialize(terms, "post-terms"))
+    terms = post_terms(dated(posts), stop_words, "date").select("post_id", "date", "filtered_words")
+    tokenized = materialize(terms, "post-terms")
     vocabulary = Vocabulary.learn(tokenized.withColumn("label", F.lit(0)), vocabulary_size)
     if not vocabulary.size:
-        return literal_rows(spark, [], _RESULT)
+        return literal_rows(spark, [], _WEIGHTED_POST), literal_rows(spark, [], _DESCRIBED_TOPIC)
 
+    parts = max(_FEWEST_PARTS, math.ceil(vocabulary.texts / _POSTS_PER_PART))
     counter = vocabulary.counter()
-    counts = counter.transform(tokenized).select("date", "raw_features")
+    counts = counter.transform(tokenized.repartition(parts, "post_id").sortWithinPartitions("post_id"))
     documents = counts.where(F.size(F.unwrap_udt("raw_features")["indices"]) > 0)
-    # The mini-batches of a large corpus add up to one pass over it; a small one is gone through repeatedly.
-    batch_share = min(1.0, max(1 / _ITERATIONS, _MIN_POSTS_PER_ITERATION / vocabulary.texts))
-    model = LDA(
-        featuresCol="raw_features",
-        k=topics,
-        seed=seed,
-        maxIter=_ITERATIONS,
-        subsamplingRate=batch_share,
-        learningOffset=1.0,
-    ).fit(documents)
-
-    shares = _daily_shares(model.transform(documents))
-    described = shares.join(F.broadcast(_top_terms(model, counter.vocabulary)), "topic")
-    return described.select("date", "topic", "top_terms", "posts", "share")
+    lda = LDA(featuresCol="raw_features", k=topics, seed=seed, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0)
+    model = lda.fit(documents)
+    weights = vector_to_array(F.col("topicDistribution")).alias("weights")
+    return model.transform(documents).select("post_id", "date", weights), _top_terms(model, counter.vocabulary)
 
 
-def _daily_shares(documents: DataFrame) -> DataFrame:
-    weighted = documents.select("date", vector_to_array(F.col("topicDistribution")).alias("weights"))
+def _daily_shares(weighted: DataFrame) -> DataFrame:
     main_topic = F.array_position("weights", F.array_max("weights")) - 1
     return (
         weighted.withColumn("main_topic", main_topic)
@@ -71,4 +75,4 @@ def _daily_shares(documents: DataFrame) -> DataFrame:
 def _top_terms(model: LDAModel, terms: Sequence[str]) -> DataFrame:
     described = model.describeTopics(_TERMS_PER_TOPIC)
     rows = [(row["topic"], [terms[index] for index in row["termIndices"]]) for row in described.take(model.getK())]
-    return literal_rows(described.sparkSession, rows, "topic int, top_terms array<string>")
+    return literal_rows(described.sparkSession, rows, _DESCRIBED_TOPIC)

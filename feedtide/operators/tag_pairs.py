@@ -6,7 +6,8 @@ before any pair is formed:
 * posts with the same tags are handled once, with a weight;
 * a tag with too few posts in all is dropped;
 * a tag with too few *crowded* posts is not paired within them. Any pair of its that qualifies also occurs
-  in an ordinary post, and is completed afterwards by looking up those few crowded posts.
+  in an ordinary post, and is completed afterwards by looking up those few crowded posts;
+* tags with the same crowded posts are paired there as one group, and spelled out only for pairs that qualify.
 
 What remains of a crowded post is cut into blocks, whose pairs are formed in different tasks.
 """
@@ -77,9 +78,12 @@ def _count_pairs(blocks: DataFrame) -> DataFrame:
 
 
 def _count_with_crowded_sets(members: DataFrame, min_together: int, block_size: int) -> DataFrame:
-    is_deferred = F.col("crowded") & (F.col("crowded_posts") < min_together)
-    counted = materialize(_count_pairs(_blocks(_regrouped(members.where(~is_deferred)), block_size)), "pairs")
+    is_deferred = F.col("crowded_posts") < min_together
     crowded = materialize(members.where("crowded"), "crowded-sets")
+    ordinary = _count_pairs(_regrouped(members.where(~F.col("crowded"))).withColumn("partners", F.col("members")))
+    ordinary = materialize(ordinary, "ordinary-pairs")
+    by_groups = _count_by_groups(crowded.where(~is_deferred), ordinary, min_together, block_size)
+    counted = materialize(ordinary.unionByName(by_groups), "pairs")
     deferred = crowded.where(is_deferred)
 
     def shared_sets(own: str, other: str) -> DataFrame:
@@ -91,19 +95,51 @@ def _count_with_crowded_sets(members: DataFrame, min_together: int, block_size:
     return counted.unionByName(completions).groupBy(_PAIR).agg(F.sum("together").alias("together"))
 
 
-def _blocks(sets: DataFrame, size: int) -> DataFrame:
-    """Match each block of a set's sorted members with itself and with every later block."""
+def _count_by_groups(members: DataFrame, wanted: DataFrame, min_together: int, block_size: int) -> DataFrame:
+    """What these members of crowded sets add to the ``wanted`` pairs, and to those that qualify by them alone."""
+    same_sets = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "set_id")) for seed in range(2)))
+    tags = members.groupBy("tag", "tag_posts", "crowded_posts").agg(same_sets.cast("string").alias("group"))
+    tags = materialize(tags, "tag-groups")
+    groups = members.join(tags, "tag").select("set_id", "posts", F.col("group").alias("tag"), F.lit(0).alias("tag_posts"))
+    between = _count_pairs(_blocks(_regrouped(groups.distinct()), block_size)).select("tag_a", "tag_b", "together")
+    within = tags.select("group", "group", "crowded_posts").toDF(*between.columns).distinct()
+    group_pairs = materialize(between.union(within).toDF("group_a", "group_b", "together"), "group-pairs")
+
+    lists = tags.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("tag", "tag_posts"))).alias("members"))
+    lists = lists.withColumn("first", _block_starts(block_size))
+    lists = materialize(lists.select("group", F.slice("members", "first", block_size).alias("members")), "group-blocks")
+    one, other = F.col("one"), F.col("other")
+    low, high = F.least(one, other), F.greatest(one, other)
+    spelled_out = (
+        group_pairs.where(F.col("together") >= min_together)
+        .join(lists.toDF("group_a", "members"), "group_a")
+        .join(lists.toDF("group_b", "partners"), "group_b")
+        .repartition(F.col("members")[0], F.col("partners")[0])
+        .withColumn("one", F.explode("members"))
+        .withColumn("other", F.explode("partners"))
+        .where((F.col("group_a") != F.col("group_b")) | (one < other))
+        .select(low["tag"], high["tag"], low["tag_posts"], high["tag_posts"], "together")
+    )
+    looked_up = (
+        wanted.drop("together")
+        .join(tags.select(F.col("tag").alias("tag_a"), F.col("group").alias("one")), "tag_a")
+        .join(tags.select(F.col("tag").alias("tag_b"), F.col("group").alias("other")), "tag_b")
+        .withColumns({"group_a": low, "group_b": high})
+        .join(group_pairs.where(F.col("together") < min_together), ["group_a", "group_b"])
+    )
+    return looked_up.select(*_PAIR, "together").union(spelled_out)
 
-    def starts(first: Column) -> Column:
-        return F.explode(F.sequence(first, F.size("members"), F.lit(size)))
 
+def _blocks(sets: DataFrame, size: int) -> DataFrame:
+    """Match each block of a set's sorted members with itself and with every later block."""
     return (
-        sets.withColumn("first", starts(F.lit(1)))
+        sets.withColumn("first", _block_starts(size))
+        .withColumn("members", F.slice("members", "first", F.size("members")))
         .repartition("set_id", "first")
-        .withColumn("second", starts(F.col("first")))
-        .select(
-            "posts",
-            F.slice("members", F.col("first"), size).alias("members"),
-            F.slice("members", F.col("second"), size).alias("partners"),
-        )
+        .withColumn("second", _block_starts(size))
+        .select("posts", F.slice("members", 1, size).alias("members"), F.slice("members", "second", size).alias("partners"))
     )
+
+
+def _block_starts(size: int) -> Column:
+    return F.explode(F.sequence(F.lit(1), F.size("members"), F.lit(size)))

@@ -1,6 +1,6 @@
 """Sketches, segments, topics and the forecast, against exact answers or held-out data."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from random import Random
 
@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedtide import schemas
+from feedtide.functions.text import tag_set
+from feedtide.ml.features import default_stop_words
 from feedtide.ml.forecast import backtest_last_week
 from feedtide.ml.segments import segment_users
-from feedtide.ml.topics import daily_topics
+from feedtide.ml.topics import daily_topics, learn_topics
 from feedtide.operators import sketches
 from feedtide.plans import archive, history, live, sql
+from feedtide.sources.dataset import read_table
 from feedtide.sources.literals import literal_rows
 from tests import brute_force
 from tests.support import NOON, assert_rows, at, duckdb_over, post, post_rows, rows_of
@@ -126,6 +129,23 @@ def test_topics_separate_two_subjects_and_follow_their_shares(spark):
     assert [share for *_, share in found] == pytest.approx([row[3] / 60 for row in found], abs=0.05)
 
 
+def test_posts_with_the_same_hashtag_tend_to_get_the_same_topic(spark, datasets):
+    posts = read_table(spark, datasets["sample"], "posts")
+    weighted, _ = learn_topics(posts, default_stop_words())
+    main_topic = {post_id: np.argmax(weights) for post_id, weights in rows_of(weighted, "post_id", "weights")}
+    per_tag = defaultdict(Counter)
+    for post_id, tags in rows_of(posts.select("post_id", tag_set("hashtags")).distinct()):
+        for tag in tags or [] if post_id in main_topic else []:
+            per_tag[tag][main_topic[post_id]] += 1
+
+    def agreement(*groups: Counter) -> float:
+        agreeing = sum(count * (count - 1) for group in groups for count in group.values())
+        return agreeing / sum(group.total() * (group.total() - 1) for group in groups)
+
+    per_tag.pop("news")
+    assert agreement(*per_tag.values()) > 1.5 * agreement(Counter(main_topic.values()))
+
+
 @ALL_DATA
 def test_topic_shares_of_a_date_sum_to_one(spark, datasets, data):
     topics = archive.feed_topics(spark, datasets[data])

@@ -10,6 +10,7 @@ from feedtide.graphs.communities import tag_communities
 from feedtide.graphs.mentions import circles, influence
 from feedtide.graphs.pagerank import pagerank
 from feedtide.graphs.threads import threads
+from feedtide.operators import tag_pairs
 from feedtide.operators.tag_pairs import frequent_pairs
 from feedtide.plans import sql
 from feedtide.sources.dataset import read_table
@@ -76,6 +77,12 @@ def test_deep_threads_are_followed_and_circles_are_not(spark):
     assert_rows(threads(post_rows(spark, posts)), expected + [(number, None, None, None) for number in circular])
 
 
+def test_threads_are_the_same_with_too_many_replies_to_broadcast(spark, datasets, monkeypatch):
+    monkeypatch.setattr("feedtide.graphs.threads._BROADCAST_IDS", 0)
+    found = threads(read_table(spark, datasets["awkward"], "posts"))
+    assert_matches_sql(found, sql.statement("reply_threads"), datasets["awkward"])
+
+
 @pytest.mark.parametrize("crowded_above", [2, 6])
 def test_pairs_do_not_depend_on_which_posts_count_as_crowded(spark, datasets, crowded_above):
     posts = read_table(spark, datasets["sample"], "posts")
@@ -94,6 +101,16 @@ def test_pairs_in_posts_with_hundreds_of_tags_are_all_counted(spark):
     )
 
 
+def test_tags_with_the_same_crowded_posts_are_paired_as_one(spark, monkeypatch):
+    count_pairs, formed = tag_pairs._count_pairs, []
+    monkeypatch.setattr(tag_pairs, "_count_pairs", lambda blocks: formed.append(count_pairs(blocks)) or formed[-1])
+    groups = {posts: [f"{posts}{number}" for number in range(36)] for posts in combinations(range(12), 3)}
+    tag_lists = [[tag for posts, tags in groups.items() if number in posts for tag in tags] for number in range(12)]
+    pairs = frequent_pairs(tagged(spark, tag_lists)).select("tag_a", "tag_b", "together")
+    assert_rows(pairs, [(*pair, 3) for tags in groups.values() for pair in combinations(sorted(tags), 2)])
+    assert sum(counted.count() for counted in formed) < 20_000
+
+
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 def test_communities_come_close_to_the_louvain_method(spark, datasets, data):
     posts = read_table(spark, datasets[data], "posts")

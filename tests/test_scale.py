@@ -1,13 +1,13 @@
 """What keeps the jobs fast on large, lopsided data: narrow scans, few shuffles and no overloaded task."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedtide.graphs.components import connected_components
+from feedtide.graphs.threads import threads
 from feedtide.ml.features import Vocabulary, tfidf
 from feedtide.ml.sentiment import Trainer
 from feedtide.operators.joins import join_group_figures
@@ -15,13 +15,7 @@ from feedtide.operators.messages import readable_messages
 from feedtide.plans import archive, history, sentiment
 from feedtide.session import default_settings
 from feedtide.sources.dataset import across_cores, read_table
-from tests.support import rows_of
-
-
-def plan_of(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as out:
-        frame.explain("formatted")
-    return out.getvalue()
+from tests.support import plan_of, rows_of
 
 
 def steps(frame: DataFrame, name: str) -> int:
@@ -41,6 +35,30 @@ def test_a_group_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     assert max(count for _, count, _ in tasks) < 1.5 * 1_500_000 / 8
 
 
+@pytest.mark.parametrize("job", [connected_components, threads])
+def test_adaptive_execution_splits_the_joins_on_a_hub(spark, job):
+    target = F.when(F.col("id") % 3 == 0, 0).otherwise(-F.col("id"))
+    ends = {"a": target, "b": F.col("id"), "in_reply_to_id": F.nullif(target, "id"), "post_id": F.col("id")}
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executed_plans() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = history.executionsList()
+        return {run.executionId(): run.physicalPlanDescription() for run in map(runs.apply, range(runs.size()))}
+
+    before = executed_plans()
+    with default_settings(spark, scaled_down):
+        job(spark.range(30_000).withColumns(ends).where((F.col("id") % 3 == 0) | (F.col("id") < 3000)))
+    assert any("skew=true" in plan for number, plan in executed_plans().items() if number not in before)
+
+
 def test_each_message_is_parsed_once(spark, datasets):
     english = readable_messages(read_table(spark, datasets["sample"], "feed_messages"), lang="en")
     assert plan_of(english).count("from_json(") == 1

@@ -4,12 +4,24 @@ from contextlib import redirect_stdout
 from typing import TextIO
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PREVIEW_ROWS = 10
 
+_ESCAPES = {code: repr(chr(code))[1:-1] for code in (*range(32), *range(127, 160))}
+
 
 def show(title: str, rows: DataFrame, out: TextIO, limit: int = PREVIEW_ROWS) -> None:
     """Print a title and the first ``limit`` rows, with values uncut."""
     with redirect_stdout(out):
         print(title)
         rows.show(limit, truncate=False)
+
+
+def show_all(title: str, rows: DataFrame, out: TextIO) -> None:
+    """Print a title and every row, one per line, with control characters escaped. One partition is held at a time."""
+    cells = (F.coalesce(rows[name].cast("string"), F.lit("NULL")) for name in rows.columns)
+    print(title, f"|{'|'.join(rows.columns)}|", sep="\n", file=out)
+    for (line,) in rows.select(F.concat_ws("|", *cells)).toLocalIterator():
+        print(f"|{line.translate(_ESCAPES)}|", file=out)
+    out.flush()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.functions.times import parse_tweet_date
-from feedtide.jobs.display import show
+from feedtide.jobs.display import show, show_all
 from feedtide.ml import scoring, tweets
 from feedtide.ml.evaluation import measures
 from feedtide.ml.selection import STRENGTHS, cross_validate
@@ -24,7 +24,6 @@ TRAINING_SAMPLE = "training_sample"
 PREDICTIONS_TABLE = "sentiment_predictions"
 POST_SENTIMENTS = "post_sentiments"
 
-_SHOWN_SENTENCES = 1000
 _COMPARISON = "model string, trained long, tested long, accuracy double, serving boolean"
 
 
@@ -64,15 +63,13 @@ def run_sentiment_job(
 ) -> SentimentReport:
     """Train on 80% of a delivery, measure on the rest, save the model and store its view of ``sentences``.
 
-    With ``quick``, a capped sample stands in for the delivery. Lines have no unique id, so they are numbered
-    as they are read; the split is stored at once, and every later step sees the same one.
+    With ``quick``, a capped sample stands in for the delivery. Lines have no unique id, so they get one
+    from their content; the split is therefore the same however the files are cut.
     """
     delivered = load_delivery(sentences.sparkSession, csv_path, warehouse)
     per_label = {row["label"]: row["count"] for row in tweets.label_balance(delivered).take(2)}
 
-    numbered = tweets.labelled_texts(delivered).select(
-        F.monotonically_increasing_id().alias("row_id"), "ids", "text_clean", "label"
-    )
+    numbered = tweets.with_content_ids(tweets.labelled_texts(delivered).select("ids", "text_clean", "label"))
     cleaned = save(tweets.with_split(numbered, "row_id", seed=seed), "cleaned-lines")
     used = store_training_sample(cleaned.rows, warehouse, seed) if quick else cleaned.rows
     texts = used.select("ids", "text_clean", "label", (F.col("split") == tweets.TEST).alias("held_out"))
@@ -110,7 +107,7 @@ def show_verdicts(scored_sentences: DataFrame, out: TextIO) -> None:
     verdicts = scored_sentences.orderBy("sentence_id").select(
         "tweet_text", "probability", F.upper("sentiment").alias("sentiment")
     )
-    show("Sentences", verdicts, out, _SHOWN_SENTENCES)
+    show_all("Sentences", verdicts, out)
 
 
 def store_post_sentiments(posts: DataFrame, models: ModelStore, warehouse: Warehouse) -> DataFrame:

@@ -18,6 +18,7 @@ SEED = 42
 TRAIN, TEST = "train", "test"
 
 _DRAW_BITS = 53
+_COPIES_AT_ONCE = 1 << 16
 
 
 def label_balance(tweets: DataFrame) -> DataFrame:
@@ -42,6 +43,18 @@ def cleaned_rows(tweets: DataFrame) -> DataFrame:
     return labelled_texts(tweets).select("row_id", "label", "text_clean")
 
 
+def with_content_ids(rows: DataFrame) -> DataFrame:
+    """Add a ``row_id``, hashed from a row's content and its number among its copies."""
+    last_copy = F.col("count") - 1
+    return (
+        rows.groupBy(rows.columns)
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last_copy, F.lit(_COPIES_AT_ONCE))))
+        .withColumn("copy", F.explode(F.sequence("first", F.least(F.col("first") + _COPIES_AT_ONCE - 1, last_copy))))
+        .select(F.xxhash64("copy", *rows.columns).alias("row_id"), *rows.columns)
+    )
+
+
 def capped_sample(
     rows: DataFrame, key: str, fraction: float = SAMPLE_FRACTION, cap: int = SAMPLE_CAP, seed: int = SEED
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from feedtide.ml.features import default_stop_words
 from feedtide.ml.selection import cross_validate
 from feedtide.ml.sentiment import ModelStore, Trainer
 from feedtide.plans import sentiment as plans
+from feedtide.session import default_settings
 from feedtide.sources.dataset import read_table
 from feedtide.sources.literals import literal_rows, numbered_sentences
 from tests.support import assert_rows, rows_of
@@ -189,6 +190,27 @@ def test_the_whole_job_learns_from_the_training_rows_alone(spark, delivery_file,
     assert "f1: 0." in out.getvalue() and "POSITIVE" in out.getvalue()
 
 
+def test_the_same_lines_are_held_out_however_the_file_is_cut(spark, delivery_file, models, warehouse):
+    def split(**settings: str) -> list[tuple]:
+        with default_settings(spark, settings):
+            report = jobs.run_sentiment_job(delivery_file, numbered_sentences(spark, []), TRAINER, models, warehouse)
+        return rows_of(report.predictions, "ids", "text_clean", "held_out")
+
+    assert split() == split(**{"spark.sql.files.maxPartitionBytes": "50k"})
+
+
+def test_copies_of_a_row_get_ids_of_their_own(spark):
+    numbered = tweets.with_content_ids(spark.range(70_001).select((F.col("id") > 0).alias("content")))
+    assert rows_of(numbered.groupBy("content").agg(F.count_distinct("row_id"))) == [(False, 1), (True, 70_000)]
+
+
+def test_every_sentence_is_shown_in_order(spark):
+    scored = spark.range(1500, 0, -1).selectExpr("id sentence_id", "id tweet_text", "0.5 probability", "'no' sentiment")
+    out = io.StringIO()
+    jobs.show_verdicts(scored, out)
+    assert out.getvalue().splitlines()[2:] == [f"|{number}|0.5|NO|" for number in range(1, 1501)]
+
+
 def test_a_quick_run_trains_on_the_stored_sample(spark, delivery_file, models, warehouse):
     sentences = numbered_sentences(spark, [])
     figures = jobs.run_sentiment_job(delivery_file, sentences, TRAINER, models, warehouse, quick=True).figures

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from datetime import date
 
 from feedtide.cli import commands
+from feedtide.jobs.expiry import DAYS_TO_KEEP
 from feedtide.ml.selection import STRENGTHS
 from feedtide.ml.tweets import SEED
 from feedtide.operators.messages import ENGLISH
@@ -19,7 +20,7 @@ _PLACES = {
     "--events": "Parquet files of status events",
     "--posts": "Parquet files of posts",
     "--messages": "Parquet files of log entries",
-    "--history": "Parquet files of stored counts",
+    "--history": "Parquet files of stored counts, in the column toots or count",
     "--lengths": "Parquet files of length windows",
     "--tweets": "Parquet files of labelled tweets",
     "--csv": "CSV files of labelled tweets",
@@ -61,13 +62,14 @@ def _add_stream_commands(add: AddCommand) -> None:
     _add_reading(add("archive", commands.archive_log, *usual))
     _add_pace(add("replies", commands.match_replies, "--posts", "--warehouse", "--checkpoints"))
     add("catch-up", commands.catch_up, "--events", *usual)
+    add("backfill", commands.backfill, "--history", *usual)
 
     replay = add("replay", commands.replay, "--posts", "--log")
     replay.add_argument("--load-id", required=True, help="names this replay; a folder log takes it only once")
 
     tail = _add_reading(add("tail", commands.tail, "--log"))
     tail.add_argument("--checkpoints", help=_PLACES["--checkpoints"])
-    tail.add_argument("--rows", type=int, default=1000, help="messages shown per batch (default: %(default)s)")
+    tail.add_argument("--partitioned", action="store_true", help="the folder holds a log with partitions and offsets")
 
     stream = _add_reading(add("stream", commands.stream, *usual))
     stream.add_argument("--lang", default=ENGLISH, help="language to keep (default: %(default)s)")
@@ -86,6 +88,10 @@ def _add_table_commands(add: AddCommand) -> None:
     add("report", commands.report, "--warehouse")
     add("export", commands.export, "--warehouse", "--output")
     add("compact", commands.compact, "--warehouse")
+    add("volume", commands.report_volume, "--warehouse")
+    add("rebuild-lengths", commands.rebuild_lengths, "--messages", "--warehouse")
+    expire = add("expire", commands.expire, "--warehouse")
+    expire.add_argument("--days", type=int, default=DAYS_TO_KEEP, help="days to keep (default: %(default)s)")
     add("count-users", commands.count_users, "--posts", "--warehouse")
     add("merge-counts", commands.merge_counts, "--history", "--messages", "--warehouse")
     add("merge-posts", commands.merge_posts, "--posts", "--events", "--warehouse")

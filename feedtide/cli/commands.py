@@ -10,12 +10,17 @@ from feedtide import schemas
 from feedtide.cli.context import Context
 from feedtide.jobs import ingest, live_views, maintenance
 from feedtide.jobs import sentiment as sentiment_jobs
+from feedtide.jobs.backfill import stream_and_backfill
 from feedtide.jobs.batch_report import run_batch_report
 from feedtide.jobs.display import show
 from feedtide.jobs.end_to_end import run_feed
+from feedtide.jobs.expiry import WindowHistory
 from feedtide.jobs.minute_windows import StreamJob, stored_counts, stored_lengths
+from feedtide.ml.forecast import backtest_last_week
+from feedtide.operators import history_audits, volume
 from feedtide.plans import archive, feed, history, live, sentiment
 from feedtide.sources.literals import numbered_sentences
+from feedtide.sources.message_log import FolderLog
 
 PLANS = {
     name: function
@@ -24,7 +29,7 @@ PLANS = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-LOG_VIEWS: dict[str, Callable[[DataFrame], live_views.LiveView]] = {
+LOG_VIEWS: dict[str, Callable[[DataFrame], live_views.LiveView | live_views.RememberingView]] = {
     "language_hours": live_views.language_hours,
     "user_totals": live_views.user_totals,
     "hashtag_reach": live_views.hashtag_reach,
@@ -51,7 +56,10 @@ def archive_log(context: Context) -> None:
 
 def tail(context: Context) -> None:
     """Print messages as they arrive."""
-    ingest.tail(context.log(), context.runner(), context.args.rows)
+    if context.args.partitioned:
+        ingest.tail_partitions(context.partitioned_log(), context.runner(), ingest.printer(sys.stdout))
+    else:
+        ingest.tail(context.log(), context.runner(), ingest.printer(sys.stdout))
 
 
 def stream(context: Context) -> None:
@@ -66,18 +74,18 @@ def keep_views(context: Context) -> None:
     entries = context.log().stream(runner.checkpoints)
     views = [LOG_VIEWS[name](entries) for name in args.view]
     if args.new_users:
-        views.append(live_views.new_users(entries, stored_lengths(warehouse)))
+        views.append(live_views.new_users(entries, stored_lengths(warehouse), runner.checkpoints))
     if args.model:
         views.append(live_views.sentiment_windows(entries, context.models().load()))
     if not views:
         raise SystemExit("name at least one of --view, --new-users and --model")
-    runner.run(*(view.flow(warehouse) for view in views))
+    runner.run(*(view.flow(warehouse).watching(context.log()) for view in views))
 
 
 def match_replies(context: Context) -> None:
     """Match replies with the posts they answer within an hour, as both stream in."""
     posts, runner = context.stream(context.args.posts, schemas.POST), context.runner()
-    runner.run(live_views.quick_replies(posts, runner.checkpoints).flow(context.warehouse()))
+    runner.run(live_views.quick_replies(posts).flow(context.warehouse()))
 
 
 def report(context: Context) -> None:
@@ -92,6 +100,39 @@ def catch_up(context: Context) -> None:
     show("Latest days", daily.orderBy("date", ascending=False), sys.stdout)
 
 
+def backfill(context: Context) -> None:
+    """Count what is waiting in a folder log, add what the stream leaves out, and report the volume."""
+    log = context.log()
+    if not isinstance(log, FolderLog):
+        raise SystemExit("a backfill reads the log again, so --log must be a folder")
+    daily = stream_and_backfill(context.read(context.args.history), log, context.warehouse(), context.runner())
+    show("Latest days", daily.orderBy("date", "toots", ascending=False), sys.stdout)
+
+
+def report_volume(context: Context) -> None:
+    """Report post volume, spikes, busy hours, a forecast and lost minutes from the stream job's tables."""
+    warehouse = context.warehouse()
+    counts = volume.as_history(stored_counts(warehouse))
+    for title, rows, order in (
+        ("Latest days", volume.daily_volume(counts), "date"),
+        ("Latest spikes", volume.spikes(counts), "hour_start"),
+        ("Busiest hours of the week", volume.weekly_heatmap(counts), "toots"),
+        ("Latest hours beside their forecast", backtest_last_week(counts), "hour_start"),
+        ("Latest lost minutes", history_audits.disagreements(counts, stored_lengths(warehouse)), "window_start"),
+    ):
+        show(title, rows.orderBy(order, ascending=False), sys.stdout)
+
+
+def expire(context: Context) -> None:
+    """Replace the old minutes of both window tables by daily summaries."""
+    WindowHistory(context.warehouse()).expire(context.args.days)
+
+
+def rebuild_lengths(context: Context) -> None:
+    """Store the length table worked out again from log messages, late ones included."""
+    maintenance.rebuild_lengths(context.read(context.args.messages, schemas.LOG_ENTRY), context.warehouse())
+
+
 def export(context: Context) -> None:
     """Export the length table as one folder per date."""
     maintenance.export_by_date(stored_lengths(context.warehouse()), context.args.output)
@@ -120,7 +161,7 @@ def count_users(context: Context) -> None:
 def merge_counts(context: Context) -> None:
     """Merge log messages of all languages, however late, into the counts per minute."""
     counts = maintenance.MinuteCounts(context.warehouse())
-    counts.start_from(context.read(context.args.history, schemas.COUNT_HISTORY))
+    counts.start_from(context.read(context.args.history))
     counts.merge(context.read(context.args.messages, schemas.LOG_ENTRY))
 
 

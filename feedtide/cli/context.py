@@ -11,6 +11,7 @@ from feedtide.ml.features import default_stop_words, stop_word_list
 from feedtide.ml.sentiment import ModelStore, Trainer
 from feedtide.sources.dataset import stream_parquet
 from feedtide.sources.message_log import FolderLog, KafkaLog, MessageLog
+from feedtide.sources.partitioned_log import PartitionedLog
 from feedtide.storage.database import database_at
 from feedtide.storage.folders import Folder
 from feedtide.storage.parquet import ParquetWarehouse
@@ -28,9 +29,10 @@ class Context:
     spark: SparkSession
     args: Namespace
 
-    def read(self, path: str, schema: StructType) -> DataFrame:
-        """The Parquet files at a path, which must exist."""
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    def read(self, path: str, schema: StructType | None = None) -> DataFrame:
+        """The Parquet files at a path, which must exist and have all columns of ``schema``."""
+        rows = self.spark.read.option("recursiveFileLookup", True).parquet(path)
+        return rows.select([rows[column.name].cast(column.dataType) for column in schema]) if schema else rows
 
     def stream(self, path: str, schema: StructType) -> DataFrame:
         """The Parquet files at a path as a stream."""
@@ -51,6 +53,10 @@ class Context:
             return KafkaLog(self.spark, servers, topic, *reading, dict(args.kafka_option))
         return FolderLog(Folder(self.spark, args.log), *reading)
 
+    def partitioned_log(self) -> PartitionedLog:
+        """The folder that ``--log`` names, as a log with partitions and offsets."""
+        return PartitionedLog(Folder(self.spark, self.args.log), self.args.from_newest, self.args.skip_expired)
+
     def runner(self) -> StreamRunner:
         """Runs streams from ``--checkpoints``, or afresh if the command has none."""
         path = self.args.checkpoints

@@ -1,15 +1,20 @@
 """Jobs at either end of the message log: publishing to it, archiving it and watching it."""
 
+from typing import TextIO
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtide import schemas
+from feedtide.jobs.display import show_all
 from feedtide.operators.messages import OK, decode_fields, decode_messages, encode_entries
 from feedtide.operators.posts import distinct_posts
 from feedtide.operators.statuses import accepted_events, new_posts, rejected_events
 from feedtide.sources.message_log import MessageLog
+from feedtide.sources.partitioned_log import PartitionedLog, Positions
+from feedtide.storage.folders import Folder
 from feedtide.storage.warehouse import Warehouse
-from feedtide.streaming.runner import Flow, StreamRunner
+from feedtide.streaming.runner import Deliver, Flow, StreamRunner
 
 REJECTED_STATUSES = "rejected_statuses"
 MESSAGE_ARCHIVE = "message_archive"
@@ -50,16 +55,36 @@ def archive_messages(log: MessageLog, warehouse: Warehouse, runner: StreamRunner
             messages.withColumn("body", F.when(F.col("status") != OK, F.col("body"))),
             (good, warehouse.table(MESSAGE_ARCHIVE).append),
             (bad, warehouse.table(REJECTED_MESSAGES).append),
-        )
+        ).watching(log)
     )
 
 
-def tail_rows(log: MessageLog, runner: StreamRunner) -> DataFrame:
-    """The stream that :func:`tail` shows: every message's seven tail fields, as they were sent."""
-    return decode_fields(log.stream(runner.checkpoints), schemas.TAIL_MESSAGE)
+def tail(log: MessageLog, runner: StreamRunner, show: Deliver) -> None:
+    """Hand every message's seven tail fields, as they were sent, to ``show`` as they arrive."""
+    messages = decode_fields(log.stream(runner.checkpoints), schemas.TAIL_MESSAGE)
+    runner.run(Flow.delivering("tail", messages, show).watching(log))
+
+
+def tail_partitions(log: PartitionedLog, runner: StreamRunner, show: Deliver) -> None:
+    """Like :func:`tail`, with each message's partition and offset, resuming at the saved position of each partition."""
+
+    def sink(progress: Folder) -> Deliver:
+        positions = Positions(log, progress / "positions")
+
+        def show_unread(batch: DataFrame, load_id: str) -> bool:
+            with positions.unread(batch) as entries:
+                return show(decode_fields(entries, schemas.TAIL_MESSAGE), load_id)
+
+        return show_unread
+
+    runner.run(Flow("tail", log.stream(), sink))
+
+
+def printer(out: TextIO) -> Deliver:
+    """What makes a tail print its batches whole."""
 
+    def show(batch: DataFrame, load_id: str) -> bool:
+        show_all(f"Batch {load_id}", batch, out)
+        return True
 
-def tail(log: MessageLog, runner: StreamRunner, rows_per_batch: int = 1000) -> None:
-    """Print messages as they arrive, up to a screenful for each batch."""
-    console = tail_rows(log, runner).writeStream.format("console")
-    runner.run(Flow("tail", console.options(numRows=rows_per_batch, truncate=False)))
+    return show

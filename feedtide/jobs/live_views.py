@@ -4,21 +4,24 @@ Each function takes a stream of log entries or posts and describes one table. An
 together: ``runner.run(*(view.flow(warehouse) for view in views))``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from feedtide import schemas
 from feedtide.ml.sentiment import SentimentModel
 from feedtide.operators.messages import ENGLISH, readable_messages
 from feedtide.operators.posts import english_texts
+from feedtide.sources.dataset import stream_parquet
 from feedtide.storage.folders import Folder
-from feedtide.storage.scratch import materialize
 from feedtide.storage.warehouse import Warehouse
 from feedtide.streaming import totals, windows
 from feedtide.streaming.redeliveries import first_deliveries
-from feedtide.streaming.replies import ReplyMatcher
+from feedtide.streaming.replies import new_matches
 from feedtide.streaming.runner import Flow
 
 
@@ -43,26 +46,30 @@ class LiveView:
 
 
 @dataclass(frozen=True)
-class ReplyView:
-    """Like a :class:`LiveView`, but its table gets the matches that each batch of ``posts`` completes."""
+class RememberingView:
+    """Like a :class:`LiveView`, but it keeps what it has seen in a folder of its checkpoint, not in Spark's state.
+
+    ``news`` takes a batch, its load id and that folder, and yields the rows to append.
+    """
 
     table: str
-    posts: DataFrame
-    matcher: ReplyMatcher
+    rows: DataFrame
+    news: Callable[[DataFrame, str, Folder], AbstractContextManager[DataFrame]]
+    schema: StructType
 
     def flow(self, warehouse: Warehouse) -> Flow:
         """What to run to keep the table current."""
 
-        def append_matches(batch: DataFrame, load_id: str) -> bool:
-            with self.matcher.new_matches(batch, load_id) as matches:
-                warehouse.table(self.table).append(matches, load_id)
+        def append_news(progress: Folder, batch: DataFrame, load_id: str) -> bool:
+            with self.news(batch, load_id, progress / "seen") as news:
+                warehouse.table(self.table).append(news, load_id)
             return True
 
-        return Flow.delivering(self.table, self.posts, append_matches)
+        return Flow(self.table, self.rows, lambda progress: partial(append_news, progress))
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The table as written so far."""
-        return warehouse.table(self.table).read(schemas.QUICK_REPLY)
+        return warehouse.table(self.table).read(self.schema)
 
 
 def language_hours(entries: DataFrame) -> LiveView:
@@ -76,9 +83,11 @@ def user_totals(entries: DataFrame) -> LiveView:
     return LiveView("live_user_totals", totals.active_user_totals(messages), ("username",))
 
 
-def new_users(entries: DataFrame, lengths: DataFrame) -> LiveView:
-    """The authors of English messages who are not in the length table as it stands at the start."""
-    known = materialize(lengths.select("username").distinct(), "known-users")
+def new_users(entries: DataFrame, lengths: DataFrame, checkpoints: Folder) -> LiveView:
+    """The authors of English messages who were not in the length table at the view's first start."""
+    users = lengths.select("username").distinct()
+    checkpoints.publish("known_users", users.write.parquet)
+    known = stream_parquet(entries.sparkSession, (checkpoints / "known_users").path, users.schema)
     messages = readable_messages(entries, schemas.MESSAGE_AUTHOR, ENGLISH)
     return LiveView("new_users", totals.newcomers(messages, known), ("username",))
 
@@ -106,12 +115,13 @@ def sentiment_windows(entries: DataFrame, model: SentimentModel) -> LiveView:
     return LiveView("sentiment_windows", windows.mood_per_window(scored))
 
 
-def unique_posts(entries: DataFrame) -> LiveView:
+def unique_posts(entries: DataFrame) -> RememberingView:
     """Each post of the log once, although the log redelivers some."""
-    return LiveView("unique_posts", first_deliveries(readable_messages(entries)))
+    messages = readable_messages(entries).select(schemas.UNIQUE_POST.names)
+    return RememberingView("unique_posts", messages, first_deliveries, schemas.UNIQUE_POST)
 
 
-def quick_replies(posts: DataFrame, checkpoints: Folder) -> ReplyView:
-    """The replies written within an hour of the post they answer. Posts wait for a match in ``checkpoints``."""
+def quick_replies(posts: DataFrame) -> RememberingView:
+    """The replies written within an hour of the post they answer."""
     narrow = posts.select("post_id", "in_reply_to_id", "username", "created_at")
-    return ReplyView("quick_replies", narrow, ReplyMatcher(checkpoints / "seen_posts"))
+    return RememberingView("quick_replies", narrow, new_matches, schemas.QUICK_REPLY)

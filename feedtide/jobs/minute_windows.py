@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedtide import schemas
 from feedtide.functions.times import SECOND
@@ -24,6 +25,8 @@ class StreamJob:
 
     One message from a server whose clock runs far ahead would close every window up to its time. Given
     ``max_lead_seconds``, messages dated further than that after their arrival are ignored.
+
+    Where others write to the count table too, ``origin`` is stored with each count to tell them apart.
     """
 
     log: MessageLog
@@ -33,6 +36,7 @@ class StreamJob:
     window: str = windows.WINDOW
     delay: str = windows.DELAY
     max_lead_seconds: int | None = None
+    origin: str | None = None
 
     def run(self) -> None:
         """Fill both tables. If either stream fails, so does the job."""
@@ -41,12 +45,14 @@ class StreamJob:
     def counts_flow(self) -> Flow:
         """Append each closed window's count to ``toot_counts_window``."""
         counts = windows.counts_per_language(self._messages(), self.window, self.delay)
-        return Flow.appending(counts, self.warehouse, COUNTS_TABLE)
+        if self.origin:
+            counts = counts.withColumn("origin", F.lit(self.origin))
+        return Flow.appending(counts, self.warehouse, COUNTS_TABLE).watching(self.log)
 
     def lengths_flow(self) -> Flow:
         """Append each closed window's mean length per user to ``avg_toot_length``."""
         lengths = windows.lengths_per_user(self._messages(), self.window, self.delay)
-        return Flow.appending(lengths, self.warehouse, LENGTHS_TABLE)
+        return Flow.appending(lengths, self.warehouse, LENGTHS_TABLE).watching(self.log)
 
     def _messages(self) -> DataFrame:
         messages = readable_messages(self.log.stream(self.runner.checkpoints), schemas.STREAM_MESSAGE, self.lang)

@@ -33,32 +33,28 @@ def initial_minute_counts(counts: DataFrame) -> DataFrame:
         F.sum("toots").alias("toots"),
         F.lit(0).cast("long").alias("added"),
         F.lit(KEPT).alias("outcome"),
-        F.lit(None).cast("long").alias("last_message_id"),
     )
 
 
-def changed_minute_counts(stored: DataFrame, entries: DataFrame) -> DataFrame:
-    """The minutes to which log entries add messages, in any language and however late.
-
-    The table remembers the highest ``message_id`` it has counted, and only entries above it are decoded.
-    So the log may be handed in again and again as it grows, but not from back to front.
-    """
-    counted_up_to = stored.agg(F.max("last_message_id")).first()[0]
-    if counted_up_to is not None:
-        entries = entries.where(F.col("message_id") > counted_up_to)
-    fresh = materialize(
-        readable_messages(entries, schemas.MESSAGE_HEAD)
-        .groupBy(floor_time("created_at", MINUTE).alias("window_start"), or_unknown("lang").alias("lang"))
-        .agg(F.count("*").alias("messages"), F.max("message_id").alias("last_message_id")),
-        "fresh-counts",
+def message_minutes(entries: DataFrame) -> DataFrame:
+    """``message_id``, minute and language of each log entry that counts: in any language and however late."""
+    return readable_messages(entries, schemas.MESSAGE_HEAD).select(
+        "message_id", floor_time("created_at", MINUTE).alias("window_start"), or_unknown("lang").alias("lang")
     )
-    matched = stored.drop("last_message_id").join(fresh, MINUTE_KEYS, "semi")
-    return fresh.join(matched, MINUTE_KEYS, "left").select(
-        *MINUTE_KEYS,
-        (F.coalesce("toots", F.lit(0)) + F.col("messages")).alias("toots"),
-        (F.coalesce("added", F.lit(0)) + F.col("messages")).alias("added"),
-        _outcome_after_change(F.col("outcome")).alias("outcome"),
-        "last_message_id",
+
+
+def changed_minute_counts(stored: DataFrame, merged: DataFrame) -> DataFrame:
+    """The minutes whose ``added`` differs from their number of messages in ``merged``, which holds all of them."""
+    due = materialize(merged.groupBy(MINUTE_KEYS).agg(F.count("*").alias("messages")), "due-counts")
+    return (
+        due.join(stored.join(due, MINUTE_KEYS, "semi"), MINUTE_KEYS, "left")
+        .where(~F.col("messages").eqNullSafe(F.col("added")))
+        .select(
+            *MINUTE_KEYS,
+            (F.coalesce(F.col("toots") - F.col("added"), F.lit(0)) + F.col("messages")).alias("toots"),
+            F.col("messages").alias("added"),
+            _outcome_after_change(F.col("outcome")).alias("outcome"),
+        )
     )
 
 

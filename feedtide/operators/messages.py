@@ -27,8 +27,9 @@ def encode_entries(posts: DataFrame, id_column: str) -> DataFrame:
 
 
 def decode_fields(entries: DataFrame, schema: StructType) -> DataFrame:
-    """``message_id`` and the body's fields as they were sent; all null if the body is no JSON object."""
-    return entries.withColumn("message", _message(schema)).select("message_id", "message.*")
+    """An entry's id and place, and the body's fields as they were sent; all null if the body is no JSON object."""
+    place = entries.drop("logged_at", "body").columns
+    return entries.withColumn("message", _message(schema)).select(*place, "message.*")
 
 
 def decode_messages(entries: DataFrame, schema: StructType = schemas.MESSAGE) -> DataFrame:

@@ -7,6 +7,7 @@ functions after that see no more rows per language than the calendar has.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedtide import schemas
 from feedtide.functions.times import HOUR, period_number, period_start
 from feedtide.operators.reports import window_date
 
@@ -14,11 +15,19 @@ HOURS_PER_DAY = 24
 HOURS_PER_WEEK = 7 * HOURS_PER_DAY
 
 
+def as_history(counts: DataFrame) -> DataFrame:
+    """Stored counts with the column ``toots``, which the stream job calls ``count``. Fails if a column is missing."""
+    return counts.withColumnRenamed("count", "toots").select(schemas.COUNT_HISTORY.names)
+
+
 def daily_volume(counts: DataFrame) -> DataFrame:
     """Posts per date and language, with their share of the date and the language's seven-day total."""
-    daily = counts.groupBy(window_date(), "lang").agg(
-        F.count("*").alias("windows"), F.sum("toots").alias("toots")
-    )
+    daily = counts.groupBy(window_date(), "lang").agg(F.count("*").alias("windows"), F.sum("toots").alias("toots"))
+    return with_share_and_week(daily)
+
+
+def with_share_and_week(daily: DataFrame) -> DataFrame:
+    """Add ``share`` and ``toots_7d`` to the ``toots`` of each ``date`` and ``lang``."""
     seven_days = Window.partitionBy("lang").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
     return daily.withColumns(
         {

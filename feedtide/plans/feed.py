@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedtide import schemas
-from feedtide.jobs import ingest
+from feedtide.jobs import ingest, maintenance
 from feedtide.jobs.end_to_end import run_feed
 from feedtide.jobs.minute_windows import StreamJob, stored_counts, stored_lengths
 from feedtide.operators import log_audits, status_reports
-from feedtide.operators.messages import ENGLISH, decode_fields, readable_messages
+from feedtide.operators.messages import decode_fields
 from feedtide.plans.workspace import Workspace, dataset_log
 from feedtide.sources.dataset import read_table, stream_table
-from feedtide.streaming.runner import Flow
-from feedtide.streaming.windows import lengths_per_user
 
 
 def publish_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +45,9 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def tail_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the tail job shows, captured in a table instead of printed."""
     space = Workspace(spark)
-    rows = ingest.tail_rows(dataset_log(spark, data_dir), space.runner)
-    space.runner.run(Flow.appending(rows, space.warehouse, "tail"))
-    return space.warehouse.table("tail").read(rows.schema)
+    shown = space.warehouse.table("tail")
+    ingest.tail(dataset_log(spark, data_dir), space.runner, shown.append)
+    return shown.read(StructType([schemas.LOG_ENTRY["message_id"], *schemas.TAIL_MESSAGE]))
 
 
 def stream_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +65,8 @@ def stream_minute_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_minute_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The length table worked out again from the whole log as a batch, with late messages and open minutes."""
-    return lengths_per_user(readable_messages(read_table(spark, data_dir, "feed_messages"), lang=ENGLISH))
+    """Store and return the length table worked out from the whole log, with late messages and open minutes."""
+    return maintenance.rebuild_lengths(read_table(spark, data_dir, "feed_messages"), Workspace(spark).warehouse)
 
 
 def feed_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

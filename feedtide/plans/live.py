@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.jobs import live_views
-from feedtide.jobs.live_views import LiveView, ReplyView
+from feedtide.jobs.live_views import LiveView, RememberingView
 from feedtide.plans.training import saved_model
 from feedtide.plans.workspace import Workspace
 from feedtide.sources.dataset import read_table, stream_table
@@ -21,8 +21,8 @@ def stream_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first English message of each user who is not in the stored history."""
-    history = read_table(spark, data_dir, "length_history")
-    return _caught_up(live_views.new_users(_entries(spark, data_dir), history))
+    history, space = read_table(spark, data_dir, "length_history"), Workspace(spark)
+    return _run_in(space, live_views.new_users(_entries(spark, data_dir), history, space.runner.checkpoints))
 
 
 def stream_hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,18 +53,17 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quick_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replies written within an hour of the post they answer."""
-    posts, space = stream_table(spark, data_dir, "posts"), Workspace(spark)
-    return _run_in(space, live_views.quick_replies(posts, space.runner.checkpoints))
+    return _caught_up(live_views.quick_replies(stream_table(spark, data_dir, "posts")))
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "feed_messages")
 
 
-def _caught_up(view: LiveView) -> DataFrame:
+def _caught_up(view: LiveView | RememberingView) -> DataFrame:
     return _run_in(Workspace(view.rows.sparkSession), view)
 
 
-def _run_in(space: Workspace, view: LiveView | ReplyView) -> DataFrame:
+def _run_in(space: Workspace, view: LiveView | RememberingView) -> DataFrame:
     space.runner.run(view.flow(space.warehouse))
     return view.read(space.warehouse)

@@ -9,6 +9,7 @@ TABLE_SCHEMAS = {
     "posts": schemas.POST,
     "status_events": schemas.STATUS_EVENT,
     "feed_messages": schemas.LOG_ENTRY,
+    "partitioned_messages": schemas.PARTITIONED_ENTRY,
     "count_history": schemas.COUNT_HISTORY,
     "length_history": schemas.LENGTH_WINDOW,
     "labelled_tweets": schemas.LABELLED_TWEET,

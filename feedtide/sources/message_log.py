@@ -8,9 +8,12 @@ Readers of either see ``message_id``, ``logged_at`` and ``body``. Both take the
     Carry on, instead of failing, when messages expire before the job has read them.
 """
 
-from collections.abc import Mapping
+import logging
+from collections import Counter
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +22,25 @@ from feedtide import schemas
 from feedtide.functions.times import to_utc
 from feedtide.sources.dataset import stream_parquet
 from feedtide.storage.folders import Folder
-from feedtide.storage.parquet import ParquetTable
+from feedtide.storage.parquet import ParquetTable, load_name
+
+logger = logging.getLogger(__name__)
 
 # Kafka numbers messages per partition; an id keeps the partition in this many low bits.
 _PARTITION_BITS = 16
 
 
+class MessagesLost(RuntimeError):
+    """Messages have expired that a job had not read."""
+
+
+def report_loss(what: str, accepted: bool) -> None:
+    """Raise :class:`MessagesLost`, or only warn if the job accepts losses."""
+    if not accepted:
+        raise MessagesLost(f"unread messages have expired: {what}")
+    logger.warning("skipping unread messages that have expired: %s", what)
+
+
 class MessageLog(Protocol):
     """What the jobs expect of a log."""
 
@@ -37,13 +53,16 @@ class MessageLog(Protocol):
     def append(self, entries: DataFrame, load_id: str) -> bool:
         """Publish log entries. Returns False if the log can tell that it has this load already."""
 
+    def check_losses(self, progress: Folder) -> None:
+        """Report what has expired before the stream with the checkpoint ``progress`` could read it."""
+
 
 @dataclass(frozen=True)
 class FolderLog:
     """A log of Parquet files, in the order in which they were written. Each load is published once.
 
-    Spark only notices that a file has expired while a batch is reading it. One that goes earlier is skipped
-    even without ``skip_expired``.
+    Each load leaves a receipt with its number of files, an empty folder in ``_receipts``. Whatever makes old
+    files expire must spare those, as they are how a reader learns of files that it never saw.
     """
 
     folder: Folder
@@ -67,7 +86,39 @@ class FolderLog:
         return entries.where(F.unix_micros("_metadata.file_modification_time") > attached_at)
 
     def append(self, entries: DataFrame, load_id: str) -> bool:
-        return ParquetTable(self.folder).append(entries.select(schemas.LOG_ENTRY.names), load_id)
+        load = load_name(load_id)
+        if load in self._receipts():
+            return False
+        is_new = ParquetTable(self.folder).append(entries.select(schemas.LOG_ENTRY.names), load_id)
+        (self.folder / "_receipts" / f"{load},{len((self.folder / load).names())}").create()
+        return is_new
+
+    def check_losses(self, progress: Folder) -> None:
+        """Each loss is reported until it is accepted. What expired before a stream's first start is none."""
+        due, settled = self._receipts(), progress / "settled_loads"
+        present = set(self.folder.parquet_files()) if due else set()
+        expired = _incomplete(due, present)
+        if not settled.exists():
+            expired = due if self.from_newest else expired
+        elif expired := expired.difference(settled.names()):
+            if lost := expired & _incomplete(due, present | self._files_read(progress, expired)):
+                report_loss(f"{', '.join(sorted(lost))} of {self.folder.path}", self.skip_expired)
+        for load in expired:
+            (settled / load).create()
+        settled.create()
+
+    def _receipts(self) -> dict[str, int]:
+        return {load: int(files) for load, files in (name.split(",") for name in (self.folder / "_receipts").names())}
+
+    def _files_read(self, progress: Folder, loads: Collection[str]) -> set[str]:
+        """The files of these loads that the stream has taken up, from the list that its checkpoint keeps of them."""
+        lists = [(progress / "sources" / source).path for source in (progress / "sources").names()]
+        if not lists:
+            return set()
+        taken = self.folder.spark.read.schema("path string").json(lists)
+        file = F.substring_index("path", "/", -2)
+        wanted = F.try_url_decode(F.substring_index(file, "/", 1)).isin(list(loads))
+        return {unquote(name) for (name,) in taken.where(wanted).select(file).distinct().toLocalIterator()}
 
     def _attached_at(self, checkpoints: Folder) -> int | None:
         """When the newest file at the job's first start was written. It is kept with the job's checkpoints."""
@@ -115,6 +166,9 @@ class KafkaLog:
         kafka_records(entries).write.format("kafka").options(**options).save()
         return True
 
+    def check_losses(self, progress: Folder) -> None:
+        """Nothing to do: the Kafka source applies the loss policy itself."""
+
 
 def kafka_entries(records: DataFrame) -> DataFrame:
     """Kafka records as log entries. Ids are unique, and rise with arrival within a partition."""
@@ -128,3 +182,8 @@ def kafka_entries(records: DataFrame) -> DataFrame:
 def kafka_records(entries: DataFrame) -> DataFrame:
     """Log entries as Kafka records, keyed by id so that a busy author cannot fill one partition."""
     return entries.select(F.col("message_id").cast("string").alias("key"), F.col("body").alias("value"))
+
+
+def _incomplete(due: Mapping[str, int], files: Collection[str]) -> set[str]:
+    found = Counter(file.partition("/")[0] for file in files)
+    return {load for load, count in due.items() if found[load] < count}

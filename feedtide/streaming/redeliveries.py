@@ -1,36 +1,34 @@
 """Passing each post of the message log on once, although the log delivers some again."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedtide import schemas
 from feedtide.functions.json_objects import encode_object
-from feedtide.functions.times import epoch_micros, to_instant
-
-# How long after a post's first delivery a copy of it is still recognised.
-HORIZON = "7 days"
-
-_POST = ("username", "created_at", "lang", "content")
-
+from feedtide.functions.times import HOUR, epoch_micros, period_number
+from feedtide.storage.folders import Folder
+from feedtide.storage.scratch import save
+from feedtide.streaming.memory import SlottedMemory
 
-def first_deliveries(messages: DataFrame, horizon: str = HORIZON) -> DataFrame:
-    """Each post once, as soon as it arrives. Messages with equal user, time, language and content are one.
 
-    State holds a SHA-256 digest per post. It expires by ``logged_at``, the log's own clock, so no post is lost
-    because it was written long ago or because another author's clock runs ahead.
+@contextmanager
+def first_deliveries(messages: DataFrame, load_id: str, seen: Folder) -> Iterator[DataFrame]:
+    """Yield the posts of a batch that no earlier batch held, and remember them in ``seen`` once they are stored.
 
-    A stream does not combine duplicates before its shuffle, so they are dropped per input partition first.
-    Otherwise a storm of redeliveries of one post would reach a single task.
+    Messages with equal user, time, language and content are one post. Its SHA-256 digest is kept for good, under
+    the hour in which it was written. A copy has the same hour, so a batch looks only at the hours that it touches,
+    and neither a post nor a copy can come too late.
     """
+    memory = SlottedMemory(seen, "digest binary, slot long")
     identity = encode_object("username", "lang", "content", epoch_micros("created_at").alias("micros"))
-    marked = messages.select(
-        *_POST,
-        F.unhex(F.sha2(identity, 256)).alias("digest"),
-        F.spark_partition_id().alias("origin"),
-        to_instant("logged_at").alias("arrival"),
-    )
-    return (
-        marked.withWatermark("arrival", horizon)
-        .dropDuplicatesWithinWatermark(["digest", "origin"])
-        .dropDuplicatesWithinWatermark(["digest"])
-        .select(*_POST)
-    )
+    marks = {"digest": F.unhex(F.sha2(identity, 256)), "slot": period_number("created_at", HOUR)}
+    posts = messages.select(schemas.UNIQUE_POST.names).distinct().withColumns(marks)
+    with save(posts, "arrivals", slots=F.collect_set("slot")) as arrived:
+        # Copies are few, so finding them first lets Spark broadcast them instead of shuffling the contents.
+        copies = memory.recall(arrived.figures["slots"]).join(arrived.rows, "digest", "semi")
+        fresh = arrived.rows.join(copies, "digest", "anti")
+        yield fresh.select(schemas.UNIQUE_POST.names)
+        memory.remember(fresh.select(*marks), load_id)

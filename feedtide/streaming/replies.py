@@ -5,83 +5,59 @@ every post is kept many times over, and it drops what arrives behind its waterma
 joined, as an ordinary batch, with a narrow Parquet copy of the posts seen so far.
 """
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtide import schemas
-from feedtide.functions.times import DAY, SECOND, epoch_micros, period_number
+from feedtide.functions.times import SECOND, epoch_micros, period_number
 from feedtide.operators.joins import join_group_figures
 from feedtide.operators.posts import distinct_posts
-from feedtide.sources.literals import literal_rows
 from feedtide.storage.folders import Folder
 from feedtide.storage.scratch import save
+from feedtide.streaming.memory import SlottedMemory
 
-_SEEN_POST = "post_id long, parent_id long, username string, micros long, day long"
+_SEEN_POST = "post_id long, parent_id long, username string, micros long, slot long"
 
 
-@dataclass(frozen=True)
-class ReplyMatcher:
-    """Finds the replies written at most ``within_seconds`` after their parent.
+@contextmanager
+def new_matches(posts: DataFrame, load_id: str, seen: Folder, within_seconds: int = 3600) -> Iterator[DataFrame]:
+    """Yield the matches that a batch completes, and remember its posts in ``seen`` once those are stored.
 
-    ``seen`` has one subfolder per day of writing, so a batch reads only the days around its own posts. As
-    it reads those days whole, batches should be minutes apart rather than seconds. The folder belongs to one
-    stream and must be kept as long as that stream's checkpoint.
+    A reply matches if it was written at most ``within_seconds`` after its parent. Posts are filed in time slots of
+    that length, so a batch looks only at its own slots and their neighbours.
     """
-
-    seen: Folder
-    within_seconds: int = 3600
-
-    @contextmanager
-    def new_matches(self, posts: DataFrame, load_id: str) -> Iterator[DataFrame]:
-        """Take in a batch, and yield the matches that it completes. Repeating the last batch repeats them."""
-        with ExitStack() as stack:
-            arrived = stack.enter_context(save(_narrowed(posts), "arrivals", days=F.collect_set("day")))
-            earlier = self._recall(arrived.figures["days"], load_id)
-            # Looking the batch up first lets Spark broadcast a small one, which the anti join alone would not.
-            copies = earlier.join(arrived.rows, "post_id", "semi")
-            fresh = stack.enter_context(save(arrived.rows.join(copies, "post_id", "anti"), "fresh-posts")).rows
-            self._remember(fresh, load_id)
-
-            waiting = earlier.join(fresh.select(F.col("post_id").alias("parent_id")), "parent_id", "semi")
-            replies = fresh.unionByName(waiting).where(F.col("parent_id") != F.col("post_id"))
-            parents = stack.enter_context(save(_parents(replies, fresh.unionByName(earlier)), "parents")).rows
-            yield self._quick(join_group_figures(replies, parents, "parent_id", size="replies", spread_by="post_id"))
-
-    def _recall(self, days: Iterable[int], load_id: str) -> DataFrame:
-        """The posts of other loads that could be a copy of, parent of or reply to a post of these days."""
-        reach = math.ceil(self.within_seconds * SECOND / DAY)
-        wanted = {f"day={day + shift}" for day in days for shift in range(-reach, reach + 1)}
-        paths = [(self.seen / name).path for name in self.seen.names() if name in wanted]
-        if not paths:
-            return literal_rows(self.seen.spark, [], _SEEN_POST)
-        reader = self.seen.spark.read.schema(f"{_SEEN_POST}, load string").option("basePath", self.seen.path)
-        return reader.parquet(*paths).where(F.col("load") != load_id).drop("load")
-
-    def _remember(self, fresh: DataFrame, load_id: str) -> None:
-        writer = fresh.withColumn("load", F.lit(load_id)).hint("rebalance", "day").write.partitionBy("day", "load")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.seen.path)
-
-    def _quick(self, pairs: DataFrame) -> DataFrame:
+    memory, within = SlottedMemory(seen, _SEEN_POST), within_seconds * SECOND
+    with ExitStack() as stack:
+        arrived = stack.enter_context(save(_narrowed(posts, within), "arrivals", slots=F.collect_set("slot")))
+        earlier = memory.recall({slot + shift for slot in arrived.figures["slots"] for shift in (-1, 0, 1)})
+        # Looking the batch up first lets Spark broadcast a small one, which the anti join alone would not.
+        copies = earlier.join(arrived.rows, "post_id", "semi")
+        fresh = stack.enter_context(save(arrived.rows.join(copies, "post_id", "anti"), "fresh-posts")).rows
+
+        waiting = earlier.join(fresh.select(F.col("post_id").alias("parent_id")), "parent_id", "semi")
+        replies = fresh.unionByName(waiting).where(F.col("parent_id") != F.col("post_id"))
+        replies = stack.enter_context(save(replies, "replies"))
+        parents = stack.enter_context(save(_parents(replies.rows, fresh.unionByName(earlier)), "parents")).rows
+        pairs = join_group_figures(replies.rows, parents, "parent_id", "replies", "post_id", largest=replies.count)
         delay = F.col("micros") - F.col("parent_micros")
-        return (
-            pairs.where(delay.between(0, self.within_seconds * SECOND))
+        yield (
+            pairs.where(delay.between(0, within))
             .select("post_id", "parent_id", "username", "parent_user", delay / SECOND)
             .toDF(*schemas.QUICK_REPLY.names)
         )
+        memory.remember(fresh, load_id)
 
 
-def _narrowed(posts: DataFrame) -> DataFrame:
+def _narrowed(posts: DataFrame, slot_length: int) -> DataFrame:
     return distinct_posts(
         posts.where(F.col("created_at").isNotNull()),
         F.col("in_reply_to_id").alias("parent_id"),
         "username",
         epoch_micros("created_at").alias("micros"),
-        period_number("created_at", DAY).alias("day"),
+        period_number("created_at", slot_length).alias("slot"),
     )
 
 

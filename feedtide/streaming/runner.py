@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.session import default_settings, runs_in_one_process
+from feedtide.sources.message_log import MessageLog
 from feedtide.storage.folders import Folder
 from feedtide.storage.scratch import cached
 from feedtide.storage.warehouse import Warehouse
@@ -25,7 +26,6 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Sketches are small, so a task can hold thousands before it has to sort its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 # On a local disk Hadoop keeps checksums of its own, and Spark's usual checkpoint manager starts several
 # processes for each file that it renames.
@@ -42,26 +42,21 @@ _POLL_SECONDS = 0.2
 
 @dataclass(frozen=True)
 class Flow:
-    """A stream and its sink. The name is that of its checkpoint, so it must stay the same across runs."""
+    """A stream and its sink. The name is that of its checkpoint, so it must stay the same across runs.
+
+    ``sink`` is told the checkpoint folder, in which it may keep things of its own, and returns where batches go.
+    """
 
     name: str
-    writer: DataStreamWriter
+    rows: DataFrame
+    sink: Callable[[Folder], Deliver]
+    mode: str = "append"
+    log: MessageLog | None = None
 
     @classmethod
     def delivering(cls, name: str, rows: DataFrame, deliver: Deliver, mode: str = "append") -> "Flow":
-        """Hand each micro-batch to ``deliver``. If that raises, the stream stops and a restart repeats it.
-
-        The load id holds the id that Spark gave the checkpoint, so streams can share a table and a job that
-        starts afresh is not mistaken for a repeat.
-        """
-
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
-            stream_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-            if not deliver(batch, f"{stream_id}-{batch_id}"):
-                # State is only saved for a batch that has been computed.
-                batch.write.format("noop").mode("append").save()
-
-        return cls(name, rows.writeStream.outputMode(mode).foreachBatch(write_batch))
+        """Hand each micro-batch to ``deliver``. If that raises, the stream stops and a restart repeats it."""
+        return cls(name, rows, lambda _: deliver, mode)
 
     @classmethod
     def appending(cls, rows: DataFrame, warehouse: Warehouse, table: str) -> "Flow":
@@ -86,6 +81,10 @@ class Flow:
 
         return cls.delivering(name, rows, deliver_parts)
 
+    def watching(self, log: MessageLog) -> "Flow":
+        """Apply the loss policy of the log that the flow reads, before it starts and before each batch."""
+        return replace(self, log=log)
+
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -99,11 +98,28 @@ class StreamRunner:
     every: str | None = None
 
     def start(self, flow: Flow) -> StreamingQuery:
-        """Start one flow in the background."""
+        """Start one flow in the background.
+
+        A batch's load id holds the id that Spark gave the checkpoint, so streams can share a table and a job that
+        starts afresh is not mistaken for a repeat.
+        """
+        progress = self.checkpoints / flow.name
+        deliver = flow.sink(progress)
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            if flow.log:
+                flow.log.check_losses(progress)
+            stream_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
+            if not deliver(batch, f"{stream_id}-{batch_id}"):
+                # State is only saved for a batch that has been computed.
+                batch.write.format("noop").mode("append").save()
+
+        if flow.log:
+            flow.log.check_losses(progress)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = flow.writer.queryName(flow.name).trigger(**trigger)
+        writer = flow.rows.writeStream.outputMode(flow.mode).foreachBatch(write_batch).trigger(**trigger)
         with default_settings(self.checkpoints.spark, self._defaults()):
-            return writer.option("checkpointLocation", (self.checkpoints / flow.name).path).start()
+            return writer.start(queryName=flow.name, checkpointLocation=progress.path)
 
     def run(self, *flows: Flow) -> None:
         """Run flows side by side until all have ended. The first failure stops the rest and is raised."""

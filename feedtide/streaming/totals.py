@@ -41,16 +41,24 @@ def active_user_totals(messages: DataFrame) -> DataFrame:
 
 
 def newcomers(messages: DataFrame, known_users: DataFrame) -> DataFrame:
-    """The earliest message of each user whose ``username`` is not among the static ``known_users``.
+    """The earliest message of each user whose ``username`` is not among ``known_users``.
 
-    Messages are reduced to one row per user before the join, so a busy account cannot skew it.
+    Those are a stream too, which must deliver them all in its first batch. They then rest in the state store, which
+    is hashed by user and lies on disk, so a later batch looks up its own users and scans nothing.
     """
-    first = F.min(F.struct("created_at", "message_id"))
+    first = F.min("message")
     return (
         signed(messages)
+        .select("username", F.struct("created_at", "message_id").alias("message"))
+        .unionByName(known_users, allowMissingColumns=True)
         .groupBy("username")
-        .agg(first["created_at"].alias("first_at"), first["message_id"].alias("first_message_id"))
-        .join(known_users, "username", "anti")
+        .agg(
+            first["created_at"].alias("first_at"),
+            first["message_id"].alias("first_message_id"),
+            F.bool_or(F.col("message").isNull()).alias("is_known"),
+        )
+        .where(~F.col("is_known"))
+        .drop("is_known")
     )
 
 

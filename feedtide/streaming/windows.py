@@ -9,23 +9,31 @@ from pyspark.sql import functions as F
 
 from feedtide.functions.columns import or_unknown
 from feedtide.functions.text import tag_set
-from feedtide.functions.times import to_instant, to_utc
+from feedtide.functions.times import DAY, duration_micros, epoch_micros, from_epoch_micros
 from feedtide.ml.scoring import mood
 
 # The default window length, and how long a window waits for stragglers.
 WINDOW = "1 minute"
 DELAY = "1 minute"
 
+# From the year 1 to beyond 1970.
+_LEAD = 720_720 * DAY
 
-def with_event_time(rows: DataFrame, delay: str) -> DataFrame:
-    """Add ``created_at`` as ``event_time``, with a watermark that trails it by ``delay``."""
-    return rows.withColumn("event_time", to_instant("created_at")).withWatermark("event_time", delay)
+
+def with_event_time(rows: DataFrame, delay: str, step: str) -> DataFrame:
+    """Add ``event_time`` for windows that start every ``step``, with a watermark that trails it by ``delay``.
+
+    Spark's watermark starts at 1970 and would drop every earlier row. So ``event_time`` runs ahead of ``created_at``
+    by a whole number of steps, about 1,973 years.
+    """
+    ahead = F.timestamp_micros(epoch_micros("created_at") + _lead(step))
+    return rows.withColumn("event_time", ahead).withWatermark("event_time", delay)
 
 
 def counts_per_language(messages: DataFrame, window: str = WINDOW, delay: str = DELAY) -> DataFrame:
     """The number of messages per window and language."""
-    counted = with_event_time(messages, delay).groupBy(F.window("event_time", window), "lang").count()
-    return counted.select(*_bounds(), or_unknown("lang").alias("lang"), "count")
+    counted = with_event_time(messages, delay, window).groupBy(F.window("event_time", window), "lang").count()
+    return counted.select(*_bounds(window), or_unknown("lang").alias("lang"), "count")
 
 
 def lengths_per_user(messages: DataFrame, window: str = WINDOW, delay: str = DELAY) -> DataFrame:
@@ -34,10 +42,10 @@ def lengths_per_user(messages: DataFrame, window: str = WINDOW, delay: str = DEL
     Nameless messages are shown as ``unknown``, but stay apart from a user who has that name.
     """
     return (
-        with_event_time(messages.select("created_at", "username", F.length("content").alias("length")), delay)
+        with_event_time(messages.select("created_at", "username", F.length("content").alias("length")), delay, window)
         .groupBy(F.window("event_time", window), "username")
         .agg(F.avg("length").alias("avg_len"))
-        .select(*_bounds(), or_unknown("username").alias("username"), "avg_len")
+        .select(*_bounds(window), or_unknown("username").alias("username"), "avg_len")
     )
 
 
@@ -47,28 +55,28 @@ def counts_per_tag(
     """The number of messages per sliding window and tag."""
     uses = messages.select("created_at", F.explode(tag_set("hashtags")).alias("tag"))
     return (
-        with_event_time(uses, delay)
+        with_event_time(uses, delay, slide)
         .groupBy(F.window("event_time", window, slide), "tag")
         .agg(F.count("*").alias("messages"))
-        .select(*_bounds(), "tag", "messages")
+        .select(*_bounds(slide), "tag", "messages")
     )
 
 
 def mood_per_window(scored: DataFrame, window: str = WINDOW, delay: str = DELAY) -> DataFrame:
     """The mood of scored messages per window."""
     moods = (
-        with_event_time(scored.select("created_at", "probability"), delay)
+        with_event_time(scored.select("created_at", "probability"), delay, window)
         .groupBy(F.window("event_time", window))
         .agg(*mood())
     )
-    return moods.select(to_utc("window.start").alias("window_start"), "*").drop("window")
+    return moods.select(_bounds(window)[0], "*").drop("window")
 
 
 def sessions_per_user(messages: DataFrame, pause: str = "30 minutes", delay: str = DELAY) -> DataFrame:
     """Each named user's runs of messages without a break longer than ``pause``."""
     named = messages.where(F.col("username").isNotNull()).select("username", "created_at")
     return (
-        with_event_time(named, delay)
+        with_event_time(named, delay, pause)
         .groupBy(F.session_window("event_time", pause), "username")
         .agg(
             F.min("created_at").alias("first_at"),
@@ -79,5 +87,10 @@ def sessions_per_user(messages: DataFrame, pause: str = "30 minutes", delay: str
     )
 
 
-def _bounds() -> list[Column]:
-    return [to_utc("window.start").alias("window_start"), to_utc("window.end").alias("window_end")]
+def _bounds(step: str) -> list[Column]:
+    ends = ("start", "end")
+    return [from_epoch_micros(F.unix_micros(f"window.{end}") - _lead(step)).alias(f"window_{end}") for end in ends]
+
+
+def _lead(step: str) -> Column:
+    return _LEAD - _LEAD % duration_micros(step)

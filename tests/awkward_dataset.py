@@ -7,7 +7,7 @@ Monday and the start of daylight saving in the test session's zone.
 import json
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
-from itertools import cycle
+from itertools import count, cycle
 from pathlib import Path
 from random import Random
 
@@ -47,6 +47,7 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
         labelled_csv=enumerate(_csv_line(random).encode("latin-1", "ignore") for _ in range(200)),
         stop_words=[("the",), ("dont",), ("RAIN",)],
         probe_sentences=[(1, "GOOD tea"), (2, "good!"), (3, "zzz")],
+        partitioned_messages=_partitioned_entries(random),
     )
 
 
@@ -129,6 +130,15 @@ def _log_entries(random: Random) -> Iterator[tuple]:
         yield number * 7 - 100, _time(random), value
 
 
+def _partitioned_entries(random: Random) -> Iterator[tuple]:
+    """A night with a message a minute. Partition 2 lives only between midnight and one, and 3 opens after that."""
+    offsets = {0: count(2**40), 1: count(7), 2: count(), 3: count()}
+    for minute, (message_id, _, value) in enumerate(_log_entries(random)):
+        partition = random.choice([0, 0, 1, *[2] * (360 <= minute < 420), *[3] * (minute >= 420)])
+        logged_at = datetime(2025, 3, 5, 18) + timedelta(minutes=minute)
+        yield message_id, logged_at, value, partition, next(offsets[partition])
+
+
 def _windows(random: Random, keys: list[str | None], values: list) -> Iterator[tuple]:
     for _ in range(400):
         start = _time(random).replace(second=0, microsecond=0)

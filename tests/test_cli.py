@@ -5,11 +5,13 @@ import sys
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 import feedtide
 from feedtide.cli.arguments import build_parser
 from feedtide.cli.context import Context
 from feedtide.jobs import maintenance
+from feedtide.jobs.minute_windows import stored_counts
 from feedtide.plans import sql
 from feedtide.sources.dataset import table_path
 from tests.support import assert_matches_sql, body, dataset, deliver, rows_of
@@ -66,6 +68,28 @@ def test_tables_are_kept_current(run, warehouse):
     assert maintenance.PostArchive(warehouse).read().count() and maintenance.UserTotals(warehouse).read().count()
 
 
+def test_the_stream_jobs_own_tables_feed_the_reports_and_the_upkeep(run, warehouse, capsys):
+    run("stream --log {feed_messages} --warehouse {tables} --checkpoints {here}/progress")
+    streamed = sum(count for (count,) in rows_of(stored_counts(warehouse), "count"))
+    run("volume --warehouse {tables}")
+    run("merge-counts --history {tables}/toot_counts_window --messages {feed_messages} --warehouse {tables}")
+    run("rebuild-lengths --messages {feed_messages} --warehouse {tables}")
+    run("expire --warehouse {tables} --days 0")
+
+    shown = capsys.readouterr().out
+    assert "toots_7d" in shown and "NULL" not in shown
+    merged = rows_of(maintenance.MinuteCounts(warehouse).read(), "toots", "added")
+    assert sum(toots - added for toots, added in merged) == streamed > 0
+    rebuilt = warehouse.keyed_table("rebuilt_lengths", []).read()
+    assert_matches_sql(rebuilt, sql.statement("rebuild_minute_lengths"), dataset("sf0.001"))
+    assert len({start.date() for (start,) in rows_of(stored_counts(warehouse), "window_start")}) == 1
+
+
+def test_input_that_lacks_a_column_is_refused(run):
+    with pytest.raises(AnalysisException, match="username"):
+        run("add-totals --lengths {count_history} --warehouse {tables} --load-id all")
+
+
 def test_users_are_counted_from_stored_summaries(run, warehouse, capsys):
     run("count-users --posts {posts} --warehouse {tables}")
     assert warehouse.folder.names() == ["daily_user_summaries"]

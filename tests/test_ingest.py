@@ -1,6 +1,8 @@
 """Publishing to the log, archiving it and watching it. All statuses and messages are made up."""
 
+import io
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +15,9 @@ from feedtide.jobs.batch_report import DAILY_STATS_TABLE, USER_ACTIVITY_TABLE
 from feedtide.jobs.end_to_end import run_feed
 from feedtide.plans.feed import replay_posts_to_log
 from feedtide.sources.dataset import read_table, stream_parquet
-from feedtide.sources.message_log import KafkaLog, kafka_entries, kafka_records
+from feedtide.sources.literals import literal_rows
+from feedtide.sources.message_log import KafkaLog, MessagesLost, kafka_entries, kafka_records
+from feedtide.sources.partitioned_log import PartitionedLog
 from tests.support import (
     NOON,
     FailingWarehouse,
@@ -97,6 +101,39 @@ def test_the_archiver_keeps_bad_bodies_and_resumes(log, warehouse, runner):
     )
 
 
+def test_the_tail_prints_every_message_of_a_large_batch_on_a_line_of_its_own(log, runner):
+    deliver(log, *(body(content=f"line {number}\n\x1b[2J") for number in range(2748)))
+    out = io.StringIO()
+    ingest.tail(log, runner, ingest.printer(out))
+    expected = {f"|{number + 1}|NULL|NULL|ann|line {number}\\n\\x1b[2J|[]|NULL|NULL|" for number in range(2748)}
+    assert sorted(out.getvalue().splitlines()[2:]) == sorted(expected)
+
+
+def test_the_tail_names_the_lost_offsets_of_new_and_emptied_partitions_and_skips_nothing_else(spark, folder, runner):
+    log, shown = PartitionedLog(folder / "log", from_newest=True), []
+
+    def arrive(load_id: str, *places: tuple[int, int]) -> None:
+        log.append(literal_rows(spark, [(0, NOON, None, *place) for place in places], schemas.PARTITIONED_ENTRY), load_id)
+
+    def show(batch, load_id: str) -> bool:
+        shown.extend(rows_of(batch, "log_partition", "log_offset"))
+        return True
+
+    arrive("history", (0, 2**40), (1, 5))
+    ingest.tail_partitions(log, runner, show)
+    arrive("unread", (1, 6), (1, 7), (2, 0))
+    arrive("rest", (0, 2**40 + 1), (2, 1))
+    for name in ("load=history", "load=unread"):
+        (log.segments / name).move_to(folder / name)
+    with pytest.raises(MessagesLost, match="expired: offsets 6 to 7 of partition 1, offsets 0 to 0 of partition 2$"):
+        ingest.tail_partitions(log, runner, show)
+    assert shown == []
+
+    ingest.tail_partitions(replace(log, skip_expired=True), runner, show)
+    ingest.tail_partitions(log, runner, show)
+    assert shown == [(0, 2**40 + 1), (2, 1)]
+
+
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 def test_replayed_messages_decode_to_the_posts(spark, datasets, data):
     posts = read_table(spark, datasets[data], "posts").toArrow().to_pylist()

@@ -7,21 +7,32 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from feedtide import schemas
-from feedtide.jobs import live_views
+from feedtide.jobs import ingest, live_views
 from feedtide.plans import sql
 from feedtide.sources.dataset import read_table, stream_parquet
-from tests.support import FailingWarehouse, assert_matches_sql, assert_rows, at, body, deliver, post, post_rows
+from feedtide.streaming.memory import SlottedMemory
+from tests.support import (
+    FailingWarehouse,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    body,
+    deliver,
+    duckdb_over,
+    post,
+    post_rows,
+)
 
 
 @pytest.fixture
 def catch_up(log, warehouse, runner):
     """Deliver messages, run a view from its checkpoint and return its table."""
 
-    def run(make_view, *bodies: bytes):
-        deliver(log, *bodies)
+    def run(make_view, *bodies: bytes, logged_at: datetime = at(), target=warehouse):
+        deliver(log, *bodies, logged_at=logged_at)
         view = make_view(log.stream(runner.checkpoints))
-        runner.run(view.flow(warehouse))
-        return view.read(warehouse)
+        runner.run(view.flow(target))
+        return view.read(target)
 
     return run
 
@@ -36,7 +47,7 @@ def test_totals_do_not_depend_on_how_the_log_is_cut(spark, datasets, log, wareho
         views = {
             "stream_language_hours": live_views.language_hours(entries),
             "stream_user_totals": live_views.user_totals(entries),
-            "stream_new_users": live_views.new_users(entries, history),
+            "stream_new_users": live_views.new_users(entries, history, runner.checkpoints),
         }
         runner.run(*(view.flow(warehouse) for view in views.values()))
     for name, view in views.items():
@@ -85,6 +96,36 @@ def test_no_post_is_lost_to_a_wrong_clock(catch_up):
     assert_rows(table.select("created_at"), [(ahead,), (at(0),), (reset,)])
 
 
+def test_a_copy_a_month_later_is_dropped(catch_up):
+    for day in (0, 15, 30):
+        table = catch_up(live_views.unique_posts, body(), body(at(days=day)), logged_at=at(days=day))
+    assert_rows(table.select("created_at"), [(at(days=day),) for day in (0, 15, 30)])
+
+
+def test_a_replay_of_old_posts_is_passed_on_whole(spark, datasets, log, catch_up):
+    log.append(read_table(spark, datasets["sample"], "feed_messages"), "feed")
+    live = catch_up(live_views.unique_posts).count()
+    ingest.replay_posts(read_table(spark, datasets["sample"], "posts"), log)
+    with duckdb_over(datasets["sample"]) as connection:
+        archived = connection.sql("SELECT DISTINCT username, created_at, lang, content FROM posts")
+        assert catch_up(live_views.unique_posts).count() == live + len(archived.filter("created_at IS NOT NULL"))
+
+
+@pytest.mark.parametrize("after_writing", [False, True])
+def test_unique_posts_survive_a_failed_write(catch_up, warehouse, after_writing):
+    with pytest.raises(StreamingQueryException, match="table is down"):
+        catch_up(live_views.unique_posts, body(), target=FailingWarehouse(warehouse, "unique_posts", 0, after_writing))
+    assert_rows(catch_up(live_views.unique_posts, body(), body(at(1))).select("created_at"), [(at(0),), (at(1),)])
+
+
+def test_a_lookup_reads_few_files_however_many_batches_there_were(spark, folder):
+    memory = SlottedMemory(folder, "id long, slot long")
+    for batch in range(20):
+        memory.remember(spark.range(batch, batch + 1, 1, 1).withColumn("slot", F.col("id") % 2 * -99), str(batch))
+    assert_rows(memory.recall({-99, 5000}), [(batch, -99) for batch in range(1, 20, 2)])
+    assert len(memory.recall({-99, 5000}).inputFiles()) == 3
+
+
 @pytest.fixture
 def match_replies(spark, tmp_path, warehouse, runner):
     """Deliver posts, run the reply view from its checkpoint and return its table."""
@@ -92,7 +133,7 @@ def match_replies(spark, tmp_path, warehouse, runner):
     def run(*posts: dict, target=warehouse):
         path = str(tmp_path / "posts")
         post_rows(spark, posts).write.mode("append").parquet(path)
-        view = live_views.quick_replies(stream_parquet(spark, path, schemas.POST), runner.checkpoints)
+        view = live_views.quick_replies(stream_parquet(spark, path, schemas.POST))
         runner.run(view.flow(target))
         return view.read(target)
 

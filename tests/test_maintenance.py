@@ -3,16 +3,33 @@
 import io
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedtide import schemas
 from feedtide.jobs import maintenance
+from feedtide.jobs.backfill import stream_and_backfill, volume_by_origin
 from feedtide.jobs.batch_report import DAILY_STATS_TABLE, USER_ACTIVITY_TABLE, run_batch_report
+from feedtide.jobs.expiry import WindowHistory
+from feedtide.jobs.minute_windows import COUNTS_TABLE, stored_counts
 from feedtide.operators import reports
 from feedtide.plans import sql
 from feedtide.sources.dataset import read_table
 from feedtide.sources.literals import literal_rows
-from tests.support import assert_matches_sql, assert_rows, at, post, post_rows, rows_of, status, status_events
+from feedtide.storage.parquet import KeyedParquetTable, ParquetTable
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    body,
+    deliver,
+    log_entries,
+    post,
+    post_rows,
+    rows_of,
+    status,
+    status_events,
+)
 
 
 def test_the_batch_job_replaces_its_tables_and_shows_the_other_reports(spark, datasets, any_warehouse):
@@ -26,6 +43,21 @@ def test_the_batch_job_replaces_its_tables_and_shows_the_other_reports(spark, da
     assert "total_windows" in out.getvalue() and "20000.0" in out.getvalue()
 
 
+def test_reports_are_shown_in_their_order(spark, warehouse):
+    def windows(schema, **days_by_name):
+        rows = [(at(days=day), at(1, days=day), name, None) for name, days in days_by_name.items() for day in days]
+        return literal_rows(spark, rows, schema)
+
+    counts = windows(schemas.COUNT_WINDOW, de=[1, 1, 0], en=[1, 0, 0])
+    lengths = windows(schemas.LENGTH_WINDOW, cy=[0] * 4, bo=[0] * 5, ann=[0] * 4)
+    out = io.StringIO()
+    run_batch_report(counts, lengths, warehouse).show(out)
+    shown = out.getvalue().replace(" ", "").replace("\n", "").replace("2025-03-", "")
+    assert "|bo|5||ann|4||cy|4|" in shown
+    assert "|05|en|2||05|de|1||06|de|2||06|en|1|" in shown
+    assert "|05|3||06|3|" in shown
+
+
 def test_user_totals_equal_one_pass_however_the_loads_are_cut(spark, datasets, warehouse):
     lengths = read_table(spark, datasets["awkward"], "length_history")
     totals = maintenance.UserTotals(warehouse)
@@ -52,6 +84,84 @@ def test_a_growing_log_can_be_merged_again_and_again(spark, datasets, warehouse)
     assert_matches_sql(counts.read(), sql.statement("merge_minute_counts"), data_dir)
 
 
+def test_loads_can_be_merged_in_any_order(spark, datasets, any_warehouse):
+    data_dir = datasets["sample"]
+    entries = read_table(spark, data_dir, "feed_messages")
+    counts = maintenance.MinuteCounts(any_warehouse)
+    counts.start_from(read_table(spark, data_dir, "count_history").withColumnRenamed("toots", "count"))
+    for offered in (entries.where(F.hour("logged_at") < 12), entries.where("message_id % 8 = 0"), entries):
+        counts.merge(offered)
+    assert_matches_sql(counts.read(), sql.statement("merge_minute_counts"), data_dir)
+
+
+def test_a_merge_that_stops_after_its_ledger_is_made_good(spark, warehouse, monkeypatch):
+    counts, entries = maintenance.MinuteCounts(warehouse), log_entries(spark, [body(), body()])
+    counts.start_from(literal_rows(spark, [(at(0), at(1), "en", 5)], schemas.COUNT_HISTORY))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(KeyedParquetTable, "upsert", lambda *_: 1 / 0)
+        counts.merge(entries)
+    counts.merge(entries)
+    assert_rows(counts.read(), [(at(0), "en", 7, 2, "updated")])
+
+
+def test_a_backfill_adds_what_the_stream_left_out_once(spark, log, any_warehouse, runner):
+    history = literal_rows(spark, [(at(0), at(1), "en", 5)], schemas.COUNT_HISTORY)
+    on_time = [body(at(0)), body(at(0), lang=None), body(at(1), lang=None), body(at(2, 59))]
+    for bodies in (on_time, [body(at(0, 30))], []):
+        deliver(log, *bodies)
+        report = stream_and_backfill(history, log, any_warehouse, runner)
+    assert_rows(report.drop("date"), [("en", 5, 1, 1, 7, 0.875, 7), ("unknown", 0, 0, 1, 1, 0.125, 1)])
+    assert stored_counts(any_warehouse).count() == 4
+
+
+def test_the_volume_report_fails_on_a_missing_column(spark, warehouse):
+    history = literal_rows(spark, [(at(0), at(1), "en", 5)], schemas.COUNT_HISTORY)
+    warehouse.table(COUNTS_TABLE).overwrite(history.withColumn("origin", F.lit("earlier")))
+    with pytest.raises(Exception, match="lack the column count"):
+        rows_of(volume_by_origin(warehouse))
+
+
+def stored_history(spark, warehouse) -> WindowHistory:
+    history = WindowHistory(warehouse)
+    counts = [(at(minutes, days=-2), at(), "en", 3) for minutes in (0, 719, 720)]
+    lengths = [(at(days=day), at(), "ann", value) for day, value in ((-9, None), (-2, 1.5), (-2, None), (0, 4.0))]
+    history.store(literal_rows(spark, counts, schemas.COUNT_WINDOW), literal_rows(spark, lengths, schemas.LENGTH_WINDOW))
+    return history
+
+
+AFTER_EXPIRY = [
+    ("day", at(-720, days=-2), "en", 2, 2, 6.0),
+    ("minute", at(-720, days=-1), "en", 1, 1, 3.0),
+    ("day", at(-720, days=-9), "ann", 1, 0, None),
+    ("day", at(-720, days=-2), "ann", 2, 1, 1.5),
+    ("minute", at(0), "ann", 1, 1, 4.0),
+]
+
+
+def test_expiring_again_changes_nothing(spark, any_warehouse):
+    history = stored_history(spark, any_warehouse)
+    for _ in range(2):
+        history.expire(days_to_keep=1)
+    assert_rows(history.read().drop("source"), AFTER_EXPIRY)
+
+
+@pytest.mark.parametrize("stop_at", ["avg_toot_length_kept", "avg_toot_length"])
+def test_expiry_that_stops_in_the_middle_of_a_write_loses_and_doubles_nothing(spark, warehouse, monkeypatch, stop_at):
+    history, overwrite = stored_history(spark, warehouse), ParquetTable.overwrite
+
+    def stopping(table: ParquetTable, rows) -> None:
+        stops = table.folder.path.endswith(stop_at)
+        overwrite(table, rows.limit(0) if stops else rows)
+        if stops:
+            raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(ParquetTable, "overwrite", stopping)
+        history.expire(days_to_keep=1)
+    history.expire(days_to_keep=1)
+    assert_rows(history.read().drop("source"), AFTER_EXPIRY)
+
+
 def test_status_events_may_come_in_any_order_and_again(spark, datasets, warehouse):
     data_dir = datasets["awkward"]
     events = read_table(spark, data_dir, "status_events")

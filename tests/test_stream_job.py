@@ -3,12 +3,14 @@
 import time
 from contextlib import nullcontext
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedtide.jobs.minute_windows import COUNTS_TABLE, LENGTHS_TABLE, StreamJob, stored_counts, stored_lengths
+from feedtide.sources.message_log import MessagesLost
 from feedtide.streaming.progress import ProgressLog
 from feedtide.streaming.runner import Flow, StreamRunner
 from tests.support import FailingWarehouse, assert_rows, at, body, deliver, log_entries, rows_of
@@ -95,6 +97,12 @@ def test_language_window_and_delay_can_be_chosen(log, warehouse, runner):
     assert_rows(stored_counts(warehouse), [(at(0), at(5), lang, 1) for lang in ("en", "de", "unknown")])
 
 
+def test_windows_before_1970_are_kept_and_start_at_whole_steps_from_then(log, warehouse, runner):
+    deliver(log, body("1970-01-01 00:00:00+01:00"), body(datetime(1970, 1, 1, 0, 18)), body(at(0)))
+    runner.run(StreamJob(log, warehouse, runner, window="17 minutes").counts_flow())
+    assert counts(warehouse) == [(datetime(1969, 12, 31, 22, 52), 1), (datetime(1970, 1, 1, 0, 17), 1)]
+
+
 def test_a_message_from_the_future_can_be_kept_from_closing_windows(log, warehouse, runner):
     job = StreamJob(log, warehouse, runner, max_lead_seconds=120)
     for bodies in ([body(at(0)), body(at(days=365))], [body(at(0, 30)), body(at(2))]):
@@ -124,6 +132,26 @@ def test_messages_after_attaching_count_whatever_their_ids(spark, log, warehouse
     assert counts(warehouse) == [(at(1), 1)]
 
 
+def test_only_unread_messages_that_expire_during_a_stop_are_a_loss(log, warehouse, runner, caplog):
+    deliver(log, body(at(0)))
+    expire(log, delivery=0)
+    deliver(log, body(at(1)))
+    run_counts(log, warehouse, runner)
+    expire(log, delivery=1)
+    deliver(log, body(at(2)))
+    deliver(log, body(at(3)), body(at(9)))
+    expire(log, delivery=2)
+    for _ in range(2):
+        with pytest.raises(MessagesLost, match="expired: load=2 of"):
+            run_counts(log, warehouse, runner)
+    assert counts(warehouse) == []
+
+    run_counts(replace(log, skip_expired=True), warehouse, runner)
+    run_counts(log, warehouse, runner)
+    assert counts(warehouse) == [(at(1), 1), (at(3), 1)]
+    assert caplog.text.count("skipping unread messages that have expired: load=2") == 1
+
+
 def test_the_job_carries_on_when_a_planned_batch_expires_during_a_stop(log, warehouse, runner):
     deliver(log, body(at(0)))
     with pytest.raises(StreamingQueryException, match="table is down"):

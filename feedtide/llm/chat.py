@@ -131,6 +131,7 @@ def format_turns(
         )
     )
     in_part = Window.partitionBy("part").orderBy("turn", "role", "text")
+    # A merge join leaves the rows dealt out by part, so the texts are shuffled only once.
     walked = rows.join(entries.hint("merge"), "part").withColumns(
         {
             "position": F.col("turns_before") + F.row_number().over(in_part) - 1,

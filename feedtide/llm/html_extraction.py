@@ -21,8 +21,8 @@ from feedtide.llm.frames import map_texts
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 # Factors for containers that a page marks as its content, by tag or by name.
 TAG_BONUS, NAME_BONUS = 3.0, 1.5
-# The share of the best score that a sibling needs, if it is marked up like the best container and if it is not.
-TWIN_SHARE, SIBLING_SHARE = 0.1, 0.75
+# The share of the best score that a sibling needs: with the same tag and names, with the same bare tag, and else.
+TWIN_SHARE, BARE_TWIN_SHARE, SIBLING_SHARE = 0.1, 0.3, 0.75
 # A container with more of its text in links, and fewer other characters, is a menu.
 MAX_LINK_DENSITY, MENU_CHARS = 0.5, 200
 
@@ -163,7 +163,9 @@ class _Page:
         names, hidden = _names_and_hiding(attributes)
         clutter = hidden or tag in _CLUTTER_TAGS or bool(names & _CLUTTER_NAMES)
         if tag == "br":
-            self._end_block() if self.after_break else self.pieces.append(" ")
+            if self.after_break:
+                self._end_block()
+            self.pieces.append(" ")
             self.after_break = True
         elif tag in _BLOCKS or tag == "hr":
             self._end_block()
@@ -175,9 +177,10 @@ class _Page:
                 self.elements.append(self.current)
                 self.open_tags[tag] += 1
         elif tag not in _VOID and not attributes.endswith(('"/', " /")) and attributes != "/":
-            if clutter and not self.muted_depth:
-                self.muted_tag, self.muted_in = tag, self.current
-            self.muted_depth += tag == self.muted_tag and (clutter or bool(self.muted_depth))
+            if self.muted_depth:
+                self.muted_depth += tag == self.muted_tag
+            elif clutter and self.current.tag != "pre":
+                self.muted_tag, self.muted_depth, self.muted_in = tag, 1, self.current
             self.in_link |= tag == "a" and "href" in attributes.lower()
 
     def _end(self, tag: str) -> None:
@@ -266,7 +269,8 @@ def _with_siblings(best: _Element, elements: list[_Element]) -> set[_Element]:
             return best.tag != "article" and sibling.link_density() < MAX_LINK_DENSITY / 2
         if (sibling.tag, sibling.names) != (best.tag, best.names):
             return best.tag != "article" and peaks[sibling] >= SIBLING_SHARE * peaks[best]
-        is_marked = best.tag == "section" or best.names & _CONTENT_NAMES
-        return sibling.link_density() <= MAX_LINK_DENSITY and (is_marked or peaks[sibling] >= TWIN_SHARE * peaks[best])
+        if best.tag == "section" or best.names & _CONTENT_NAMES:
+            return sibling.link_density() <= MAX_LINK_DENSITY
+        return peaks[sibling] >= (TWIN_SHARE if best.names else BARE_TWIN_SHARE) * peaks[best]
 
     return {best} | {element for element in elements if element.parent is best.parent and continues(element)}

@@ -5,12 +5,15 @@ dataset folder with the ``labels`` and ``benchmark`` tables. The four filters re
 unchanged, whatever those are called; the last stage adds two. No rows give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.llm import bpe, decontamination, plans, quality, simhash, toxicity
+from feedtide.session import build_session
 from feedtide.sources.dataset import across_cores
-from feedtide.storage.scratch import save
+from feedtide.storage.scratch import clear_scratch, save
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = written.rows, written
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="dataset folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the documents that remain, with their token ids")
+    args = parser.parse_args()
+    try:
+        run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+    finally:
+        clear_scratch()
+
+
+if __name__ == "__main__":
+    main()

@@ -1,13 +1,15 @@
 """Byte-level byte-pair encoding and decoding with Spark's higher-order functions.
 
-A word starts as the array of its bytes, and a fold applies the ranked merges to it, looking ranks up in a literal
+A word starts as its bytes, and a fold applies the ranked merges to it, looking its pairs up in a literal rank
 map. The fold runs once for each distinct frequent word of the corpus. The table that results is bounded, so it is
 broadcast and no text is shuffled; the rare words that it lacks are folded where they stand.
 """
 
 import base64
 import json
-from collections.abc import Iterator, Sequence
+import zlib
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -28,7 +30,10 @@ FREQUENT_WORDS = 1 << 19
 FREQUENT_WORD_BYTES = 32
 
 # Spark searches a map from end to end, so the rank map is a list of this many small ones.
-_RANK_BUCKETS = 16_381
+_RANK_BUCKETS = 1 << 15
+# While a word is folded each token is one character: a byte its own, and a merged token this one plus its rank.
+_FIRST_MERGED_SYMBOL = 0xE000
+_LONG_WORD_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -55,76 +60,66 @@ class Vocabulary:
 
     def encode_word(self, word: Column) -> Column:
         """The token ids of one word."""
+        symbols = F.decode(word.cast("binary"), "ISO-8859-1")
+        cut_up = F.regexp_extract_all(symbols, F.lit(self._run_pattern), 0)
+        runs = F.when(F.octet_length(word) > _LONG_WORD_BYTES, cut_up).otherwise(F.array(symbols))
         byte_ids = _literal([self._ranks[bytes([byte])] for byte in range(256)], "array<int>")
-        characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
 
-        def encoded(run: Column) -> Column:
-            return self._merged(F.transform(run, lambda byte: byte_ids[byte]), F.size(run))
+        def token_id(symbol: Column) -> Column:
+            return F.coalesce(F.get(byte_ids, F.ascii(symbol)), F.ascii(symbol) - _FIRST_MERGED_SYMBOL)
 
-        runs = with_value(F.transform(characters, lambda character: F.ascii(character)), self._runs)
-        return F.flatten(F.transform(runs, encoded))
+        return F.transform(F.split(F.array_join(F.transform(runs, self._merged), ""), ""), token_id)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that token ids stand for. Null gives null, and an id that is null or unknown gives no bytes."""
         return concatenated(ids, self.tokens)
 
-    def _runs(self, word: Column) -> Column:
-        """Cut the bytes of a word between any two that no token holds side by side, as no merge crosses there.
+    def _merged(self, symbols: Column) -> Column:
+        """Fold the merges over a run of bytes: each step applies, left to right, the one of the lowest rank."""
+        rank_map = _literal(self._merges, "array<map<string,string>>")
 
-        The fold passes over its whole input for each rank, so this keeps it cheap on very long words.
-        """
-        inside = {256 * left + right for token in self._ranks for left, right in pairwise(token)}
-        may_join = _literal([int(pair in inside) for pair in range(256 * 256)], "array<tinyint>")
-
-        def starts_run(at: Column) -> Column:
-            return F.when(at == 0, True).otherwise(may_join[256 * word[at - 1] + word[at]] == 0)
-
-        def cut(starts: Column) -> Column:
-            def run(start: Column, index: Column) -> Column:
-                return F.slice(word, start + 1, F.coalesce(F.get(starts, index + 1), F.size(word)) - start)
-
-            return F.transform(starts, run)
-
-        return with_value(F.filter(F.sequence(F.lit(0), F.size(word) - 1), starts_run), cut)
-
-    def _merged(self, ids: Column, steps: Column) -> Column:
-        """Fold the merges over ``ids``: each step merges, left to right, all pairs of the lowest rank present."""
-        rank_map = _literal(self._pair_ranks(), "array<map<string,int>>").cast("array<map<bigint,int>>")
-
-        def pair_ranks(ids: Column) -> Column:
-            def rank(left: Column, at: Column) -> Column:
-                pair = left.cast("long") * len(self.tokens) + F.get(ids, at + 1)
-                return rank_map[pair % _RANK_BUCKETS][pair]
-
-            return F.transform(ids, rank)
-
-        def state(ids: Column, done: bool) -> Column:
-            return F.struct(ids.alias("ids"), F.lit(done).alias("done"))
+        def state(symbols: Column, done: bool) -> Column:
+            return F.struct(symbols.alias("symbols"), F.lit(done).alias("done"))
 
         def step(before: Column, _: Column) -> Column:
-            def merge_lowest(ranks: Column) -> Column:
-                def after(best: Column) -> Column:
-                    merged = state(_with_pairs_merged(before["ids"], ranks, best), False)
-                    return F.when(best.isNull(), state(before["ids"], True)).otherwise(merged)
+            current = before["symbols"]
+            pairs = F.regexp_extract_all(current, F.lit("(?s)(?=(..))"), 1)
+            merges = F.transform(pairs, lambda pair: rank_map[F.crc32(pair).bitwiseAND(_RANK_BUCKETS - 1)][pair])
 
-                return with_value(F.array_min(ranks), after)
+            def apply(merge: Column) -> Column:
+                merged = F.replace(current, F.substring(merge, 2, 2), F.substring(merge, 1, 1))
+                return F.when(merge.isNull(), state(current, True)).otherwise(state(merged, False))
 
-            return F.when(before["done"], before).otherwise(with_value(pair_ranks(before["ids"]), merge_lowest))
+            return F.when(before["done"], before).otherwise(with_value(F.array_min(merges), apply))
 
-        start = state(ids, False).cast("struct<ids:array<int>,done:boolean>")
-        return F.aggregate(F.sequence(F.lit(1), steps), start, step)["ids"]
+        return F.aggregate(F.array_repeat(F.lit(0), F.length(symbols)), state(symbols, False), step)["symbols"]
 
-    def _pair_ranks(self) -> list[dict[int, int]]:
-        """For every two tokens that together are a token, its rank."""
-        buckets: list[dict[int, int]] = [{} for _ in range(_RANK_BUCKETS)]
-        for token, rank in self._ranks.items():
+    @cached_property
+    def _merges(self) -> list[dict[str, str]]:
+        """From each pair of symbols that merges to the resulting symbol followed by the pair, which sorts by rank."""
+        buckets: list[dict[str, str]] = [{} for _ in range(_RANK_BUCKETS)]
+        symbols = {
+            token: chr(token[0] if len(token) == 1 else _FIRST_MERGED_SYMBOL + rank)
+            for token, rank in self._ranks.items()
+        }
+        for token, symbol in symbols.items():
             for cut in range(1, len(token)):
-                left, right = self._ranks.get(token[:cut]), self._ranks.get(token[cut:])
-                if left is not None and right is not None:
-                    pair = left * len(self.tokens) + right
-                    buckets[pair % _RANK_BUCKETS][pair] = rank
+                left, right = symbols.get(token[:cut], symbol), symbols.get(token[cut:], symbol)
+                if left < symbol and right < symbol:
+                    buckets[zlib.crc32(f"{left}{right}".encode()) % _RANK_BUCKETS][left + right] = symbol + left + right
         return buckets
 
+    @cached_property
+    def _run_pattern(self) -> str:
+        """Matches bytes up to two that no token holds side by side, since no merge crosses there.
+
+        The fold passes over its whole input for each rank, so a very long word is folded run by run.
+        """
+        followers = defaultdict(str)
+        for left, right in sorted({pair for token in self._ranks for pair in pairwise(token)}):
+            followers[left] += f"\\x{right:02x}"
+        return "(?s)(?:{})*+.".format("|".join(f"\\x{left:02x}(?=[{after}])" for left, after in followers.items()))
+
     @cached_property
     def _ranks(self) -> dict[bytes, int]:
         return {token: rank for rank, token in enumerate(self.tokens) if token}
@@ -155,21 +150,7 @@ def concatenated(ids: Column | str, pieces: Sequence[bytes | None]) -> Column:
     return F.array_join(F.transform(as_column(ids), lambda index: F.get(table, index)), "").cast("binary")
 
 
-def _with_pairs_merged(ids: Column, ranks: Column, best: Column) -> Column:
-    def merged(ranks: Column) -> Column:
-        def token(own: Column, at: Column) -> Column:
-            return F.when(ranks[at] == best, best).when(~F.get(ranks, at - 1).eqNullSafe(best), own)
-
-        return F.filter(F.transform(ids, token), lambda own: own.isNotNull())
-
-    # Pairs can overlap only in a run of equal tokens. Replacing in a text of marks keeps every other one.
-    first = F.array_position(ranks, best).cast("int")
-    marks = F.array_join(F.transform(ranks, lambda rank: F.when(rank == best, "x").otherwise("-")), "")
-    apart = F.transform(F.split(F.replace(marks, F.lit("xx"), F.lit("x-")), ""), lambda mark: F.when(mark == "x", best))
-    return F.when(ids[first - 1] == ids[first], with_value(apart, merged)).otherwise(merged(ranks))
-
-
-def _frequent_word_ids(documents: DataFrame, vocabulary: Vocabulary, limit: int):
+def _frequent_word_ids(documents: DataFrame, vocabulary: Vocabulary, limit: int) -> Callable[[str], Column]:
     """Encode the frequent words, and return a function that gives the ids for a list of words, null for a rare one."""
     context = documents.sparkSession.sparkContext
     counts = documents.select(F.explode(vocabulary.words("text")).alias("word")).groupBy("word").count()
@@ -188,4 +169,4 @@ def _frequent_word_ids(documents: DataFrame, vocabulary: Vocabulary, limit: int)
 
 def _literal(value: list, spark_type: str) -> Column:
     """A large constant. Spark folds it from one JSON text, where ``lit`` would make an expression of each entry."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), spark_type)
+    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":"))), spark_type)

@@ -208,12 +208,14 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         .groupBy("row")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("rare_logs"))
     )
-    count_logs = F.col("count_logs") + F.coalesce("rare_logs", F.lit(0.0))
+    n_known = F.col("n_known") + F.coalesce("rare_known", F.lit(0))
+    unknown_logs = (F.col("n_tokens") - n_known) * math.log10(SMOOTHING)
+    count_logs = F.col("count_logs") + F.coalesce("rare_logs", F.lit(0.0)) + unknown_logs
     total_log = math.log10(model.train_tokens + SMOOTHING * (model.distinct_tokens + 1))
     return scored.join(materialize(rare_words, "rare-words"), "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        n_known.alias("n_known"),
         (count_logs - F.col("n_tokens") * total_log).alias("base_score"),
         (count_logs + F.col("scale_logs")).alias("score"),
     )

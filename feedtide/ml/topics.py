@@ -3,9 +3,11 @@
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.ml.features import VOCABULARY_SIZE, Vocabulary, post_terms
@@ -13,8 +15,12 @@ from feedtide.operators.posts import dated
 from feedtide.sources.literals import literal_rows
 from feedtide.storage.scratch import materialize
 
-PASSES = 30
+TOPICS = 20
+PASSES = 20
 
+# Words assumed for each topic in a post. With fewer, or a learned number, its happy or sad words claim a whole post.
+_PRIOR_WORDS = 0.5
+_COMMON_SHARE = 0.02
 _FEWEST_PARTS, _POSTS_PER_PART = 8, 500_000
 _TERMS_PER_TOPIC = 10
 _WEIGHTED_POST = "post_id long, date date, weights array<double>"
@@ -35,7 +41,7 @@ def daily_topics(posts: DataFrame, stop_words: Sequence[str], **settings: int) -
 def learn_topics(
     posts: DataFrame,
     stop_words: Sequence[str],
-    topics: int = 10,
+    topics: int = TOPICS,
     passes: int = PASSES,
     vocabulary_size: int = VOCABULARY_SIZE,
     seed: int = 42,
@@ -55,11 +61,38 @@ def learn_topics(
     parts = max(_FEWEST_PARTS, math.ceil(vocabulary.texts / _POSTS_PER_PART))
     counter = vocabulary.counter()
     counts = counter.transform(tokenized.repartition(parts, "post_id").sortWithinPartitions("post_id"))
-    documents = counts.where(F.size(F.unwrap_udt("raw_features")["indices"]) > 0)
-    lda = LDA(featuresCol="raw_features", k=topics, seed=seed, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0)
-    model = lda.fit(documents)
-    weights = vector_to_array(F.col("topicDistribution")).alias("weights")
-    return model.transform(documents).select("post_id", "date", weights), _top_terms(model, counter.vocabulary)
+    with_words = counts.where(F.size(F.unwrap_udt("raw_features")["indices"]) > 0)
+    documents = _damping(vocabulary, counter.vocabulary).transform(with_words)
+    model = LDA(
+        k=topics,
+        seed=seed,
+        maxIter=passes,
+        subsamplingRate=1.0,
+        learningOffset=1.0,
+        docConcentration=[_PRIOR_WORDS],
+        optimizeDocConcentration=False,
+    ).fit(documents)
+    return _word_shares(model.transform(documents), topics), _top_terms(model, counter.vocabulary)
+
+
+def _damping(vocabulary: Vocabulary, terms: Sequence[str]) -> ElementwiseProduct:
+    """Words that most themes share say little, so none weighs more than one found in ``_COMMON_SHARE`` of the posts."""
+    usage = vocabulary.terms.toArrow().to_pandas().set_index("term").loc[terms]
+    weights = np.minimum(1, _COMMON_SHARE * vocabulary.texts / usage["doc_freq"].to_numpy())
+    weights /= np.average(weights, weights=usage["occurrences"])
+    return ElementwiseProduct(scalingVec=weights, inputCol="raw_features", outputCol="features")
+
+
+def _word_shares(documents: DataFrame, topics: int) -> DataFrame:
+    """The share of each post's own words that each topic explains, with the prior's words taken out again."""
+    counts = F.unwrap_udt("features")["values"]
+    counted = documents.withColumn("words", F.aggregate(counts, F.lit(0.0), lambda total, count: total + count))
+
+    def own_share(weight: Column) -> Column:
+        return F.greatest(weight + (weight * topics - 1) * _PRIOR_WORDS / F.col("words"), F.lit(0.0))
+
+    weights = F.transform(vector_to_array(F.col("topicDistribution")), own_share)
+    return counted.select("post_id", "date", weights.alias("weights"))
 
 
 def _daily_shares(weighted: DataFrame) -> DataFrame:

@@ -1,3 +1,3 @@
 """Stream, batch and sentiment analytics for a public social feed, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -100,8 +100,9 @@ def _count_by_groups(members: DataFrame, wanted: DataFrame, min_together: int, b
     same_sets = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "set_id")) for seed in range(2)))
     tags = members.groupBy("tag", "tag_posts", "crowded_posts").agg(same_sets.cast("string").alias("group"))
     tags = materialize(tags, "tag-groups")
-    groups = members.join(tags, "tag").select("set_id", "posts", F.col("group").alias("tag"), F.lit(0).alias("tag_posts"))
-    between = _count_pairs(_blocks(_regrouped(groups.distinct()), block_size)).select("tag_a", "tag_b", "together")
+    groups = members.join(tags, "tag").select("set_id", "posts", "group").distinct()
+    as_tags = groups.withColumns({"tag": F.col("group"), "tag_posts": F.lit(0)})
+    between = _count_pairs(_blocks(_regrouped(as_tags), block_size)).select("tag_a", "tag_b", "together")
     within = tags.select("group", "group", "crowded_posts").toDF(*between.columns).distinct()
     group_pairs = materialize(between.union(within).toDF("group_a", "group_b", "together"), "group-pairs")
 
@@ -137,7 +138,8 @@ def _blocks(sets: DataFrame, size: int) -> DataFrame:
         .withColumn("members", F.slice("members", "first", F.size("members")))
         .repartition("set_id", "first")
         .withColumn("second", _block_starts(size))
-        .select("posts", F.slice("members", 1, size).alias("members"), F.slice("members", "second", size).alias("partners"))
+        .select("posts", F.slice("members", 1, size), F.slice("members", "second", size))
+        .toDF("posts", "members", "partners")
     )
 
 

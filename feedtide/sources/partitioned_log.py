@@ -85,7 +85,7 @@ class Positions:
     def _pass_losses(self, due: Ranges, present: Ranges) -> None:
         lost = {partition: at for partition, at in _resume_at(due, present).items() if at > due[partition][0]}
         if lost:
-            gaps = (f"offsets {due[partition][0]} to {at - 1} of partition {partition}" for partition, at in lost.items())
+            gaps = (f"offsets {due[number][0]} to {at - 1} of partition {number}" for number, at in lost.items())
             report_loss(", ".join(gaps), self._log.skip_expired)
             self._advance(lost)
 
@@ -98,7 +98,8 @@ class Positions:
         return _collected(_offset_ranges(self._unread(entries)))
 
     def _unread(self, entries: DataFrame) -> DataFrame:
-        return self._beside_positions(entries).where("position IS NULL OR log_offset >= position").select(entries.columns)
+        unread = self._beside_positions(entries).where("position IS NULL OR log_offset >= position")
+        return unread.select(entries.columns)
 
     def _beside_positions(self, rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self._as_rows()), "log_partition", "left")

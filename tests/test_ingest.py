@@ -113,7 +113,8 @@ def test_the_tail_names_the_lost_offsets_of_new_and_emptied_partitions_and_skips
     log, shown = PartitionedLog(folder / "log", from_newest=True), []
 
     def arrive(load_id: str, *places: tuple[int, int]) -> None:
-        log.append(literal_rows(spark, [(0, NOON, None, *place) for place in places], schemas.PARTITIONED_ENTRY), load_id)
+        rows = [(0, NOON, None, *place) for place in places]
+        log.append(literal_rows(spark, rows, schemas.PARTITIONED_ENTRY), load_id)
 
     def show(batch, load_id: str) -> bool:
         shown.extend(rows_of(batch, "log_partition", "log_offset"))

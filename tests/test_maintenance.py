@@ -125,7 +125,9 @@ def stored_history(spark, warehouse) -> WindowHistory:
     history = WindowHistory(warehouse)
     counts = [(at(minutes, days=-2), at(), "en", 3) for minutes in (0, 719, 720)]
     lengths = [(at(days=day), at(), "ann", value) for day, value in ((-9, None), (-2, 1.5), (-2, None), (0, 4.0))]
-    history.store(literal_rows(spark, counts, schemas.COUNT_WINDOW), literal_rows(spark, lengths, schemas.LENGTH_WINDOW))
+    history.store(
+        literal_rows(spark, counts, schemas.COUNT_WINDOW), literal_rows(spark, lengths, schemas.LENGTH_WINDOW)
+    )
     return history
 
 

@@ -72,7 +72,8 @@ class _Tokens:
         padded = pc.binary_join_element_wise(b"", self.words, b"", b"\0\0")
         _, offsets, data = padded.buffers()
         offsets, data = np.frombuffer(offsets, np.int32, len(padded) + 1), np.frombuffer(data, np.uint8)
-        first, second, last = (data[at].astype(np.uint32) for at in (offsets[:-1] + 2, offsets[:-1] + 3, offsets[1:] - 3))
+        starts, ends = offsets[:-1] + 2, offsets[1:] - 2
+        first, second, last = (data[at].astype(np.uint32) for at in (starts, starts + 1, ends - 1))
         return first << 8 | second, last
 
 

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import string
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -31,8 +32,10 @@ def encode(vocabulary):
 def test_odd_random_and_very_long_texts_encode_as_in_tiktoken_and_decode_again(spark, vocabulary, encode):
     draw = random.Random(1)
     scrambled = ["".join(draw.choices("aab  e'st\n1é語.", k=draw.randrange(60))) for _ in range(300)]
-    glued = [b"".join(draw.choices(vocabulary.tokens, k=30)).decode(errors="ignore").replace(" ", "") for _ in range(99)]
-    long_words = ["a" * 50_001, " " * 20_000 + "x", "ha" * 9_999, "".join(draw.choices(string.ascii_lowercase, k=20_000))]
+    tokens = [b"".join(draw.choices(vocabulary.tokens, k=30)) for _ in range(99)]
+    glued = [run.decode(errors="ignore").replace(" ", "") for run in tokens]
+    letters = "".join(draw.choices(string.ascii_lowercase, k=20_000))
+    long_words = ["a" * 50_001, " " * 20_000 + "x", "ha" * 9_999, letters]
     texts = [*ODD_TEXTS, *scrambled, *glued, *long_words, prose(0, 50_000)]
     encoded = with_token_ids(numbered(spark, texts), vocabulary)
     expected = [(doc_id, encode(text or ""), (text or "").encode()) for doc_id, text in enumerate(texts)]
@@ -44,11 +47,11 @@ def test_no_merge_of_the_vocabulary_enables_one_of_lower_rank(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens)}
     for token in ranks:
         parts, applied = [bytes([byte]) for byte in token], []
-        while found := [(ranks[pair], at) for at, pair in enumerate(map(bytes.__add__, parts, parts[1:])) if pair in ranks]:
+        while found := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
             rank, at = min(found)
             parts[at : at + 2] = [vocabulary.tokens[rank]]
             applied.append(rank)
-        assert applied == sorted(applied), token
+        assert applied == sorted(applied) and parts == [token]
 
 
 @pytest.mark.parametrize("frequent_words", [0, 100])

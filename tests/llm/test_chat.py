@@ -62,7 +62,7 @@ def test_the_machine_finds_the_same_faults_however_a_conversation_is_cut(spark,
 
 
 def test_nulls_ties_repeated_rows_and_clashing_columns_are_read_back_in_a_fixed_order(spark):
-    ordered = [(0, "user", None), (1, "assistant", "a"), (1, "assistant", "a"), (1, "assistant", "é</s>"), (None, None, "z")]
+    ordered = [(0, "user", None), *[(1, "assistant", "a")] * 2, (1, "assistant", "é</s>"), (None, None, "z")]
     turns = with_clashes(turn_rows(spark, [(None, *turn) for turn in reversed(ordered)]), "part", "state", "position")
     formatted = format_turns(turns)
     length = len(whole_text(by_conversation(formatted, "segments")[None]))

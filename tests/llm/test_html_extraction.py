@@ -20,8 +20,9 @@ LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}, that you may lik
 CHATTER = "".join(f"<div><b>ann</b><p>Well, yes, no, {prose(seed, 60)}</p></div>" for seed in range(20, 40))
 
 LAYOUTS = {
-    "semantic tags": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header>{TITLE}<p>By Ann</header>
-        {START}<aside>{prose(9)}</aside>{REST}<footer>Tags</footer></article><section id=comments>{CHATTER}</main>""",
+    "semantic tags": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>
+        <header>{TITLE}<p>By Ann</header>{START}<aside>{prose(9)}</aside>{REST}<footer>Tags</footer></article>
+        <section id=comments>{CHATTER}</main>""",
     "telling names": f"""<body class="has-sidebar"><div class=cookieNotice>{prose(9)}</div><div id=header>Site</div>
         <div class="post">{TITLE}{START}<div class="ad-slot">Buy, buy</div>{REST}</div><div class=comments>{CHATTER}""",
     "no hints": f"<div><div>{LINKS}</div><div><div>{TITLE}{START}{REST}</div></div><div><p>{prose(9, 20)}</div></div>",

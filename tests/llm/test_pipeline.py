@@ -48,7 +48,7 @@ def test_planted_documents_go_and_clean_ones_are_tokenized(spark, corpus):
     assert sorted(kept, key=str) == sorted(((*row, *["mine"] * len(CLASHES), True) for row in CLEAN), key=str)
 
 
-@pytest.mark.parametrize("stage, wordless_kept", zip(dict(corpus_pipeline.STAGES).values(), [0, 3, 1, 3, 3]))
+@pytest.mark.parametrize("stage, wordless_kept", list(zip(dict(corpus_pipeline.STAGES).values(), [0, 3, 1, 3, 3])))
 def test_each_stage_takes_wordless_repeated_and_no_rows(spark, corpus, stage, wordless_kept):
     wordless = document_rows(spark, [(None, None), (None, None), (1, "")])
     assert len(rows_of(stage(spark, wordless, corpus))) == wordless_kept

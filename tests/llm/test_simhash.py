@@ -64,7 +64,8 @@ def test_crowded_buckets_lose_no_link_and_do_not_yield_all_pairs(spark):
 
 def test_the_sample_is_grouped_as_by_comparing_all_pairs(spark):
     prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in sample_table("documents")}
-    groups = smallest_reachable(prints, (pair for pair in combinations(prints, 2) if distance(*map(prints.get, pair)) < 3))
+    close = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 2]
+    groups = smallest_reachable(prints, close)
     expected = [(doc_id, f"{prints[doc_id]:016x}", groups[doc_id]) for doc_id in prints]
     assert_rows(plans.near_duplicates(spark, dataset("sf0.01")), expected)
 

@@ -20,7 +20,7 @@ def capture_rows(spark, rows):
 def test_entries_become_intervals_and_a_block_wins_a_tie(spark):
     history = [("A.example.", "block", None), ("a.example", "remove", at(1)), ("a.example/", "allow", at(days=9))]
     tied = [("b.example", action, at(0)) for action in (*ACTIONS, "block")]
-    unusable = [(None, "block", at(0)), ("/path", "block", at(0)), ("a.example", None, at(0)), ("a.example", "?", at(0))]
+    unusable = [(None, "block", at()), ("/path", "block", at()), ("a.example", None, at()), ("a.example", "?", at())]
     intervals = validity_intervals(with_clashes(entry_rows(spark, history + tied + unusable), "valid_to", "day"))
     expected = [("a.example", "block", None, at(1)), ("a.example", "allow", at(days=9), None)]
     assert_rows(intervals, [*expected, ("b.example", "block", at(0), None)])
@@ -38,7 +38,8 @@ def test_random_histories_give_the_verdicts_of_a_replay(spark):
 
     def replayed(host: str, path: str, fetched_at: datetime) -> tuple:
         for pattern in (h + p for h, p in reversed(places) if host.endswith(h) and path.startswith(p)):
-            past = [(time, ACTIONS.index(action)) for own, action, time in entries if own == pattern and time <= fetched_at]
+            history = [(time, ACTIONS.index(action)) for own, action, time in entries if own == pattern]
+            past = [entry for entry in history if entry[0] <= fetched_at]
             if past and (action := ACTIONS[max(past)[1]]) != "remove":
                 return action == "block", pattern
         return False, None

@@ -14,6 +14,7 @@ from feedtide import schemas
 from feedtide.functions.times import DAY, floor_time, period_number, period_start
 from feedtide.jobs.minute_windows import COUNTS_TABLE, LENGTHS_TABLE
 from feedtide.operators.volume import as_history
+from feedtide.sources.literals import literal_rows
 from feedtide.storage.warehouse import Table, Warehouse
 
 DAYS_TO_KEEP = 14
@@ -81,7 +82,10 @@ class WindowHistory:
     def _put_copies_in_place(self) -> None:
         for table, schema in _WINDOW_TABLES.items():
             self._warehouse.table(table).overwrite(self._copy_of(table).read(schema, split_by="window_start"))
-        self._summaries.overwrite(self._days().withColumn("unfinished", F.lit(False)))
+        days = self._days()
+        self._summaries.overwrite(days.withColumn("unfinished", F.lit(False)))
+        for table, schema in _WINDOW_TABLES.items():
+            self._copy_of(table).overwrite(literal_rows(days.sparkSession, [], schema))
 
     def _days(self) -> DataFrame:
         return self._summaries.read(_SUMMARY).drop("unfinished")

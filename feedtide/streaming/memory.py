@@ -28,7 +28,7 @@ class SlottedMemory:
         """The rows of these slots."""
         wanted = {f"slots={slot // SLOTS_PER_FOLDER}" for slot in slots}
         versions = (Folder(self.folder.spark, version.path) for version in self._loads.live())
-        paths = [(version / name).path for version in versions for name in wanted.intersection(version.names())]
+        paths = [folder.path for version in versions for name in wanted if (folder := version / name).exists()]
         return self._read(paths).where(F.col("slot").isin(sorted(slots)))
 
     def remember(self, rows: DataFrame, load_id: str) -> None:

@@ -11,11 +11,12 @@ that tells the classes apart: the words typical of toxic texts, and their harmle
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,28 +93,41 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``documents`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-    The fit runs in this process on a bounded sample: at most ``max_toxic`` and ``max_ordinary`` labels are drawn by
+    The fit runs in one task on a bounded sample: at most ``max_toxic`` and ``max_ordinary`` labels are drawn by
     hash, and texts over ``max_example_bytes`` stay out of it. Scores are calibrated to the balance of all labels.
     Null ids and labels are ignored, an id with both labels is toxic, and one text is taken per id. Without examples
-    of both classes, the model gives every text the same score, which is below 0.5 unless all labels are toxic.
+    of both classes, every text scores the smoothed share of toxic labels, which is 0.25 if there are no labels.
     """
     labelled = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     labelled = labelled.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) == 1).alias("toxic"))
     totals = Counter(dict(labelled.groupBy("toxic").count().collect()))
+    toxic_share = (totals[True] + 0.5) / (totals.total() + 2)
 
     def drawn(toxic: bool, limit: int) -> DataFrame:
         return labelled.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
 
-    examples = (
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts: dict[bool, set[bytes]] = {True: set(), False: set()}
+        for example in (example for batch in batches for example in batch.to_pylist()):
+            texts[example["toxic"]].add(example["text"])
+        model = _fitted(sorted(texts[True]), sorted(texts[False]), toxic_share)
+        parts = vars(model.dictionaries) | {"threshold": model.threshold, "weights": model.weights}
+        yield pa.RecordBatch.from_pylist([parts])
+
+    fitted = (
         documents.select("doc_id", or_empty("text").cast("binary").alias("text"))
         .join(F.broadcast(drawn(True, max_toxic).union(drawn(False, max_ordinary))), "doc_id")
         .where(F.octet_length("text") <= max_example_bytes)
         .groupBy("doc_id", "toxic")
         .agg(F.min("text").alias("text"))
-        .collect()
+        .repartition(1)
+        .mapInArrow(fit, "toxic binary, ordinary binary, threshold long, weights array<double>")
+        .first()
     )
-    toxic, ordinary = ({bytes(row.text) for row in examples if row.toxic == label} for label in (True, False))
-    return _fitted(sorted(toxic), sorted(ordinary), (totals[True] + 0.5) / (totals.total() + 2))
+    if not fitted:
+        return _fitted([], [], toxic_share)
+    dictionaries = Dictionaries(bytes(fitted.toxic), bytes(fitted.ordinary))
+    return ToxicityModel(dictionaries, fitted.threshold, tuple(fitted.weights))
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

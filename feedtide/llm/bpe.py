@@ -6,7 +6,6 @@ broadcast and no text is shuffled; the rare words that it lacks are folded where
 """
 
 import base64
-import json
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
@@ -17,11 +16,13 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_hexdigest
 
 from feedtide.functions.columns import as_column, evaluated_once, with_value
 from feedtide.llm.frames import most_frequent, or_empty, unused_name
+from feedtide.sources.literals import literal_rows
 from feedtide.storage.scratch import save
 
 # How the GPT-2 family of vocabularies cuts a text into words.
@@ -34,6 +35,7 @@ _RANK_BUCKETS = 1 << 15
 # While a word is folded each token is one character: a byte its own, and a merged token this one plus its rank.
 _FIRST_MERGED_SYMBOL = 0xE000
 _LONG_WORD_BYTES = 64
+_TEXTS_PER_ANSWER = 256
 
 
 @dataclass(frozen=True)
@@ -44,58 +46,46 @@ class Vocabulary:
     version are split like punctuation. Their bytes still survive the round trip.
     """
 
+    spark: SparkSession
     tokens: Sequence[bytes | None]
     pattern: str = SPLIT_PATTERN
 
     @classmethod
-    def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
+    def from_rank_file(cls, spark: SparkSession, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
         """Read a local ``.tiktoken`` file: one token in base64, and its rank, per line."""
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
         tokens = {int(rank): base64.b64decode(token) for token, rank in lines}
-        return cls([tokens.get(rank) for rank in range(max(tokens) + 1)], pattern)
+        return cls(spark, [tokens.get(rank) for rank in range(max(tokens) + 1)], pattern)
 
     def words(self, text: Column | str) -> Column:
         """The matches of the split pattern; none for null."""
         return F.regexp_extract_all(or_empty(text), F.lit(f"(?U){self.pattern}"), 0)
 
-    def encode_word(self, word: Column) -> Column:
-        """The token ids of one word."""
-        symbols = F.decode(word.cast("binary"), "ISO-8859-1")
-        cut_up = F.regexp_extract_all(symbols, F.lit(self._run_pattern), 0)
-        runs = F.when(F.octet_length(word) > _LONG_WORD_BYTES, cut_up).otherwise(F.array(symbols))
-        byte_ids = _literal([self._ranks[bytes([byte])] for byte in range(256)], "array<int>")
+    def encode(self, words: Column, known: Column) -> Column:
+        """The token ids of a list of words. ``known`` lists the ids of each word, or null where it is to be folded."""
+        byte_ids = F.expr(f"array{tuple(self._ranks[bytes([byte])] for byte in range(256))}")
 
         def token_id(symbol: Column) -> Column:
             return F.coalesce(F.get(byte_ids, F.ascii(symbol)), F.ascii(symbol) - _FIRST_MERGED_SYMBOL)
 
-        return F.transform(F.split(F.array_join(F.transform(runs, self._merged), ""), ""), token_id)
+        def folded(word: Column, rank_map: Column) -> Column:
+            symbols = F.decode(word.cast("binary"), "ISO-8859-1")
+            cut_up = F.regexp_extract_all(symbols, F.lit(self._run_pattern), 0)
+            runs = F.when(F.octet_length(word) > _LONG_WORD_BYTES, cut_up).otherwise(F.array(symbols))
+            merged = F.array_join(F.transform(runs, lambda run: _merged(run, rank_map)), "")
+            return F.transform(F.split(merged, ""), token_id)
 
-    def decode(self, ids: Column | str) -> Column:
-        """The bytes that token ids stand for. Null gives null, and an id that is null or unknown gives no bytes."""
-        return concatenated(ids, self.tokens)
-
-    def _merged(self, symbols: Column) -> Column:
-        """Fold the merges over a run of bytes: each step applies, left to right, the one of the lowest rank."""
-        rank_map = _literal(self._merges, "array<map<string,string>>")
-
-        def state(symbols: Column, done: bool) -> Column:
-            return F.struct(symbols.alias("symbols"), F.lit(done).alias("done"))
-
-        def step(before: Column, _: Column) -> Column:
-            current = before["symbols"]
-            pairs = F.regexp_extract_all(current, F.lit("(?s)(?=(..))"), 1)
-            merges = F.transform(pairs, lambda pair: rank_map[F.crc32(pair).bitwiseAND(_RANK_BUCKETS - 1)][pair])
+        def encoded(rank_map: Column) -> Column:
+            return F.flatten(F.transform(known, lambda ids, at: F.coalesce(ids, folded(words[at], rank_map))))
 
-            def apply(merge: Column) -> Column:
-                merged = F.replace(current, F.substring(merge, 2, 2), F.substring(merge, 1, 1))
-                return F.when(merge.isNull(), state(current, True)).otherwise(state(merged, False))
+        return with_value(self._rank_map, encoded)
 
-            return F.when(before["done"], before).otherwise(with_value(F.array_min(merges), apply))
-
-        return F.aggregate(F.array_repeat(F.lit(0), F.length(symbols)), state(symbols, False), step)["symbols"]
+    def decode(self, ids: Column | str) -> Column:
+        """The bytes that token ids stand for. Null gives null, and an id that is null or unknown gives no bytes."""
+        return concatenated(self.spark, ids, self.tokens)
 
     @cached_property
-    def _merges(self) -> list[dict[str, str]]:
+    def _rank_map(self) -> Column:
         """From each pair of symbols that merges to the resulting symbol followed by the pair, which sorts by rank."""
         buckets: list[dict[str, str]] = [{} for _ in range(_RANK_BUCKETS)]
         symbols = {
@@ -107,7 +97,7 @@ class Vocabulary:
                 left, right = symbols.get(token[:cut], symbol), symbols.get(token[cut:], symbol)
                 if left < symbol and right < symbol:
                     buckets[zlib.crc32(f"{left}{right}".encode()) % _RANK_BUCKETS][left + right] = symbol + left + right
-        return buckets
+        return _large_literal(self.spark, buckets, "array<map<string,string>>")
 
     @cached_property
     def _run_pattern(self) -> str:
@@ -133,21 +123,40 @@ def with_token_ids(documents: DataFrame, vocabulary: Vocabulary, frequent_words:
     """
     words, known = unused_name(), unused_name()
     look_up = _frequent_word_ids(documents, vocabulary, frequent_words)
-    ids = F.transform(known, lambda ids, at: F.coalesce(ids, vocabulary.encode_word(F.col(words)[at])))
     return (
         documents.withColumn(words, evaluated_once(vocabulary.words("text")))
         .withColumn(known, look_up(words))
-        .withColumn("token_ids", evaluated_once(F.flatten(ids)))
+        .withColumn("token_ids", evaluated_once(vocabulary.encode(F.col(words), F.col(known))))
         .drop(words, known)
     )
 
 
-def concatenated(ids: Column | str, pieces: Sequence[bytes | None]) -> Column:
+def concatenated(spark: SparkSession, ids: Column | str, pieces: Sequence[bytes | None]) -> Column:
     """The ``pieces`` at ``ids``, one after the other, as one binary value."""
-    encoded = [None if piece is None else base64.b64encode(piece).decode() for piece in pieces]
     # Only strings can be joined in one step. Casts between binary and string leave the bytes as they are.
-    table = _literal(encoded, "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(as_column(ids), lambda index: F.get(table, index)), "").cast("binary")
+    table = _large_literal(spark, list(pieces), "array<binary>", cast_to="array<string>")
+    looked_up = with_value(table, lambda pieces: F.transform(as_column(ids), lambda index: F.get(pieces, index)))
+    return F.array_join(looked_up, "").cast("binary").alias("bytes")
+
+
+def _merged(symbols: Column, rank_map: Column) -> Column:
+    """Fold the merges over a run of bytes: each step applies, left to right, the one of the lowest rank."""
+
+    def state(symbols: Column, done: bool) -> Column:
+        return F.struct(symbols.alias("symbols"), F.lit(done).alias("done"))
+
+    def step(before: Column, _: Column) -> Column:
+        current = before["symbols"]
+        pairs = F.regexp_extract_all(current, F.lit("(?s)(?=(..))"), 1)
+        merges = F.transform(pairs, lambda pair: rank_map[F.crc32(pair).bitwiseAND(_RANK_BUCKETS - 1)][pair])
+
+        def apply(merge: Column) -> Column:
+            merged = F.replace(current, F.substring(merge, 2, 2), F.substring(merge, 1, 1))
+            return F.when(merge.isNull(), state(current, True)).otherwise(state(merged, False))
+
+        return F.when(before["done"], before).otherwise(with_value(F.array_min(merges), apply))
+
+    return F.aggregate(F.array_repeat(F.lit(0), F.length(symbols)), state(symbols, False), step)["symbols"]
 
 
 def _frequent_word_ids(documents: DataFrame, vocabulary: Vocabulary, limit: int) -> Callable[[str], Column]:
@@ -156,17 +165,28 @@ def _frequent_word_ids(documents: DataFrame, vocabulary: Vocabulary, limit: int)
     counts = documents.select(F.explode(vocabulary.words("text")).alias("word")).groupBy("word").count()
     with save(counts.where(F.col("count") > 1), "word-counts") as repeated:
         frequent = most_frequent(repeated.rows, limit, FREQUENT_WORD_BYTES).repartition(context.defaultParallelism)
-        encoded = frequent.select("word", vocabulary.encode_word(F.col("word")).alias("ids"))
-        table = context.broadcast(encoded.toArrow().combine_chunks())
+        ids = vocabulary.encode(F.array("word"), known=F.array(F.lit(None)))
+        table = context.broadcast(frequent.select("word", ids.alias("ids")).toArrow())
 
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words, ids = (column.combine_chunks() for column in table.value.columns)
         for lists in batches:
-            yield pa.ListArray.from_arrays(lists.offsets, ids.take(pc.index_in(lists.values, words)))
+            found = pa.ListArray.from_arrays(lists.offsets, pc.index_in(lists.values, words))
+            for start in range(0, len(found), _TEXTS_PER_ANSWER):
+                part = found.slice(start, _TEXTS_PER_ANSWER)
+                yield pa.ListArray.from_arrays(pc.subtract(part.offsets, part.offsets[0]), ids.take(part.flatten()))
 
     return F.arrow_udf(look_up, "array<array<int>>")
 
 
-def _literal(value: list, spark_type: str) -> Column:
-    """A large constant. Spark folds it from one JSON text, where ``lit`` would make an expression of each entry."""
-    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":"))), spark_type)
+def _large_literal(spark: SparkSession, value: list, spark_type: str, cast_to: str | None = None) -> Column:
+    """A constant of megabytes, by way of a session variable that is named after its content.
+
+    Spark folds the variable into a literal in its compact row format. One made by ``lit`` or ``from_json`` would be
+    a million objects in every task, and be spelled out in every description of the plan.
+    """
+    name = f"feedtide_{xxh3_128_hexdigest(f'{cast_to}{value}'.encode())}"
+    row = literal_rows(spark, [(value,)], f"value {spark_type}").select(F.col("value").cast(cast_to or spark_type))
+    spark.sql(f"DECLARE OR REPLACE VARIABLE {name} {cast_to or spark_type}")
+    spark.sql(f"SET VARIABLE {name} = (SELECT value FROM {{row}})", row=row)
+    return F.col(name)

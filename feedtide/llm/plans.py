@@ -76,9 +76,9 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     return toxicity.fit_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
 
 
-def multilingual_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
+def multilingual_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The byte-level vocabulary in a folder of tokenizer files, by default the one that ``TOKENIZER_DIR`` names."""
-    return bpe.Vocabulary.from_rank_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    return bpe.Vocabulary.from_rank_file(spark, Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,12 +106,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of the bytes that they decode to."""
-    vocabulary = multilingual_vocabulary()
+    vocabulary = multilingual_vocabulary(spark)
     as_uint32 = [token_id.to_bytes(4, "little") for token_id in range(len(vocabulary.tokens))]
     return bpe.with_token_ids(_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.concatenated("token_ids", as_uint32), 256).alias("ids_sha256"),
+        F.sha2(bpe.concatenated(spark, "token_ids", as_uint32), 256).alias("ids_sha256"),
         F.sha2(vocabulary.decode("token_ids"), 256).alias("decoded_sha256"),
     )
 

@@ -15,12 +15,15 @@ from feedtide.sources.literals import literal_rows
 from tests.llm.corpus import ODD_TEXTS, document_rows, numbered, prose, sample_table, with_clashes
 from tests.support import assert_rows, dataset
 
-TINY = Vocabulary([*(bytes([byte]) for byte in range(256)), b"aa", b"ab", b"aaaa", b" ab"])
+
+@pytest.fixture(scope="module")
+def tiny(spark):
+    return Vocabulary(spark, [*(bytes([byte]) for byte in range(256)), b"aa", b"ab", b"aaaa", b" ab"])
 
 
 @pytest.fixture(scope="module")
-def vocabulary():
-    return plans.multilingual_vocabulary()
+def vocabulary(spark):
+    return plans.multilingual_vocabulary(spark)
 
 
 @pytest.fixture(scope="module")
@@ -55,19 +58,19 @@ def test_no_merge_of_the_vocabulary_enables_one_of_lower_rank(vocabulary):
 
 
 @pytest.mark.parametrize("frequent_words", [0, 100])
-def test_repeated_rows_null_ids_and_clashing_columns_whatever_the_table_size(spark, frequent_words):
+def test_repeated_rows_null_ids_and_clashing_columns_whatever_the_table_size(spark, tiny, frequent_words):
     rows = with_clashes(document_rows(spark, [(None, "aaaaaaab ab")] * 2 + [(1, None)]), "token_ids", "word", "count")
-    encoded = with_token_ids(rows, TINY, frequent_words).select("doc_id", "token_ids", "word")
+    encoded = with_token_ids(rows, tiny, frequent_words).select("doc_id", "token_ids", "word")
     assert_rows(encoded, [(None, [258, 256, 257, 259], "mine")] * 2 + [(1, [], "mine")])
 
 
-def test_no_rows_give_no_rows(spark):
-    assert_rows(with_token_ids(numbered(spark, []), TINY), [])
+def test_no_rows_give_no_rows(spark, tiny):
+    assert_rows(with_token_ids(numbered(spark, []), tiny), [])
 
 
-def test_decoding_keeps_split_characters_and_skips_unknown_ids(spark):
+def test_decoding_keeps_split_characters_and_skips_unknown_ids(spark, tiny):
     ids = literal_rows(spark, [([0xC3, 257],), ([None, -1, 999, 256],), (None,)], "ids array<int>")
-    assert_rows(ids.select(TINY.decode("ids")), [(b"\xc3ab",), (b"aa",), (None,)])
+    assert_rows(ids.select(tiny.decode("ids")), [(b"\xc3ab",), (b"aa",), (None,)])
 
 
 def test_the_sample_has_the_digests_of_tiktoken(spark, encode):

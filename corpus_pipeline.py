@@ -39,7 +39,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add, or replace, ``token_ids`` and ``round_trip``, true if they decode to the text. A null text is empty."""
-    vocabulary = plans.multilingual_vocabulary()
+    vocabulary = plans.multilingual_vocabulary(spark)
     round_trip = vocabulary.decode("token_ids") == F.coalesce("text", F.lit("")).cast("binary")
     return bpe.with_token_ids(across_cores(docs), vocabulary).withColumn("round_trip", round_trip)
 

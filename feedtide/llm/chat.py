@@ -114,6 +114,8 @@ def format_turns(
 
     Turns go by number, nulls last, and ties by role and text; repeated rows are further turns. A null role or text
     is empty, and the rows with a null ``conv_id`` are one conversation. Other columns are ignored.
+
+    Two more columns tell in which ``part`` a turn was formatted, and whether that ``is_whole`` conversation.
     """
     stretch = F.floor(F.col("turn") / turns_per_part)
     part = F.struct("conv_id", stretch.isNull().alias("unnumbered"), stretch.alias("stretch"))
@@ -125,6 +127,7 @@ def format_turns(
         .agg(F.count("*").alias("size"), F.max(F.struct("turn", "role"))["role"].alias("exit_state"))
         .select(
             "part",
+            "size",
             F.lag("exit_state").over(in_conversation).alias("entry_state"),
             (F.sum("size").over(in_conversation) - F.col("size")).alias("turns_before"),
             F.sum("size").over(Window.partitionBy("part.conv_id")).alias("n_turns"),
@@ -140,7 +143,12 @@ def format_turns(
         }
     )
     return walked.select(
-        "part.conv_id", "position", _segments(template).alias("segments"), _fault(template).alias("fault")
+        "part.conv_id",
+        "position",
+        _segments(template).alias("segments"),
+        _fault(template).alias("fault"),
+        "part",
+        (F.col("size") == F.col("n_turns")).alias("is_whole"),
     )
 
 
@@ -158,8 +166,12 @@ def read_back(formatted: DataFrame, template: Template = INSTRUCTION_TEMPLATE) -
         while batch := list(islice(rows, _DIGESTS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(batch, pa.struct(_DIGEST)))
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return ordered.mapInArrow(digests, from_arrow_schema(_DIGEST))
+    def digested(turns: DataFrame, dealt_by: str) -> DataFrame:
+        ordered = turns.repartition(dealt_by).sortWithinPartitions("conv_id", "position")
+        return ordered.select("conv_id", "segments", "fault").mapInArrow(digests, from_arrow_schema(_DIGEST))
+
+    # Spark leaves out the shuffle by part, by which the turns are dealt already. So only long conversations move.
+    return digested(formatted.where("is_whole"), "part").union(digested(formatted.where("NOT is_whole"), "conv_id"))
 
 
 def unescape(text: str) -> str:

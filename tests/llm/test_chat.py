@@ -72,6 +72,12 @@ def test_nulls_ties_repeated_rows_and_clashing_columns_are_read_back_in_a_fixed_
     assert_rows(read_back(format_turns(turns.limit(0))), [])
 
 
+def test_digests_do_not_depend_on_how_conversations_are_cut(spark):
+    turns = turn_rows(spark, [(size, turn, "assistant", f"{turn}") for size in range(40) for turn in range(size)])
+    whole, cut = (rows_of(read_back(format_turns(turns, turns_per_part=length))) for length in (1024, 8))
+    assert whole == cut and sorted(row[:2] for row in cut) == [(size, size) for size in range(1, 40)]
+
+
 def test_a_template_is_declared_as_data(spark):
     speaker = Role("<|a|>", "<|end|>", ("a",), may_start=True, may_end=True, loss=True, loss_on_closer=True)
     template = Template({"a": speaker}, ("<|who|>", "<|says|>", "<|end|>"), ("<|",))

@@ -14,8 +14,7 @@ from pyspark.sql.types import DataType
 from feedtide.functions.columns import as_column, evaluated_once
 from feedtide.storage.scratch import Saved
 
-BROADCAST_BYTES = 32 << 20
-_FIXED_ROW_BYTES = 64
+BROADCAST_ROWS = 1 << 19
 _BANDS_PER_DOUBLING = 16
 
 
@@ -55,12 +54,8 @@ def document_key() -> Column:
 
 
 def join_side(saved: Saved) -> DataFrame:
-    """Narrow saved rows for a join: broadcast if they prove small, and else shuffled, where skew can be split.
-
-    If the rows hold texts, their total size must be among the figures as ``text_bytes``.
-    """
-    size = saved.count * _FIXED_ROW_BYTES + (saved.figures.get("text_bytes") or 0)
-    return F.broadcast(saved.rows) if size <= BROADCAST_BYTES else saved.rows
+    """Saved rows of a few numbers, for a join: broadcast if they are few, else shuffled, where skew can be split."""
+    return F.broadcast(saved.rows) if saved.count <= BROADCAST_ROWS else saved.rows
 
 
 def filter_by_keys(documents: DataFrame, keys: Saved, keep: bool) -> DataFrame:

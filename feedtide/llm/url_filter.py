@@ -8,8 +8,8 @@ and holds until the pattern's next entry. Times are UTC, as ``timestamp_ntz``.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedtide.functions.columns import evaluated_once, sum_or_zero
-from feedtide.llm.frames import join_side, unused_name
+from feedtide.functions.columns import evaluated_once
+from feedtide.llm.frames import unused_name
 from feedtide.storage.scratch import Saved, materialize, save
 
 # Of entries for one pattern and time, the one latest in this list wins.
@@ -58,8 +58,7 @@ def with_url_verdicts(captures: DataFrame, entries: DataFrame) -> DataFrame:
     intervals = materialize(validity_intervals(entries), "intervals")
     matches = _in_force(captures.select(capture.alias("capture")), intervals)
     decided = matches.groupBy("capture").agg(F.max_by(F.struct(*_VERDICT), "specificity").alias("entry"))
-    size = sum_or_zero(F.octet_length("capture.url") + F.octet_length("entry.pattern"))
-    verdicts = join_side(save(decided, "verdicts", text_bytes=size)).select(F.struct("*").alias(verdict))
+    verdicts = materialize(decided, "verdicts").select(F.struct("*").alias(verdict))
     entry = F.col(verdict)["entry"]
     return (
         captures.join(verdicts, capture == F.col(verdict)["capture"], "left")
@@ -73,35 +72,27 @@ def _in_force(captures: DataFrame, intervals: DataFrame) -> DataFrame:
 
     An interval is filed under the one or two slots that it touches, at the narrowest width that is no shorter than
     itself. Widths are powers of 16 seconds, so a slot holds few intervals, and a capture tries one slot per width.
+    The list is read from written files, so Spark broadcasts it if it is small and else splits the join on a hot host.
     """
     start, end = _or_earliest("valid_from"), _or_latest("valid_to")
     length = F.greatest(_seconds(end) - _seconds(start), F.lit(1))
     filed = intervals.withColumn("width", F.pow(_SCALE_STEP, F.ceil(F.log(float(_SCALE_STEP), length))).cast("long"))
-    slots = _saved_patterns(filed.withColumn("slot", F.explode(F.sequence(_slot(start), _slot(end)))))
-    widths = _saved_patterns(filed.select("pattern", "width").distinct())
+    listed = _address("pattern")
+    longest = {part: F.coalesce(F.max(F.size(listed[part])), F.lit(0)) for part in ("host", "path")}
+    widths = save(filed.select("pattern", "width").distinct(), "widths", **longest)
+    slots = filed.withColumn("slot", F.explode(F.sequence(_slot(start), _slot(end))))
 
     fetched = _or_latest("capture.fetched_at")
     return (
         captures.withColumn("address", evaluated_once(_address("capture.url")))
         .select("capture", F.inline(_covering_patterns(F.col("address"), widths)))
-        .join(join_side(widths), "pattern")
+        .join(widths.rows, "pattern")
         .withColumn("slot", _slot(fetched))
-        .join(join_side(slots), ["pattern", "width", "slot"])
+        .join(slots, ["pattern", "width", "slot"])
         .where((fetched >= start) & (F.col("valid_to").isNull() | (fetched < F.col("valid_to"))))
     )
 
 
-def _saved_patterns(rows: DataFrame) -> Saved:
-    address = _address("pattern")
-    return save(
-        rows,
-        "patterns",
-        text_bytes=sum_or_zero(F.octet_length("pattern")),
-        most_labels=F.coalesce(F.max(F.size(address["host"])), F.lit(0)),
-        most_segments=F.coalesce(F.max(F.size(address["path"])), F.lit(0)),
-    )
-
-
 def _covering_patterns(address: Column, listed: Saved) -> Column:
     """Every pattern that would cover the address and is no longer than the longest listed, with its specificity."""
     host, path = address["host"], address["path"]
@@ -114,9 +105,9 @@ def _covering_patterns(address: Column, listed: Saved) -> Column:
         return F.struct(pattern.alias("pattern"), F.array(labels, segments).alias("specificity"))
 
     def with_paths(labels: Column) -> Column:
-        return F.transform(up_to(path, "most_segments"), lambda segments: covering(labels, segments))
+        return F.transform(up_to(path, "path"), lambda segments: covering(labels, segments))
 
-    return F.flatten(F.transform(F.array_remove(up_to(host, "most_labels"), 0), with_paths))
+    return F.flatten(F.transform(F.array_remove(up_to(host, "host"), 0), with_paths))
 
 
 def _address(url: str) -> Column:

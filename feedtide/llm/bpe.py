@@ -8,12 +8,13 @@ broadcast and no text is shuffled; the rare words that it lacks are folded where
 import base64
 import zlib
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,12 +22,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
 from feedtide.functions.columns import as_column, evaluated_once, with_value
-from feedtide.llm.frames import most_frequent, or_empty, unused_name
+from feedtide.llm.frames import in_bounded_slices, most_frequent, or_empty, unused_name
+from feedtide.llm.word_split import WordSplitter, word_splitter
 from feedtide.sources.literals import literal_rows
 from feedtide.storage.scratch import save
 
-# How the GPT-2 family of vocabularies cuts a text into words.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FREQUENT_WORDS = 1 << 19
 FREQUENT_WORD_BYTES = 32
 
@@ -40,45 +40,33 @@ _TEXTS_PER_ANSWER = 256
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each token, by id. An id is also a rank: tokens are numbered in the order they were merged.
-
-    Java decides which characters the pattern's ``\\p{L}`` and ``\\p{N}`` cover, so letters newer than its Unicode
-    version are split like punctuation. Their bytes still survive the round trip.
-    """
+    """The bytes of each token, by id. An id is also a rank: tokens are numbered in the order they were merged."""
 
     spark: SparkSession
     tokens: Sequence[bytes | None]
-    pattern: str = SPLIT_PATTERN
 
     @classmethod
-    def from_rank_file(cls, spark: SparkSession, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
+    def from_rank_file(cls, spark: SparkSession, path: str | Path) -> "Vocabulary":
         """Read a local ``.tiktoken`` file: one token in base64, and its rank, per line."""
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
         tokens = {int(rank): base64.b64decode(token) for token, rank in lines}
-        return cls(spark, [tokens.get(rank) for rank in range(max(tokens) + 1)], pattern)
+        return cls(spark, [tokens.get(rank) for rank in range(max(tokens) + 1)])
 
-    def words(self, text: Column | str) -> Column:
-        """The matches of the split pattern; none for null."""
-        return F.regexp_extract_all(or_empty(text), F.lit(f"(?U){self.pattern}"), 0)
-
-    def encode(self, words: Column, known: Column) -> Column:
-        """The token ids of a list of words. ``known`` lists the ids of each word, or null where it is to be folded."""
+    def encode(self, words: Column) -> Column:
+        """For a list of binary words, none of them empty, the list of each word's token ids."""
         byte_ids = F.expr(f"array{tuple(self._ranks[bytes([byte])] for byte in range(256))}")
 
         def token_id(symbol: Column) -> Column:
             return F.coalesce(F.get(byte_ids, F.ascii(symbol)), F.ascii(symbol) - _FIRST_MERGED_SYMBOL)
 
         def folded(word: Column, rank_map: Column) -> Column:
-            symbols = F.decode(word.cast("binary"), "ISO-8859-1")
+            symbols = F.decode(word, "ISO-8859-1")
             cut_up = F.regexp_extract_all(symbols, F.lit(self._run_pattern), 0)
             runs = F.when(F.octet_length(word) > _LONG_WORD_BYTES, cut_up).otherwise(F.array(symbols))
             merged = F.array_join(F.transform(runs, lambda run: _merged(run, rank_map)), "")
             return F.transform(F.split(merged, ""), token_id)
 
-        def encoded(rank_map: Column) -> Column:
-            return F.flatten(F.transform(known, lambda ids, at: F.coalesce(ids, folded(words[at], rank_map))))
-
-        return with_value(self._rank_map, encoded)
+        return with_value(self._rank_map, lambda rank_map: F.transform(words, lambda word: folded(word, rank_map)))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that token ids stand for. Null gives null, and an id that is null or unknown gives no bytes."""
@@ -118,17 +106,29 @@ class Vocabulary:
 def with_token_ids(documents: DataFrame, vocabulary: Vocabulary, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """Add ``token_ids`` for the whole ``text``, without special tokens.
 
-    Every row is kept, repeated ones too. A null or empty text has no ids. A column ``token_ids`` is replaced.
-    ``frequent_words`` bounds the broadcast table; it changes the speed but never the ids.
+    Every row is kept, repeated ones too. A null or empty text has no ids, and bytes that are no UTF-8 are read as
+    U+FFFD. A column ``token_ids`` is replaced. ``frequent_words`` bounds the broadcast table; it changes the speed
+    but never the ids.
     """
-    words, known = unused_name(), unused_name()
-    look_up = _frequent_word_ids(documents, vocabulary, frequent_words)
-    return (
-        documents.withColumn(words, evaluated_once(vocabulary.words("text")))
-        .withColumn(known, look_up(words))
-        .withColumn("token_ids", evaluated_once(vocabulary.encode(F.col(words), F.col(known))))
-        .drop(words, known)
-    )
+    split, text = word_splitter(), F.make_valid_utf8(or_empty("text")).alias("text")
+    frequent = _frequent_word_ids(documents.select(text), split, vocabulary, frequent_words)
+    table = documents.sparkSession.sparkContext.broadcast(frequent)
+
+    @F.arrow_udf("known array<array<int>>, rare array<binary>")
+    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words, ids = (column.combine_chunks() for column in table.value.columns)
+        for rows in in_bounded_slices(pa.record_batch({"text": texts}) for texts in batches):
+            own = split(rows["text"])
+            places = pa.ListArray.from_arrays(own.offsets, pc.index_in(own.values, words))
+            for start in range(0, len(own), _TEXTS_PER_ANSWER):
+                part = slice(start, start + _TEXTS_PER_ANSWER)
+                yield _known_and_rare(own[part], places[part], ids)
+
+    found = unused_name()
+    folded = vocabulary.encode(F.col(found)["rare"])
+    stretches = F.zip_with(F.col(found)["known"], folded, lambda ids, more: F.coalesce(F.concat(ids, more), ids))
+    looked_up = documents.withColumn(found, look_up(text))
+    return looked_up.withColumn("token_ids", evaluated_once(F.flatten(stretches))).drop(found)
 
 
 def concatenated(spark: SparkSession, ids: Column | str, pieces: Sequence[bytes | None]) -> Column:
@@ -159,24 +159,35 @@ def _merged(symbols: Column, rank_map: Column) -> Column:
     return F.aggregate(F.array_repeat(F.lit(0), F.length(symbols)), state(symbols, False), step)["symbols"]
 
 
-def _frequent_word_ids(documents: DataFrame, vocabulary: Vocabulary, limit: int) -> Callable[[str], Column]:
-    """Encode the frequent words, and return a function that gives the ids for a list of words, null for a rare one."""
-    context = documents.sparkSession.sparkContext
-    counts = documents.select(F.explode(vocabulary.words("text")).alias("word")).groupBy("word").count()
+def _frequent_word_ids(texts: DataFrame, split: WordSplitter, vocabulary: Vocabulary, limit: int) -> pa.Table:
+    """``word`` and ``ids`` for at most ``limit`` of the commonest words of all texts."""
+
+    def partial_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_bounded_slices(batches):
+            yield pa.record_batch(split(rows["text"]).values.value_counts().flatten(), names=["word", "count"])
+
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    counted = texts.mapInArrow(partial_counts, "word binary, count long")
+    counts = counted.groupBy("word").agg(F.sum("count").alias("count"))
     with save(counts.where(F.col("count") > 1), "word-counts") as repeated:
-        frequent = most_frequent(repeated.rows, limit, FREQUENT_WORD_BYTES).repartition(context.defaultParallelism)
-        ids = vocabulary.encode(F.array("word"), known=F.array(F.lit(None)))
-        table = context.broadcast(frequent.select("word", ids.alias("ids")).toArrow())
+        frequent = most_frequent(repeated.rows, limit, FREQUENT_WORD_BYTES).repartition(cores)
+        return frequent.select("word", vocabulary.encode(F.array("word"))[0].alias("ids")).toArrow()
 
-    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words, ids = (column.combine_chunks() for column in table.value.columns)
-        for lists in batches:
-            found = pa.ListArray.from_arrays(lists.offsets, pc.index_in(lists.values, words))
-            for start in range(0, len(found), _TEXTS_PER_ANSWER):
-                part = found.slice(start, _TEXTS_PER_ANSWER)
-                yield pa.ListArray.from_arrays(pc.subtract(part.offsets, part.offsets[0]), ids.take(part.flatten()))
 
-    return F.arrow_udf(look_up, "array<array<int>>")
+def _known_and_rare(words: pa.ListArray, places: pa.ListArray, ids: pa.ListArray) -> pa.StructArray:
+    """For each text, the ``rare`` words, which have no place in ``ids``, and the ``known`` ids around them.
+
+    ``known`` has one list before each rare word and one after the last, so Spark has no work per frequent word.
+    """
+    bounds, word_ids = pc.subtract(words.offsets, words.offsets[0]).to_numpy(), ids.take(places.flatten())
+    rare = np.flatnonzero(word_ids.is_null())
+    rare_bounds = rare.searchsorted(bounds)
+    stretches = pa.ListArray.from_arrays(word_ids.offsets.take(np.insert(rare, rare_bounds, bounds)), word_ids.values)
+    return pc.make_struct(
+        pa.ListArray.from_arrays(rare_bounds + np.arange(len(bounds)), stretches),
+        pa.ListArray.from_arrays(rare_bounds, words.flatten().take(rare)),
+        field_names=["known", "rare"],
+    )
 
 
 def _large_literal(spark: SparkSession, value: list, spark_type: str, cast_to: str | None = None) -> Column:

@@ -1,11 +1,13 @@
 """DataFrame steps that several corpus operators share."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -16,6 +18,7 @@ from feedtide.storage.scratch import Saved
 
 BROADCAST_ROWS = 1 << 19
 _BANDS_PER_DOUBLING = 16
+_TEXT_BYTES_AT_ONCE = 8 << 20
 
 
 def or_empty(text: Column | str) -> Column:
@@ -48,6 +51,14 @@ def map_texts(text: Column | str, prepare: Callable[[], Callable[[bytes], Any]],
     return F.arrow_udf(mapped, spark_type)(or_empty(text).cast("binary"))
 
 
+def in_bounded_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows with a few megabytes of ``text``, since each word takes many times its bytes to work on."""
+    for batch in batches:
+        slices = pc.binary_length(batch["text"]).to_numpy().cumsum() // _TEXT_BYTES_AT_ONCE
+        _, starts, lengths = np.unique(slices, return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, lengths)
+
+
 def document_key() -> Column:
     """What tells documents apart even where ``doc_id`` is null or used twice. Only repeated rows share a key."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))

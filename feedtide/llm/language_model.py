@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.functions.columns import sum_or_zero
-from feedtide.llm.frames import most_frequent, or_empty
+from feedtide.llm.frames import in_bounded_slices, most_frequent, or_empty
 from feedtide.storage.scratch import materialize
 
 SMOOTHING = 0.1
@@ -42,7 +42,6 @@ BROADCAST_WORD_BYTES = 32
 
 _CHOICES = 1 << CHOICE_BITS
 _UNITS = _CHOICES**LEVELS
-_TEXT_BYTES_AT_ONCE = 8 << 20
 _TOKENS_AT_ONCE = 1 << 13
 _TABLE_BLOCKS = 64
 _TASKS_PER_SUM = 1024
@@ -183,7 +182,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, counts = (column.combine_chunks() for column in frequent.value.columns)
-        for rows in _in_bounded_slices(batches):
+        for rows in in_bounded_slices(batches):
             tokens = _Tokens.of(rows["text"])
             count = counts.take(pc.index_in(tokens.words, words)).fill_null(0).to_numpy()
             is_rare = (count == 0)[tokens.sequence]
@@ -254,7 +253,7 @@ def _gradient(texts: DataFrame, softmaxes: Softmaxes, tasks: int) -> np.ndarray:
 
     def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, totals = Softmaxes(*current.value), np.zeros(shape)
-        for rows in _in_bounded_slices(batches):
+        for rows in in_bounded_slices(batches):
             model.add_gradient(_Tokens.of(rows["text"]), *totals)
         if totals.any():
             yield _block_batch(dict(enumerate(totals.reshape(_TABLE_BLOCKS, -1))))
@@ -287,19 +286,11 @@ def _block_batch(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _in_bounded_slices(batches):
+    for rows in in_bounded_slices(batches):
         tokens = _Tokens.of(rows["text"])
         yield pa.record_batch({"word": tokens.words, "count": np.bincount(tokens.sequence)})
 
 
-def _in_bounded_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows with a few megabytes of text, since each token takes many times its bytes to work on."""
-    for batch in batches:
-        slices = pc.binary_length(batch["text"]).to_numpy().cumsum() // _TEXT_BYTES_AT_ONCE
-        _, starts, lengths = np.unique(slices, return_index=True, return_counts=True)
-        yield from map(batch.slice, starts, lengths)
-
-
 def _context_hashes(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A hash for each feature and token. Places before the start of a text hold the symbol 0."""
     into_text = np.arange(len(symbols), dtype=np.int32) - np.repeat(bounds[:-1], np.diff(bounds))

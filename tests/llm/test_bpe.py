@@ -10,7 +10,8 @@ import pytest
 import tiktoken
 
 from feedtide.llm import plans
-from feedtide.llm.bpe import SPLIT_PATTERN, Vocabulary, with_token_ids
+from feedtide.llm.bpe import Vocabulary, with_token_ids
+from feedtide.llm.word_split import SPLIT_PATTERN
 from feedtide.sources.literals import literal_rows
 from tests.llm.corpus import ODD_TEXTS, document_rows, numbered, prose, sample_table, with_clashes
 from tests.support import assert_rows, dataset
@@ -64,6 +65,12 @@ def test_repeated_rows_null_ids_and_clashing_columns_whatever_the_table_size(spa
     assert_rows(encoded, [(None, [258, 256, 257, 259], "mine")] * 2 + [(1, [], "mine")])
 
 
+def test_bytes_that_are_no_utf8_are_read_as_the_replacement_character(spark, tiny):
+    # A text corrupted on purpose for this test.
+    broken = literal_rows(spark, [(b"aa\xffab",)], "text binary").selectExpr("CAST(text AS string) AS text")
+    assert_rows(with_token_ids(broken, tiny).select("token_ids"), [([256, 0xEF, 0xBF, 0xBD, 257],)])
+
+
 def test_no_rows_give_no_rows(spark, tiny):
     assert_rows(with_token_ids(numbered(spark, []), tiny), [])
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedtide.graphs.communities import tag_communities
 from feedtide.graphs.components import connected_components
 from feedtide.graphs.threads import threads
 from feedtide.ml.features import Vocabulary, tfidf
@@ -35,10 +36,11 @@ def test_a_group_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     assert max(count for _, count, _ in tasks) < 1.5 * 1_500_000 / 8
 
 
-@pytest.mark.parametrize("job", [connected_components, threads])
+@pytest.mark.parametrize("job", [connected_components, threads, tag_communities])
 def test_adaptive_execution_splits_the_joins_on_a_hub(spark, job):
     target = F.when(F.col("id") % 3 == 0, 0).otherwise(-F.col("id"))
     ends = {"a": target, "b": F.col("id"), "in_reply_to_id": F.nullif(target, "id"), "post_id": F.col("id")}
+    ends["hashtags"] = F.array(target, "id").cast("array<string>")
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",

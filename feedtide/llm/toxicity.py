@@ -2,11 +2,11 @@
 
 One zstandard dictionary is trained per class. A text is cut into windows, each window is compressed with both
 dictionaries, and it counts as toxic if the toxic dictionary saves at least a calibrated number of bytes more.
-A logistic curve turns the number and share of such windows into a probability.
+A logistic curve turns what such windows save, in all and per window of the text, into a probability.
 
 Two steps keep chance matches from drowning the few words that make a text toxic. Words are compressed as
 fixed-width codes, so only whole stems and words can match. And each dictionary learns only the part of its texts
-that tells the classes apart: the words typical of toxic texts, and their harmless look-alikes.
+that tells the classes apart: the words typical of its class and, for ordinary text, the look-alikes of toxic words.
 """
 
 import math
@@ -28,7 +28,7 @@ WINDOW_WORDS = 16
 STEM_BYTES = 5
 DICTIONARY_BYTES = 1 << 16
 CALIBRATION_FOLDS = 5
-# A word or stem is typical of toxic texts if it is so many times commoner there, with at least this G statistic.
+# A word or stem is typical of a class if it is so many times commoner there, with at least this G statistic.
 TYPICAL_RATIO = 10
 TYPICAL_EVIDENCE = 16
 
@@ -79,7 +79,7 @@ class ToxicityModel:
         def score(text: bytes) -> tuple[float, int, int]:
             savings = compare(_codes(text))
             toxic = np.count_nonzero(savings >= self.threshold)
-            return _logistic(weights @ _evidence(toxic, len(savings))), len(savings), toxic
+            return _logistic(weights @ _evidence(savings, self.threshold)), len(savings), toxic
 
         return score
 
@@ -152,7 +152,7 @@ def _fitted(toxic_texts: Iterable[bytes], ordinary_texts: Iterable[bytes], toxic
     toxic, ordinary = _without_copies(map(_codes, toxic_texts)), _without_copies(map(_codes, ordinary_texts))
     if not toxic or not ordinary:
         odds = toxic_share / (1 - toxic_share)
-        return ToxicityModel(Dictionaries(b"", b""), _THRESHOLDS[0], tuple(math.log(odds) * _evidence(0, 0)))
+        return ToxicityModel(Dictionaries(b"", b""), _THRESHOLDS[0], (math.log(odds), 0.0, 0.0))
     (toxic_words, toxic_folds), (ordinary_words, ordinary_folds) = _vocabularies(toxic), _vocabularies(ordinary)
 
     # Each example is measured with dictionaries that have not seen it.
@@ -165,7 +165,7 @@ def _fitted(toxic_texts: Iterable[bytes], ordinary_texts: Iterable[bytes], toxic
     importance = len(savings) * np.where(is_toxic, toxic_share / len(toxic), (1 - toxic_share) / len(ordinary))
 
     def calibrated(threshold: int) -> tuple[float, int, tuple[float, ...]]:
-        evidence = np.array([_evidence(np.count_nonzero(own >= threshold), len(own)) for own in savings])
+        evidence = np.array([_evidence(own, threshold) for own in savings])
         loss, weights = _logistic_fit(evidence, np.array(is_toxic), importance)
         return loss, threshold, tuple(weights)
 
@@ -192,28 +192,31 @@ def _vocabularies(examples: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarra
 
 
 def _trained(toxic: np.ndarray, ordinary: np.ndarray) -> Dictionaries:
-    stems, words = (_typical(toxic[:, part], ordinary[:, part]) for part in (_STEM, _WORD))
+    marks_toxic, marks_ordinary = _marker(toxic, ordinary), _marker(ordinary, toxic)
+    typical = toxic[marks_toxic(toxic)]
+    looks_alike = _among(ordinary[:, _STEM], typical[:, _STEM])
+    harmless = ordinary[(marks_ordinary(ordinary) | looks_alike) & ~marks_toxic(ordinary)]
+    return Dictionaries(_dictionary(typical), _dictionary(harmless))
 
-    def is_typical(codes: np.ndarray) -> np.ndarray:
-        return _among(codes[:, _STEM], stems) | _among(codes[:, _WORD], words)
 
-    typical = toxic[is_typical(toxic)]
-    alike = ordinary[_among(ordinary[:, _STEM], typical[:, _STEM])]
-    return Dictionaries(_dictionary(typical), _dictionary(alike[~is_typical(alike)]))
+def _marker(own: np.ndarray, other: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that tells which coded words are typical of the ``own`` class, by their stem or as a whole."""
+    stems, words = (_typical(own[:, part], other[:, part]) for part in (_STEM, _WORD))
+    return lambda codes: _among(codes[:, _STEM], stems) | _among(codes[:, _WORD], words)
 
 
-def _typical(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """The terms that are far, and significantly, commoner among the toxic ones."""
+def _typical(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The terms that are far, and significantly, commoner in ``own`` than in ``other``."""
 
     def likelihood(hits: np.ndarray, total: int) -> np.ndarray:
         return sum(count * np.log(np.maximum(count, 1) / max(total, 1)) for count in (hits, total - hits))
 
-    terms, hits = np.unique(toxic, return_counts=True)
-    ordinary = np.sort(ordinary)
-    other_hits = ordinary.searchsorted(terms, "right") - ordinary.searchsorted(terms, "left")
-    apart = likelihood(hits, len(toxic)) + likelihood(other_hits, len(ordinary))
-    evidence = 2 * (apart - likelihood(hits + other_hits, len(toxic) + len(ordinary)))
-    return terms[(hits * len(ordinary) >= TYPICAL_RATIO * other_hits * len(toxic)) & (evidence >= TYPICAL_EVIDENCE)]
+    terms, hits = np.unique(own, return_counts=True)
+    other = np.sort(other)
+    other_hits = other.searchsorted(terms, "right") - other.searchsorted(terms, "left")
+    apart = likelihood(hits, len(own)) + likelihood(other_hits, len(other))
+    evidence = 2 * (apart - likelihood(hits + other_hits, len(own) + len(other)))
+    return terms[(hits * len(other) >= TYPICAL_RATIO * other_hits * len(own)) & (evidence >= TYPICAL_EVIDENCE)]
 
 
 def _among(terms: np.ndarray, listed: np.ndarray) -> np.ndarray:
@@ -260,8 +263,10 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 32
 
 
-def _evidence(toxic_windows: int, windows: int) -> np.ndarray:
-    return np.array([1, math.log1p(toxic_windows), math.sqrt(toxic_windows / max(windows, 1))])
+def _evidence(savings: np.ndarray, threshold: int) -> np.ndarray:
+    """The inputs of the curve. Windows weigh by their saving, so three insults in one outweigh a chance match."""
+    words_saved = savings[savings >= threshold].sum() / _CODE_BYTES
+    return np.array([1, math.log1p(words_saved), math.sqrt(words_saved / max(len(savings), 1))])
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:

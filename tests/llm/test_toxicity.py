@@ -44,6 +44,21 @@ def test_unseen_texts_and_harmless_look_alikes_are_told_from_insults(spark, mode
     assert model.dictionaries.toxic and model.dictionaries.ordinary
 
 
+def test_each_further_insult_within_one_window_raises_the_score(spark, model):
+    texts = [" ".join([*INSULTS[:count], prose(1000, 120 - count)]) for count in (1, 2, 3)]
+    scored = rows_of(with_toxicity(numbered(spark, texts), model), "doc_id", "n_toxic_windows", "score")
+    _, toxic_windows, (one, two, three) = zip(*scored)
+    assert toxic_windows == (1, 1, 1) and one < two < three
+
+
+def test_the_ordinary_dictionary_learns_the_words_typical_of_ordinary_texts(spark, training):
+    _, labels = training
+    texts = [rude(seed) if seed % 4 == 0 else prose(seed) + " kindest regards" for seed in range(400)]
+    model = fit_toxicity(numbered(spark, texts), labels)
+    scored = with_toxicity(numbered(spark, ["dunce", "dunce kindest regards"]), model)
+    assert rows_of(scored, "doc_id", "n_toxic_windows") == [(0, 1), (1, 0)]
+
+
 def test_a_very_long_text_is_read_to_its_end_and_an_empty_one_has_no_windows(spark, model):
     scored = with_toxicity(numbered(spark, [prose(0, 160_000) + " dunce", "", None]), model)
     assert rows_of(scored, "doc_id", "n_windows", "n_toxic_windows") == [(0, 10_001, 1), (1, 0, 0), (2, 0, 0)]

@@ -147,7 +147,8 @@ def _merged(symbols: Column, rank_map: Column) -> Column:
 
     def step(before: Column, _: Column) -> Column:
         current = before["symbols"]
-        pairs = F.regexp_extract_all(current, F.lit("(?s)(?=(..))"), 1)
+        # Each match takes a symbol: after an empty match, Java would go on in the middle of a surrogate pair.
+        pairs = F.regexp_extract_all(current, F.lit("(?s)(?=(..))."), 1)
         merges = F.transform(pairs, lambda pair: rank_map[F.crc32(pair).bitwiseAND(_RANK_BUCKETS - 1)][pair])
 
         def apply(merge: Column) -> Column:

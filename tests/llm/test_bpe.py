@@ -46,6 +46,13 @@ def test_odd_random_and_very_long_texts_encode_as_in_tiktoken_and_decode_again(s
     assert_rows(encoded.select("doc_id", "token_ids", vocabulary.decode("token_ids")), expected)
 
 
+def test_runs_of_punctuation_keep_merging_after_a_token_of_high_rank(spark, vocabulary, encode):
+    draw = random.Random(2)
+    texts = ["".join(draw.choices("'\"?!.,)-", k=draw.randrange(3, 12))) for _ in range(3000)]
+    encoded = with_token_ids(numbered(spark, texts), vocabulary)
+    assert_rows(encoded.select("doc_id", "token_ids"), enumerate(map(encode, texts)))
+
+
 def test_no_merge_of_the_vocabulary_enables_one_of_lower_rank(vocabulary):
     """This is why merging all pairs of a rank at once equals merging them one by one."""
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens)}

@@ -31,9 +31,11 @@ FREQUENT_WORDS = 1 << 19
 FREQUENT_WORD_BYTES = 32
 
 # Spark searches a map from end to end, so the rank map is a list of this many small ones.
-_RANK_BUCKETS = 1 << 15
+_RANK_BUCKETS = 1 << 17
 # While a word is folded each token is one character: a byte its own, and a merged token this one plus its rank.
 _FIRST_MERGED_SYMBOL = 0xE000
+# A character that is neither a byte nor a merged token.
+_FINISHED = chr(0x100)
 _LONG_WORD_BYTES = 64
 _TEXTS_PER_ANSWER = 256
 
@@ -140,24 +142,23 @@ def concatenated(spark: SparkSession, ids: Column | str, pieces: Sequence[bytes
 
 
 def _merged(symbols: Column, rank_map: Column) -> Column:
-    """Fold the merges over a run of bytes: each step applies, left to right, the one of the lowest rank."""
+    """Fold the merges over a run of bytes: each step applies, left to right, the one of the lowest rank.
 
-    def state(symbols: Column, done: bool) -> Column:
-        return F.struct(symbols.alias("symbols"), F.lit(done).alias("done"))
+    There are more steps than merges. The first step that finds none puts a mark in front, and the rest are skipped.
+    """
+
+    def apply(current: Column, merge: Column) -> Column:
+        return F.replace(current, F.substring(merge, 2, 2), F.substring(merge, 1, 1))
 
-    def step(before: Column, _: Column) -> Column:
-        current = before["symbols"]
+    def step(current: Column, _: Column) -> Column:
         # Each match takes a symbol: after an empty match, Java would go on in the middle of a surrogate pair.
         pairs = F.regexp_extract_all(current, F.lit("(?s)(?=(..))."), 1)
         merges = F.transform(pairs, lambda pair: rank_map[F.crc32(pair).bitwiseAND(_RANK_BUCKETS - 1)][pair])
+        merged = F.aggregate(F.array(F.array_min(merges)), current, apply)
+        marked = F.concat(F.lit(_FINISHED), current)
+        return F.when(current.startswith(_FINISHED), current).otherwise(F.coalesce(merged, marked))
 
-        def apply(merge: Column) -> Column:
-            merged = F.replace(current, F.substring(merge, 2, 2), F.substring(merge, 1, 1))
-            return F.when(merge.isNull(), state(current, True)).otherwise(state(merged, False))
-
-        return F.when(before["done"], before).otherwise(with_value(F.array_min(merges), apply))
-
-    return F.aggregate(F.array_repeat(F.lit(0), F.length(symbols)), state(symbols, False), step)["symbols"]
+    return F.substr(F.aggregate(F.array_repeat(F.lit(0), F.length(symbols)), symbols, step), F.lit(2))
 
 
 def _frequent_word_ids(texts: DataFrame, split: WordSplitter, vocabulary: Vocabulary, limit: int) -> pa.Table:

@@ -2,7 +2,8 @@
 
 One zstandard dictionary is trained per class. A text is cut into windows, each window is compressed with both
 dictionaries, and it counts as toxic if the toxic dictionary saves at least a calibrated number of bytes more.
-A logistic curve turns what such windows save, in all and per window of the text, into a probability.
+A logistic curve turns two figures into a probability: what such windows save per window of the text, and what they
+save in its most toxic stretch beyond what chance yields in a text of that length.
 
 Two steps keep chance matches from drowning the few words that make a text toxic. Words are compressed as
 fixed-width codes, so only whole stems and words can match. And each dictionary learns only the part of its texts
@@ -13,15 +14,18 @@ import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedtide.llm.frames import map_texts, or_empty, with_fields
+from feedtide.sources.dataset import across_cores
+from feedtide.storage.scratch import save
 
 TOXIC_FROM = 0.5
 WINDOW_WORDS = 16
@@ -64,12 +68,27 @@ class Dictionaries:
         return savings
 
 
+@dataclass(frozen=True)
+class Chance:
+    """The bytes put down to chance: for each window of a stretch, and for each doubling of the text's length."""
+
+    per_window: float
+    per_doubling: float
+
+    def excess(self, savings: np.ndarray) -> float:
+        """The most that any stretch of windows, from a single one to the whole text, saves beyond chance."""
+        running = np.append(0, np.cumsum(savings - self.per_window))
+        best = (running - np.minimum.accumulate(running)).max()
+        return max(best - self.per_doubling * math.log2(max(len(savings), 1)), 0.0)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The dictionaries, the saving from which a window is toxic, and the weights of the logistic curve."""
+    """The dictionaries, the saving from which a window is toxic, what chance saves, and the weights of the curve."""
 
     dictionaries: Dictionaries
     threshold: int
+    chance: Chance
     weights: tuple[float, ...]
 
     def scorer(self) -> Callable[[bytes], tuple[float, int, int]]:
@@ -79,7 +98,7 @@ class ToxicityModel:
         def score(text: bytes) -> tuple[float, int, int]:
             savings = compare(_codes(text))
             toxic = np.count_nonzero(savings >= self.threshold)
-            return _logistic(weights @ _evidence(savings, self.threshold)), len(savings), toxic
+            return _logistic(weights @ _evidence(savings, self.threshold, self.chance)), len(savings), toxic
 
         return score
 
@@ -89,12 +108,13 @@ def fit_toxicity(
     labels: DataFrame,
     max_toxic: int = 2_000,
     max_ordinary: int = 4_000,
-    max_example_bytes: int = 1 << 15,
 ) -> ToxicityModel:
     """Learn from the ``documents`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-    The fit runs in one task on a bounded sample: at most ``max_toxic`` and ``max_ordinary`` labels are drawn by
-    hash, and texts over ``max_example_bytes`` stay out of it. Scores are calibrated to the balance of all labels.
+    At most ``max_toxic`` and ``max_ordinary`` labels are drawn by hash, and their texts are used whole, however
+    long. They are read in parallel; one task gathers each text's distinct words to train the dictionaries, and one
+    the savings of its windows to calibrate the scores to the balance of all labels.
+
     Null ids and labels are ignored, an id with both labels is toxic, and one text is taken per id. Without examples
     of both classes, every text scores the smoothed share of toxic labels, which is 0.25 if there are no labels.
     """
@@ -106,28 +126,15 @@ def fit_toxicity(
     def drawn(toxic: bool, limit: int) -> DataFrame:
         return labelled.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
 
-    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts: dict[bool, set[bytes]] = {True: set(), False: set()}
-        for example in (example for batch in batches for example in batch.to_pylist()):
-            texts[example["toxic"]].add(example["text"])
-        model = _fitted(sorted(texts[True]), sorted(texts[False]), toxic_share)
-        parts = vars(model.dictionaries) | {"threshold": model.threshold, "weights": model.weights}
-        yield pa.RecordBatch.from_pylist([parts])
-
-    fitted = (
-        documents.select("doc_id", or_empty("text").cast("binary").alias("text"))
+    examples = (
+        documents.select("doc_id", or_empty("text").alias("text"))
         .join(F.broadcast(drawn(True, max_toxic).union(drawn(False, max_ordinary))), "doc_id")
-        .where(F.octet_length("text") <= max_example_bytes)
         .groupBy("doc_id", "toxic")
         .agg(F.min("text").alias("text"))
-        .repartition(1)
-        .mapInArrow(fit, "toxic binary, ordinary binary, threshold long, weights array<double>")
-        .first()
+        .select(F.concat(F.col("toxic").cast("string"), F.sha2("text", 256)).alias("key"), "toxic", "text")
     )
-    if not fitted:
-        return _fitted([], [], toxic_share)
-    dictionaries = Dictionaries(bytes(fitted.toxic), bytes(fitted.ordinary))
-    return ToxicityModel(dictionaries, fitted.threshold, tuple(fitted.weights))
+    with save(examples, "toxicity-examples") as saved:
+        return _fitted(across_cores(saved.rows), toxic_share)
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -148,46 +155,116 @@ def _scores(model: ToxicityModel) -> Column:
     return map_texts("text", model.scorer, "score double, n_windows long, n_toxic_windows long")
 
 
-def _fitted(toxic_texts: Iterable[bytes], ordinary_texts: Iterable[bytes], toxic_share: float) -> ToxicityModel:
-    toxic, ordinary = _without_copies(map(_codes, toxic_texts)), _without_copies(map(_codes, ordinary_texts))
-    if not toxic or not ordinary:
+def _fitted(examples: DataFrame, toxic_share: float) -> ToxicityModel:
+    summaries = with_fields(examples, map_texts("text", lambda: _summary, "sketch binary, words binary")).drop("text")
+    trained = _in_one_task(summaries, _trained_by_fold, "toxic binary, ordinary binary, unseen array<string>")
+    if not trained:
         odds = toxic_share / (1 - toxic_share)
-        return ToxicityModel(Dictionaries(b"", b""), _THRESHOLDS[0], (math.log(odds), 0.0, 0.0))
-    (toxic_words, toxic_folds), (ordinary_words, ordinary_folds) = _vocabularies(toxic), _vocabularies(ordinary)
+        return ToxicityModel(Dictionaries(b"", b""), _THRESHOLDS[0], Chance(0.0, 0.0), (math.log(odds), 0.0, 0.0))
+    *of_folds, of_all = (Dictionaries(bytes(row.toxic), bytes(row.ordinary)) for row in trained)
+    folds = {key: fold for fold, row in enumerate(trained) for key in row.unseen}
 
     # Each example is measured with dictionaries that have not seen it.
-    savings, is_toxic = [], []
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        comparers = [dictionaries.comparer() for dictionaries in of_folds]
+        for batch in batches:
+            savings = [
+                comparers[folds[key]](_codes(text.as_py())).astype(np.int16).tobytes() if key in folds else None
+                for key, text in zip(batch["key"].to_pylist(), batch["text"])
+            ]
+            yield batch.select(["key", "toxic"]).append_column("savings", pa.array(savings, pa.binary())).drop_null()
+
+    texts = examples.withColumn("text", F.col("text").cast("binary"))
+    ((threshold, per_window, per_doubling, weights),) = _in_one_task(
+        texts.mapInArrow(measure, "key string, toxic boolean, savings binary"),
+        lambda measured: [_calibrated(measured, toxic_share)],
+        "threshold long, per_window double, per_doubling double, weights array<double>",
+    )
+    return ToxicityModel(of_all, threshold, Chance(per_window, per_doubling), tuple(weights))
+
+
+def _in_one_task(examples: DataFrame, work: Callable[[list[dict]], list[dict]], layout: str) -> list[Row]:
+    """The rows that ``work`` makes of one example per ``key``, given in the order of the keys."""
+
+    def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_key = {example["key"]: example for batch in batches for example in batch.to_pylist()}
+        if by_key and (rows := work([by_key[key] for key in sorted(by_key)])):
+            yield pa.RecordBatch.from_pylist(rows)
+
+    return examples.repartition(1).mapInArrow(gathered, layout).collect()
+
+
+def _summary(text: bytes) -> tuple[bytes, bytes]:
+    """All that training needs of a text: a sketch of its word triples, and the codes of its distinct words."""
+    codes = _codes(text)
+    words = codes[:, _WORD]
+    sketch = np.unique(_mixed(_mixed(_mixed(words[:-2]) + words[1:-1]) + words[2:]))[:_SKETCH_SIZE]
+    return sketch.tobytes(), codes[np.unique(words, return_index=True)[1]].tobytes()
+
+
+def _trained_by_fold(examples: Sequence[dict]) -> list[dict]:
+    """Dictionaries without each fold, with its keys, and then those of all examples. Empty if a class is missing."""
+    toxic, ordinary = (_without_copies(own for own in examples if own["toxic"] == label) for label in (True, False))
+    if not toxic or not ordinary:
+        return []
+    (toxic_words, toxic_folds), (ordinary_words, ordinary_folds) = _vocabularies(toxic), _vocabularies(ordinary)
+    trained = []
     for fold in range(CALIBRATION_FOLDS):
-        compare = _trained(toxic_words[toxic_folds != fold], ordinary_words[ordinary_folds != fold]).comparer()
-        for label, examples in ((True, toxic[fold::CALIBRATION_FOLDS]), (False, ordinary[fold::CALIBRATION_FOLDS])):
-            savings += map(compare, examples)
-            is_toxic += [label] * len(examples)
-    importance = len(savings) * np.where(is_toxic, toxic_share / len(toxic), (1 - toxic_share) / len(ordinary))
+        dictionaries = _trained(toxic_words[toxic_folds != fold], ordinary_words[ordinary_folds != fold])
+        unseen = toxic[fold::CALIBRATION_FOLDS] + ordinary[fold::CALIBRATION_FOLDS]
+        trained.append(vars(dictionaries) | {"unseen": [example["key"] for example in unseen]})
+    return [*trained, vars(_trained(toxic_words, ordinary_words)) | {"unseen": []}]
+
+
+def _calibrated(examples: Sequence[dict], toxic_share: float) -> dict:
+    """The threshold with the least log loss, with what chance saves and the weights of the curve at that threshold."""
+    savings = [np.frombuffer(example["savings"], np.int16) for example in examples]
+    is_toxic = np.array([example["toxic"] for example in examples])
+    importance = np.where(is_toxic, toxic_share / is_toxic.mean(), (1 - toxic_share) / (1 - is_toxic.mean()))
+
+    def at(threshold: int) -> tuple[float, int, Chance, list[float]]:
+        chance = _chance(savings, is_toxic, threshold)
+        evidence = np.array([_evidence(own, threshold, chance) for own in savings])
+        loss, weights = _logistic_fit(evidence, is_toxic, importance)
+        return loss, threshold, chance, weights.tolist()
+
+    _, threshold, chance, weights = min(map(at, _THRESHOLDS))
+    return {"threshold": threshold, **vars(chance), "weights": weights}
+
+
+def _chance(savings: Sequence[np.ndarray], is_toxic: np.ndarray, threshold: int) -> Chance:
+    """Allowances that make a stretch's saving a multiple of its log likelihood ratio, toxic to chance matching.
+
+    Twice the text has twice the places for a lucky stretch, so its best ratio doubles (Karlin and Altschul, 1990).
+    Look-alikes crowd in some languages, so the chance rate is that of ordinary texts after their first match.
+    """
 
-    def calibrated(threshold: int) -> tuple[float, int, tuple[float, ...]]:
-        evidence = np.array([_evidence(own, threshold) for own in savings])
-        loss, weights = _logistic_fit(evidence, np.array(is_toxic), importance)
-        return loss, threshold, tuple(weights)
+    def rate(matches: Sequence[np.ndarray], prior_rate: float) -> float:
+        return (sum(map(np.count_nonzero, matches)) + 1) / (sum(map(len, matches)) + 1 / prior_rate)
 
-    _, threshold, weights = min(map(calibrated, _THRESHOLDS))
-    return ToxicityModel(_trained(toxic_words, ordinary_words), threshold, weights)
+    toxic, ordinary = ([own >= threshold for own in compress(savings, chosen)] for chosen in (is_toxic, ~is_toxic))
+    chance_rate = rate([own[own.argmax() + 1 :] for own in ordinary if own.any()], rate(ordinary, 0.5))
+    # Labels that the matches do not explain must still give positive, finite allowances.
+    toxic_rate = max(rate(toxic, 0.5), 2 * chance_rate)
+    match_bytes = np.concatenate([[threshold], *(own[own >= threshold] for own in compress(savings, ~is_toxic))]).mean()
+    scale = match_bytes / math.log(toxic_rate / chance_rate)
+    return Chance(scale * (toxic_rate - chance_rate), scale * math.log(2))
 
 
-def _without_copies(examples: Iterable[np.ndarray]) -> list[np.ndarray]:
+def _without_copies(examples: Iterable[dict]) -> list[dict]:
     """Leave out near copies of earlier examples, since they would make all their words look typical."""
     seen, kept = set(), []
-    for codes in examples:
-        words = codes[:, _WORD]
-        sketch = np.unique(_mixed(_mixed(_mixed(words[:-2]) + words[1:-1]) + words[2:]))[:_SKETCH_SIZE].tolist()
+    for example in examples:
+        sketch = np.frombuffer(example["sketch"], np.uint64).tolist()
         if 2 * len(seen.intersection(sketch)) <= _SKETCH_SIZE:
-            kept.append(codes)
+            kept.append(example)
             seen.update(sketch)
     return kept
 
 
-def _vocabularies(examples: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _vocabularies(examples: Sequence[dict]) -> tuple[np.ndarray, np.ndarray]:
     """The codes of each example's distinct words, one example after another, and the fold of each row."""
-    distinct = [codes[np.unique(codes[:, _WORD], return_index=True)[1]] for codes in examples]
+    distinct = [np.frombuffer(example["words"], np.uint64).reshape(-1, 2) for example in examples]
     return np.concatenate(distinct), np.repeat(np.arange(len(distinct)) % CALIBRATION_FOLDS, list(map(len, distinct)))
 
 
@@ -263,10 +340,11 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 32
 
 
-def _evidence(savings: np.ndarray, threshold: int) -> np.ndarray:
+def _evidence(savings: np.ndarray, threshold: int, chance: Chance) -> np.ndarray:
     """The inputs of the curve. Windows weigh by their saving, so three insults in one outweigh a chance match."""
-    words_saved = savings[savings >= threshold].sum() / _CODE_BYTES
-    return np.array([1, math.log1p(words_saved), math.sqrt(words_saved / max(len(savings), 1))])
+    saved = np.where(savings >= threshold, savings, 0)
+    words_per_window = saved.sum() / _CODE_BYTES / max(len(saved), 1)
+    return np.array([1, math.log1p(chance.excess(saved) / _CODE_BYTES), math.sqrt(words_per_window)])
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:

@@ -36,6 +36,18 @@ def model(training):
     return fit_toxicity(*training)
 
 
+@pytest.fixture(scope="module")
+def sample_model(spark):
+    return plans.toxicity_model(spark, dataset("sf0.1"))
+
+
+def labelled_words(language: str, toxic: int) -> list[str]:
+    """The words of all the sample's documents with that language and label."""
+    ids = {row["doc_id"] for row in sample_table("labels", "sf0.1") if row["toxic"] == toxic}
+    rows = sample_table("documents", "sf0.1")
+    return " ".join(row["text"] for row in rows if row["doc_id"] in ids and row["lang"] == language).split()
+
+
 def test_unseen_texts_and_harmless_look_alikes_are_told_from_insults(spark, model):
     toxic = [*map(rude, range(1000, 1020)), rude(1020).upper().replace(" ", ", ")]
     harmless = [*map(prose, range(1000, 1020)), "blockade grumbling " * 40, *ODD_TEXTS]
@@ -78,6 +90,21 @@ def test_the_fit_ignores_partitioning_repeats_and_unusable_labels(spark, trainin
     assert fit_toxicity(documents, labels.union(labels).union(unusable)) == model
 
 
+def test_long_labelled_texts_are_learned_from_to_their_end(spark):
+    texts = [f"{prose(seed, 7_000)} {rude(-seed) if seed % 2 else ''} {'dunce' * (seed % 2)}" for seed in range(60)]
+    model = fit_toxicity(numbered(spark, texts), label_rows(spark, [(seed, seed % 2) for seed in range(50)]))
+    unseen = numbered(spark, texts).where("doc_id >= 50")
+    assert rows_of(drop_toxic(unseen, model), "doc_id") == [(seed,) for seed in range(50, 60, 2)]
+
+
+@pytest.mark.parametrize("language", ["de", "es", "fr"])
+def test_a_long_clean_text_is_kept_unless_it_holds_a_toxic_passage(spark, sample_model, language):
+    clean, toxic = labelled_words(language, 0)[:100_000], labelled_words(language, 1)
+    texts = [clean, clean * 10, clean + toxic[:500], clean[:50_000] + toxic[:500] + clean[50_000:], toxic]
+    assert len(clean) == 100_000
+    assert rows_of(drop_toxic(numbered(spark, map(" ".join, texts)), sample_model), "doc_id") == [(0,), (1,)]
+
+
 def test_a_bounded_sample_suffices(spark, training):
     model = fit_toxicity(*training, max_toxic=40, max_ordinary=60)
     assert rows_of(drop_toxic(numbered(spark, [rude(1000), prose(1000)]), model), "doc_id") == [(1,)]

@@ -3,9 +3,11 @@
 An item that may have k edits is split into k + 1 pieces. By the pigeonhole principle any such occurrence holds one
 piece unchanged, so an exact search for all pieces at once finds every candidate. The words around a hit are then
 verified with Myers' bit-parallel edit distance (1999). Edits are counted in words, ignoring case and punctuation.
+A short item may have no edits, and so is its own only piece.
 """
 
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
@@ -27,7 +29,7 @@ _ITEM_OVERHEAD_BYTES = 32
 # Kana and Chinese characters are written without spaces, so each counts as a word.
 _UNSPACED = "぀-ヿ㐀-鿿"
 _WORD = re.compile(f"[^\\W{_UNSPACED}]+|[{_UNSPACED}]")
-_LEAKS = "array<struct<item_id: long, distance: int, item_words: int, start: long, end: long>>"
+_LEAKS = "array<struct<item_id: long, distance: int, item_words: int, start: long, end: long, short_quote: boolean>>"
 
 Item = tuple[int | None, bytes]
 
@@ -38,13 +40,25 @@ def find_leaks(
     error_rate: float = ERROR_RATE,
     min_item_words: int = MIN_ITEM_WORDS,
     block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The rows of :func:`find_occurrences` that are no ``short_quote``, without that column."""
+    found = find_occurrences(documents, benchmark, error_rate, min_item_words, block_bytes)
+    return found.where(~F.col("short_quote")).drop("short_quote")
+
+
+def find_occurrences(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = ERROR_RATE,
+    min_item_words: int = MIN_ITEM_WORDS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row for each document (``doc_id``, ``text``) and item (``item_id``, ``text``) that occurs in it.
 
     The columns are the document's ``key`` and ``doc_id``, ``item_id``, the least edit ``distance``, ``item_words``,
     and the code points ``start`` to ``end`` (exclusive) of the first passage at that distance. An item of n words
-    may have ``floor(error_rate * n)`` edits. One of fewer than ``min_item_words`` would occur by chance, so it only
-    matches a document that has the same words and no others. Null texts and texts without words match nothing.
+    may have ``floor(error_rate * n)`` edits. One of fewer than ``min_item_words`` may have none, and is marked as a
+    ``short_quote`` among other words, where it can be chance. Null texts and texts without words match nothing.
     Repeated items count once and repeated documents each time; null ids are passed on; other columns are ignored.
 
     The items are broadcast in blocks of ``block_bytes``, and each block costs one scan of the documents.
@@ -61,19 +75,31 @@ def find_leaks(
 
 
 def contamination_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """For each distinct ``doc_id``, null included: ``contaminated``, ``n_items``, and its closest leak or nulls."""
-    closest = F.min(F.when(F.col("distance").isNotNull(), F.struct("distance", "item_id", "start", "end")))
-    return (
+    """For each distinct ``doc_id``, null included: ``contaminated``, ``n_items``, and its closest leak or nulls.
+
+    Given the rows of :func:`find_occurrences`, it counts their short quotes apart, in ``n_short_quotes``.
+    """
+    has_quotes = "short_quote" in leaks.columns
+    is_quote = F.col("short_quote") if has_quotes else F.lit(False)
+    is_leak = F.col("distance").isNotNull() & ~is_quote
+    closest = F.min(F.when(is_leak, F.struct("distance", "item_id", "start", "end")))
+    report = (
         documents.select("doc_id")
         .unionByName(leaks.drop("key").distinct(), allowMissingColumns=True)
         .groupBy("doc_id")
-        .agg(F.count("distance").alias("n_items"), closest.alias("closest"))
-        .select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "closest.*")
+        .agg(
+            F.count_if(is_leak).alias("n_items"), closest.alias("closest"), F.count_if(is_quote).alias("n_short_quotes")
+        )
+        .select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "closest.*", "n_short_quotes")
     )
+    return report if has_quotes else report.drop("n_short_quotes")
 
 
 def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The documents, with all their columns and repeats, for which :func:`find_leaks` found nothing."""
+    """The documents, with all their columns and repeats, for which :func:`find_leaks` found nothing.
+
+    Given the rows of :func:`find_occurrences`, it also drops the documents that quote a short item.
+    """
     return filter_by_keys(documents, save(leaks.select("key").distinct(), "leaks"), keep=False)
 
 
@@ -101,17 +127,17 @@ class _Matcher:
     """An index of the pieces of a block of items."""
 
     def __init__(self, items: Iterable[Item], error_rate: float, min_item_words: int):
-        self.error_rate = error_rate
+        self.error_rate, self.min_item_words = error_rate, min_item_words
         self.ids: dict[str, set[int | None]] = defaultdict(set)
         for item_id, text in items:
             if (wording := _wording(text.decode(errors="replace"))).strip():
                 self.ids[wording].add(item_id)
         uses = defaultdict(list)
         for wording in self.ids:
-            if len(words := wording.split()) >= min_item_words:
-                pieces = self._budget(words) + 1
-                for first, after in pairwise(len(words) * piece // pieces for piece in range(pieces + 1)):
-                    uses[f" {' '.join(words[first:after])} "].append((wording, after))
+            words = wording.split()
+            pieces = self._budget(words) + 1
+            for first, after in pairwise(len(words) * piece // pieces for piece in range(pieces + 1)):
+                uses[f" {' '.join(words[first:after])} "].append((wording, after))
         self.pieces = ahocorasick.Automaton()
         for piece, users in uses.items():
             self.pieces.add_word(piece, users)
@@ -122,18 +148,21 @@ class _Matcher:
         wording = _wording(text)
         candidates = self._candidates(wording)
         words = wording.split() if candidates else []
-        found = []
+        found, edges, unread = [], array("q"), _WORD.finditer(text)
         for item, starts in candidates.items():
             pattern = item.split()
             if passage := _closest_passage(pattern, words, starts, self._budget(pattern)):
                 distance, first, after = passage
-                spans = [word.span() for word in islice(_WORD.finditer(text), first, after)]
-                found += [(item_id, distance, len(pattern), spans[0][0], spans[-1][1]) for item_id in self.ids[item]]
+                # Each word is located once, however many items the text holds.
+                edges.extend(edge for word in islice(unread, max(after - len(edges) // 2, 0)) for edge in word.span())
+                start, end = edges[2 * first], edges[2 * after - 1]
+                short_quote = len(pattern) < min(self.min_item_words, len(words))
+                found += [(item_id, distance, len(pattern), start, end, short_quote) for item_id in self.ids[item]]
         return found
 
     def _candidates(self, wording: str) -> dict[str, set[int]]:
         """For each item with a piece in the text, the words at which it would start if it had no edits."""
-        starts = defaultdict(set, {wording: {0}} if wording in self.ids else {})
+        starts = defaultdict(set)
         counted = words_so_far = 0
         for end, users in self.pieces.iter(wording) if len(self.pieces) else ():
             words_so_far, counted = words_so_far + wording.count(" ", counted, end), end
@@ -142,7 +171,7 @@ class _Matcher:
         return starts
 
     def _budget(self, words: Sequence[str]) -> int:
-        return int(self.error_rate * len(words))
+        return int(self.error_rate * len(words)) if len(words) >= self.min_item_words else 0
 
 
 def _closest_passage(

@@ -124,9 +124,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a benchmark item, and where its closest one is."""
-    leaks = decontamination.find_leaks(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
-    return decontamination.contamination_report(read_corpus_table(spark, data_dir, "documents"), leaks)
+    """Whether each document holds a benchmark item, where its closest one is, and how many short items it quotes."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    found = decontamination.find_occurrences(_documents(spark, data_dir), benchmark)
+    return decontamination.contamination_report(read_corpus_table(spark, data_dir, "documents"), found)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from feedtide.llm import plans
-from feedtide.llm.decontamination import contamination_report, drop_contaminated, edit_distances, find_leaks
+from feedtide.llm.decontamination import (
+    contamination_report,
+    drop_contaminated,
+    edit_distances,
+    find_leaks,
+    find_occurrences,
+)
 from feedtide.sources.literals import literal_rows
 from tests.llm.corpus import ODD_TEXTS, document_rows, numbered, prose, sample_table, with_clashes
 from tests.support import assert_rows, dataset, rows_of
@@ -71,6 +77,22 @@ def test_short_and_wordless_items_match_no_passage(spark):
     assert rows_of(leaks, "doc_id", "item_id") == [(ODD_TEXTS.index("Two WORDS"), 4)]
 
 
+def test_quotes_of_short_items_are_counted_apart_from_leaks(spark, tmp_path):
+    short = "who wrote the long letter"
+    texts = [f"So, {short.upper()}? {short}? Ada", "so who wrote the short letter, Adam", short, f"{short} {ITEM}"]
+    numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    item_rows(spark, [(1, short), (2, "Ada"), (3, ITEM)]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    report = plans.contaminated_documents(spark, str(tmp_path)).drop("distance", "start", "end")
+    assert_rows(report, [(0, False, 0, None, 2), (1, False, 0, None, 0), (2, True, 1, 1, 0), (3, True, 1, 3, 1)])
+
+
+def test_quotes_of_short_items_are_located_and_can_be_dropped(spark):
+    documents = numbered(spark, ["Just two, words: two words", "two more words"])
+    found = find_occurrences(documents, item_rows(spark, [(1, "two words"), (2, "just"), (3, "words two")]))
+    assert_rows(found.drop("key"), [(0, 1, 0, 2, 5, 15, True), (0, 2, 0, 1, 0, 4, True), (0, 3, 0, 2, 10, 20, True)])
+    assert rows_of(drop_contaminated(documents, found), "doc_id") == [(1,)]
+
+
 def test_null_ids_repeated_rows_ties_and_clashing_columns(spark):
     clean = [(None, prose(1)), (1, prose(2)), (2, None), (2, None)]
     documents = with_clashes(document_rows(spark, [*clean, (None, ITEM), (1, ITEM), (1, ITEM)]), "key", "item_id")

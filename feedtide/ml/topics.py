@@ -4,13 +4,13 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedtide.functions.columns import evaluated_once
 from feedtide.ml.features import VOCABULARY_SIZE, Vocabulary, post_terms
+from feedtide.ml.lda import TopicModel
 from feedtide.operators.posts import dated
 from feedtide.sources.literals import literal_rows
 from feedtide.storage.scratch import materialize
@@ -48,8 +48,8 @@ def learn_topics(
 ) -> tuple[DataFrame, DataFrame]:
     """Each dated post's topic ``weights``, and each topic's ``top_terms``. Posts without a known word are left out.
 
-    Each of the ``passes`` reads every post, whatever their number. Posts are dealt out by id, so the topics do not
-    depend on the layout of the input or the size of the cluster.
+    Each of the ``passes`` draws from all posts, each once on average, whatever their number. Posts are dealt out by
+    id, so the topics do not depend on the layout of the input or the size of the cluster.
     """
     spark = posts.sparkSession
     terms = post_terms(dated(posts), stop_words, "date").select("post_id", "date", "filtered_words")
@@ -60,19 +60,16 @@ def learn_topics(
 
     parts = max(_FEWEST_PARTS, math.ceil(vocabulary.texts / _POSTS_PER_PART))
     counter = vocabulary.counter()
-    counts = counter.transform(tokenized.repartition(parts, "post_id").sortWithinPartitions("post_id"))
-    with_words = counts.where(F.size(F.unwrap_udt("raw_features")["indices"]) > 0)
-    documents = _damping(vocabulary, counter.vocabulary).transform(with_words)
-    model = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=passes,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        docConcentration=[_PRIOR_WORDS],
-        optimizeDocConcentration=False,
-    ).fit(documents)
-    return _word_shares(model.transform(documents), topics), _top_terms(model, counter.vocabulary)
+    words = counter.vocabulary
+    damping = _damping(vocabulary, words)
+
+    def documents(rows: DataFrame) -> DataFrame:
+        counts = counter.transform(rows).withColumn("raw_features", evaluated_once(F.col("raw_features")))
+        return damping.transform(counts.where(F.size(F.unwrap_udt("raw_features")["indices"]) > 0))
+
+    dealt = tokenized.select("post_id", "filtered_words").repartition(parts, "post_id").sortWithinPartitions("post_id")
+    model = TopicModel.fit(documents(dealt), len(words), topics, passes, _PRIOR_WORDS, seed)
+    return _word_shares(model, documents(tokenized), topics), _top_terms(spark, model, words)
 
 
 def _damping(vocabulary: Vocabulary, terms: Sequence[str]) -> ElementwiseProduct:
@@ -83,15 +80,16 @@ def _damping(vocabulary: Vocabulary, terms: Sequence[str]) -> ElementwiseProduct
     return ElementwiseProduct(scalingVec=weights, inputCol="raw_features", outputCol="features")
 
 
-def _word_shares(documents: DataFrame, topics: int) -> DataFrame:
+def _word_shares(model: TopicModel, documents: DataFrame, topics: int) -> DataFrame:
     """The share of each post's own words that each topic explains, with the prior's words taken out again."""
     counts = F.unwrap_udt("features")["values"]
-    counted = documents.withColumn("words", F.aggregate(counts, F.lit(0.0), lambda total, count: total + count))
+    words = F.aggregate(counts, F.lit(0.0), lambda total, count: total + count)
+    counted = model.transform(documents, "post_id", "date", words.alias("words"))
 
     def own_share(weight: Column) -> Column:
         return F.greatest(weight + (weight * topics - 1) * _PRIOR_WORDS / F.col("words"), F.lit(0.0))
 
-    weights = F.transform(vector_to_array(F.col("topicDistribution")), own_share)
+    weights = F.transform("topic_shares", own_share)
     return counted.select("post_id", "date", weights.alias("weights"))
 
 
@@ -105,7 +103,6 @@ def _daily_shares(weighted: DataFrame) -> DataFrame:
     )
 
 
-def _top_terms(model: LDAModel, terms: Sequence[str]) -> DataFrame:
-    described = model.describeTopics(_TERMS_PER_TOPIC)
-    rows = [(row["topic"], [terms[index] for index in row["termIndices"]]) for row in described.take(model.getK())]
-    return literal_rows(described.sparkSession, rows, _DESCRIBED_TOPIC)
+def _top_terms(spark: SparkSession, model: TopicModel, terms: Sequence[str]) -> DataFrame:
+    rows = [(topic, [terms[index] for index in top]) for topic, top in enumerate(model.top_terms(_TERMS_PER_TOPIC))]
+    return literal_rows(spark, rows, _DESCRIBED_TOPIC)

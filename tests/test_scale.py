@@ -11,12 +11,13 @@ from feedtide.graphs.components import connected_components
 from feedtide.graphs.threads import threads
 from feedtide.ml.features import Vocabulary, tfidf
 from feedtide.ml.sentiment import Trainer
+from feedtide.ml.topics import learn_topics
 from feedtide.operators.joins import join_group_figures
 from feedtide.operators.messages import readable_messages
 from feedtide.plans import archive, history, sentiment
 from feedtide.session import default_settings
 from feedtide.sources.dataset import across_cores, read_table
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, post, post_rows, rows_of
 
 
 def steps(frame: DataFrame, name: str) -> int:
@@ -101,3 +102,10 @@ def test_the_longest_windows_need_no_sort_of_the_table(spark, datasets):
 
 def test_the_language_filter_reaches_the_scan(spark, datasets):
     assert "EqualTo(lang,en)" in plan_of(archive.approx_frequent_terms(spark, datasets["sample"]))
+
+
+def test_posts_get_their_topics_in_blocks_and_without_a_shuffle(spark):
+    posts = post_rows(spark, [post(number, content=("soup bread", "goal match")[number % 2]) for number in range(40)])
+    weighted, _ = learn_topics(posts, [], topics=2, passes=2)
+    assert (steps(weighted, "MapInArrow"), steps(weighted, "Exchange")) == (1, 0)
+    assert sorted(rows_of(weighted, "post_id")) == [(number,) for number in range(40)]
